@@ -25,6 +25,8 @@ on the customer and no window over all customers.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,30 +40,24 @@ DEFAULT_RANGES = 64
 EXACT = DecimalType(38, 6)
 
 
-def exact_rank_cuts_by_key(
-    keys: dict[str, Column],
-    df: DataFrame,
-    buckets: int = 5,
+def order_statistics(
+    long_values: DataFrame,
+    ranks: list,
     ranges: int = DEFAULT_RANGES,
     accuracy: int = 10000,
-) -> dict[str, list]:
-    """Cut values of several ranking keys of one DataFrame, found together.
+) -> dict:
+    """Exact values at given ranks, for each group of a long (group, value) table.
 
-    ``keys`` maps a name to a numeric column expression over ``df`` (integers
-    or decimals with at most 6 decimals, compared exactly). For each key the
-    result lists the values at ascending ranks ``floor(j * n / buckets) + 1``,
-    j = 1 .. buckets - 1, over its non-NULL values; a key without values
-    gets an empty list. All keys share two jobs: the keys are stacked into
-    one long (key, value) table first.
+    ``long_values`` has a string column ``_dim`` naming the group (few
+    groups: their range bounds come back to the driver) and a numeric
+    column ``_v`` (integers or decimals with at most 6 decimals). ``ranks``
+    are functions from the group's row count ``n`` (a Column) to a 1-based
+    ascending rank (a Column). Returns ``{group: ([value at each rank], n)}``
+    over the non-NULL values; groups without values are absent.
     """
-    names = list(keys)
-    stacked = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias("_dim"), keys[n].cast(EXACT).alias("_v")) for n in names])
-        ).alias("_kv")
-    ).select("_kv._dim", "_kv._v")
     counts = (
-        stacked.where(F.col("_v").isNotNull())
+        long_values.select("_dim", F.col("_v").cast(EXACT).alias("_v"))
+        .where(F.col("_v").isNotNull())
         .groupBy("_dim", "_v")
         .agg(F.count(F.lit(1)).alias("_cnt"))
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -81,7 +77,7 @@ def exact_rank_cuts_by_key(
         totals = ranged.groupBy("_dim", "_rng").agg(F.sum("_cnt").alias("_tot"))
         before = Window.partitionBy("_dim").orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
         per_dim = Window.partitionBy("_dim")
-        # One row per (key, range): at most len(keys) * ranges rows, safe to broadcast.
+        # One row per (group, range): at most groups * ranges rows, safe to broadcast.
         offsets = totals.select(
             "_dim",
             "_rng",
@@ -92,18 +88,52 @@ def exact_rank_cuts_by_key(
         ranked = ranged.join(F.broadcast(offsets), ["_dim", "_rng"]).withColumn(
             "_cum", F.col("_off") + F.sum("_cnt").over(within)
         )
-        # floor(j * n / buckets) + 1 in exact integer arithmetic.
-        n = F.col("_n")
-        targets = [(n * j - F.pmod(n * j, F.lit(buckets))) / buckets + 1 for j in range(1, buckets)]
+        targets = [rank(F.col("_n")) for rank in ranks]
         rows = ranked.groupBy("_dim").agg(
-            *[F.min(F.when(F.col("_cum") >= k, F.col("_v"))).alias(f"c{j}") for j, k in enumerate(targets)]
+            F.max("_n").alias("_n"),
+            *[F.min(F.when(F.col("_cum") >= k, F.col("_v"))).alias(f"c{j}") for j, k in enumerate(targets)],
         ).collect()
     finally:
         counts.unpersist()
-    cuts = {name: [] for name in names}
-    for r in rows:
-        cuts[r["_dim"]] = [r[f"c{j}"] for j in range(buckets - 1)]
-    return cuts
+    return {r["_dim"]: ([r[f"c{j}"] for j in range(len(ranks))], r["_n"]) for r in rows}
+
+
+def cut_rank(j: int, buckets: int):
+    """Rank ``floor(j * n / buckets) + 1`` in exact integer arithmetic."""
+    return lambda n: (n * j - F.pmod(n * j, F.lit(buckets))) / buckets + 1
+
+
+def median_ranks():
+    """The two middle ranks: equal for an odd count."""
+    return [lambda n: (n + 1 - F.pmod(n + 1, F.lit(2))) / 2, lambda n: (n - F.pmod(n, F.lit(2))) / 2 + 1]
+
+
+def exact_rank_cuts_by_key(
+    keys: dict[str, Column],
+    df: DataFrame,
+    buckets: int = 5,
+    ranges: int = DEFAULT_RANGES,
+    accuracy: int = 10000,
+) -> dict[str, list]:
+    """Cut values of several ranking keys of one DataFrame, found together.
+
+    ``keys`` maps a name to a numeric column expression over ``df`` (integers
+    or decimals with at most 6 decimals, compared exactly). For each key the
+    result lists the values at ascending ranks ``floor(j * n / buckets) + 1``,
+    j = 1 .. buckets - 1, over its non-NULL values; a key without values
+    gets an empty list. All keys share two jobs: the keys are stacked into
+    one long (key, value) table first.
+    """
+    names = list(keys)
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("_dim"), keys[n].cast(EXACT).alias("_v")) for n in names])
+        ).alias("_kv")
+    ).select("_kv._dim", "_kv._v")
+    found = order_statistics(
+        stacked, [cut_rank(j, buckets) for j in range(1, buckets)], ranges=ranges, accuracy=accuracy
+    )
+    return {name: (found[name][0] if name in found else []) for name in names}
 
 
 def exact_rank_cuts(
@@ -195,3 +225,33 @@ def approximate_quantile_score(
     key = F.col(column) if not descending else -F.col(column)
     cuts = approximate_cuts(df, key, buckets, accuracy)
     return df.withColumn(score_column, score_from_cuts(key, cuts))
+
+
+def interpolated_percentiles(long_values: DataFrame, fractions: list[float]) -> dict:
+    """Exact percentiles with linear interpolation, per group of a long table.
+
+    For fraction q over n sorted values the position is ``q * (n - 1)``
+    (from 0); the result interpolates linearly between the two nearest
+    ranks. ``long_values`` is as for :func:`order_statistics`. Returns
+    ``{group: ([percentile per fraction], n)}`` with doubles.
+    """
+    ranks = []
+    for q in fractions:
+        ranks.append(lambda n, q=q: F.floor(F.lit(q) * (n - 1)) + 1)
+        ranks.append(lambda n, q=q: F.ceil(F.lit(q) * (n - 1)) + 1)
+    found = order_statistics(long_values, ranks)
+    out = {}
+    for group, (values, n) in found.items():
+        result = []
+        for i, q in enumerate(fractions):
+            lo, hi = float(values[2 * i]), float(values[2 * i + 1])
+            pos = q * (n - 1)
+            result.append(lo + (pos - math.floor(pos)) * (hi - lo))
+        out[group] = (result, n)
+    return out
+
+
+def exact_medians(long_values: DataFrame) -> dict:
+    """Exact median per group (mean of the two middle values for an even count)."""
+    found = order_statistics(long_values, median_ranks())
+    return {g: ((float(v[0]) + float(v[1])) / 2, n) for g, (v, n) in found.items()}
