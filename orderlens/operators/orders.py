@@ -40,7 +40,7 @@ def order_values(payments: DataFrame) -> DataFrame:
     Columns: order_id, order_value decimal(20,2).
     """
     rows = distinct_rows(payments, "payments", ["order_id", "payment_sequential", "payment_value"])
-    return rows.groupBy("order_id").agg(F.sum("payment_value").alias("order_value"))
+    return rows.groupBy("order_id").agg(F.sum("payment_value").cast("decimal(20,2)").alias("order_value"))
 
 
 def paid_delivered_orders(delivered: DataFrame, values: DataFrame) -> DataFrame:

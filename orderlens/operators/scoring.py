@@ -11,6 +11,15 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from orderlens.functions.columns import frequency_score, segment_label
 from orderlens.operators.orders import paid_delivered_orders
@@ -31,6 +40,23 @@ RFM_COLUMNS = (
     "is_repeat_customer",
 )
 
+RFM_SCHEMA = StructType(
+    [
+        StructField("customer_unique_id", StringType(), True),
+        StructField("customer_state", StringType(), True),
+        StructField("recency", IntegerType(), True),
+        StructField("frequency", LongType(), True),
+        StructField("monetary", DecimalType(20, 2), True),
+        StructField("r_score", IntegerType(), True),
+        StructField("f_score", IntegerType(), True),
+        StructField("m_score", IntegerType(), True),
+        StructField("rfm_total", IntegerType(), True),
+        StructField("rfm_code", StringType(), True),
+        StructField("segment", StringType(), True),
+        StructField("is_repeat_customer", BooleanType(), True),
+    ]
+)
+
 
 def recency_anchor(delivered: DataFrame) -> Column:
     """Calendar date of the latest delivered purchase, as a scalar subquery.
@@ -72,7 +98,7 @@ def rfm_values(delivered: DataFrame, values: DataFrame, anchor: Column | None =
         ),
         F.max(F.to_date("order_purchase_timestamp")).alias("_last_day"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("order_value").alias("monetary"),
+        F.sum("order_value").cast("decimal(20,2)").alias("monetary"),
     )
     return per_person.select(
         "customer_unique_id",

@@ -49,7 +49,7 @@ def segment_category_analysis(
     joined = items.join(products, "product_id", "inner")
     return joined.groupBy("segment", "category").agg(
         F.count_distinct("order_id").alias("nb_commandes"),
-        F.sum("price").alias("revenu_categorie"),
+        F.sum("price").cast("decimal(20,2)").alias("revenu_categorie"),
     )
 
 
@@ -82,7 +82,7 @@ def segment_satisfaction(rfm: DataFrame, delivered: DataFrame, reviews: DataFram
 def segment_geography(rfm: DataFrame) -> DataFrame:
     """Customers and revenue by segment and state (each customer once, latest state)."""
     return rfm.groupBy("segment", "customer_state").agg(
-        F.count(F.lit(1)).alias("nb_clients"), F.sum("monetary").alias("revenu_total")
+        F.count(F.lit(1)).alias("nb_clients"), F.sum("monetary").cast("decimal(20,2)").alias("revenu_total")
     )
 
 
@@ -95,7 +95,7 @@ def segment_weights(rfm: DataFrame) -> DataFrame:
     """
     agg = rfm.groupBy("segment").agg(
         F.count(F.lit(1)).alias("nb_clients"),
-        F.sum("monetary").alias("revenu_total_segment"),
+        F.sum("monetary").cast("decimal(20,2)").alias("revenu_total_segment"),
         F.count_if("is_repeat_customer").alias("_repeat"),
     )
     by_revenue = Window.orderBy(F.desc("revenu_total_segment"), F.asc("segment"))
@@ -173,7 +173,7 @@ def segment_profile(rfm: DataFrame) -> DataFrame:
     frame = spark.createDataFrame(rows, PROFILE_SCHEMA)
     agg = rfm.groupBy("segment").agg(
         F.count(F.lit(1)).alias("nb_clients"),
-        F.sum("monetary").alias("revenu"),
+        F.sum("monetary").cast("decimal(20,2)").alias("revenu"),
         F.count_if("is_repeat_customer").alias("_repeat"),
     )
     agg = agg.withColumns(
@@ -202,7 +202,7 @@ def rfm_grid(rfm: DataFrame) -> DataFrame:
     """Customers, revenue, revenue share and segment per (r_score, m_score) cell."""
     agg = rfm.groupBy("r_score", "m_score").agg(
         F.count(F.lit(1)).alias("clients"),
-        F.sum("monetary").alias("revenue"),
+        F.sum("monetary").cast("decimal(20,2)").alias("revenue"),
         F.min("segment").alias("segment"),
     )
     return agg.select(
@@ -238,12 +238,12 @@ def score_balance(rfm: DataFrame) -> DataFrame:
 
 def rfm_totals(rfm: DataFrame) -> DataFrame:
     """Headline customer count and exact total revenue."""
-    return rfm.agg(F.count(F.lit(1)).alias("nb_clients"), F.sum("monetary").alias("revenue"))
+    return rfm.agg(F.count(F.lit(1)).alias("nb_clients"), F.sum("monetary").cast("decimal(20,2)").alias("revenue"))
 
 
 def _state_rollup(geography: DataFrame) -> DataFrame:
     return geography.groupBy("customer_state").agg(
-        F.sum("nb_clients").alias("nb_clients"), F.sum("revenu_total").alias("revenu_total")
+        F.sum("nb_clients").alias("nb_clients"), F.sum("revenu_total").cast("decimal(20,2)").alias("revenu_total")
     )
 
 
@@ -340,7 +340,7 @@ def at_risk_category_targets(
     return (
         items.join(products, "product_id", "inner")
         .groupBy("customer_unique_id", "category")
-        .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("price").cast("decimal(20,2)").alias("revenue"))
     )
 
 
