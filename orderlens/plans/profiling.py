@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import profiling, segments
 from orderlens.plans.context import OrderData
-from orderlens.plans.segments import ORDER_VALUE_EDGES, _histogram_sql
+from orderlens.plans.segments import ORDER_VALUE_EDGES, histogram_sql
 from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -97,7 +97,7 @@ SELECT q1, q3, q3 + 1.5 * (q3 - q1) AS upper_fence,
 FROM q"""
 )
 
-ORDER_VALUE_HISTOGRAM_SQL = "WITH " + DELIVERED_VALUES_CTE + _histogram_sql("dv", "v", ORDER_VALUE_EDGES)
+ORDER_VALUE_HISTOGRAM_SQL = "WITH " + DELIVERED_VALUES_CTE + histogram_sql("dv", "v", ORDER_VALUE_EDGES)
 
 ZERO_PAYMENTS_SQL = "SELECT CAST(COUNT(*) FILTER (WHERE payment_value = 0) AS BIGINT) AS zero_rows FROM payments"
 

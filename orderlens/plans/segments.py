@@ -286,7 +286,7 @@ def _edges_sql(edges: list[float]) -> str:
     return ", ".join(f"({i}, {repr(float(edges[i - 1]))}, {repr(float(edges[i]))})" for i in range(1, len(edges)))
 
 
-def _histogram_sql(values_cte: str, column: str, edges: list[float]) -> str:
+def histogram_sql(values_cte: str, column: str, edges: list[float]) -> str:
     last = len(edges) - 1
     return f""",
 bins AS (SELECT * FROM (VALUES {_edges_sql(edges)}) t(bin, lo, hi)),
@@ -300,7 +300,7 @@ SELECT CAST(bins.bin AS INTEGER) AS bin, bins.lo, bins.hi, CAST(COALESCE(hits.n,
 FROM bins LEFT JOIN hits USING (bin)"""
 
 
-MONETARY_HISTOGRAM_SQL = "WITH " + RFM_SEGMENTS_CTE + _histogram_sql("rfm", "monetary", MONETARY_EDGES)
+MONETARY_HISTOGRAM_SQL = "WITH " + RFM_SEGMENTS_CTE + histogram_sql("rfm", "monetary", MONETARY_EDGES)
 
 RECENCY_HISTOGRAM_SQL = (
     "WITH "
@@ -328,7 +328,7 @@ def _data(spark: SparkSession, data_dir: str) -> OrderData:
     return OrderData(spark, data_dir)
 
 
-def _items(data: OrderData) -> DataFrame:
+def order_item_rows(data: OrderData) -> DataFrame:
     return data.rows("order_items", ["order_id", "order_item_id", "product_id", "price"])
 
 
@@ -338,7 +338,7 @@ def segment_category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     Also registered as the temporary view ``segment_category_analysis``.
     """
     data = _data(spark, data_dir)
-    out = segments.segment_category_analysis(data.rfm, data.delivered, _items(data), data.clean_products)
+    out = segments.segment_category_analysis(data.rfm, data.delivered, order_item_rows(data), data.clean_products)
     out.createOrReplaceTempView("segment_category_analysis")
     return out
 
@@ -397,14 +397,14 @@ def state_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten largest categories with their share of all revenue and of four segments."""
     data = _data(spark, data_dir)
-    analysis = segments.segment_category_analysis(data.rfm, data.delivered, _items(data), data.clean_products)
+    analysis = segments.segment_category_analysis(data.rfm, data.delivered, order_item_rows(data), data.clean_products)
     return segments.category_mix(analysis)
 
 
 def at_risk_category_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories already bought by each At Risk customer."""
     data = _data(spark, data_dir)
-    return segments.at_risk_category_targets(data.rfm, data.delivered, _items(data), data.clean_products)
+    return segments.at_risk_category_targets(data.rfm, data.delivered, order_item_rows(data), data.clean_products)
 
 
 def second_order_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
