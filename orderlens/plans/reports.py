@@ -147,3 +147,14 @@ def rfm_analysis_report(spark: SparkSession, data_dir: str, min_cohort_clients:
 def customer_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """k-means cluster of every scored customer next to their rule-based segment."""
     return clustering.kmeans_clusters(OrderData(spark, data_dir).rfm, k=k)
+
+
+def cluster_segment_crosstab(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Customers per (k-means cluster, rule-based segment) pair.
+
+    Shows how far the data-driven grouping agrees with the segment rules:
+    a cluster that maps onto one segment confirms the rule, a cluster spread
+    over several segments shows where the rules cut through a natural group.
+    """
+    assigned = clustering.kmeans_clusters(OrderData(spark, data_dir).rfm, k=k)
+    return clustering.cluster_segment_crosstab(assigned)

@@ -28,3 +28,8 @@ def test_kmeans_assigns_every_customer_once(spark, sf0001):
     assert len(rows) == scoring.rfm_customer_segments(spark, sf0001).count()
     assert len({r["customer_unique_id"] for r in rows}) == len(rows)
     assert {r["cluster"] for r in rows} <= {0, 1, 2, 3}
+
+
+def test_cluster_segment_crosstab_counts_every_customer(spark, sf0001):
+    total = reports.cluster_segment_crosstab(spark, sf0001, k=4).agg(F.sum("customers")).first()[0]
+    assert total == scoring.rfm_customer_segments(spark, sf0001).count()
