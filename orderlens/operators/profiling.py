@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from orderlens.functions.columns import pct
-from orderlens.operators.ranking import interpolated_percentiles
+from orderlens.operators.ranking import exact_long_key, interpolated_percentiles, value_scale
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -149,8 +149,9 @@ SUMMARY_SCHEMA = StructType(
 
 
 def _percentiles(values: DataFrame, column: str, fractions: list[float]) -> list:
-    long = values.select(F.lit("v").alias("_dim"), F.col(column).alias("_v"))
-    found = interpolated_percentiles(long, fractions)
+    scale = value_scale(values.schema[column].dataType)
+    long = values.select(F.lit("v").alias("_dim"), exact_long_key(F.col(column), scale).alias("_v"))
+    found = interpolated_percentiles(long, fractions, scale)
     return found["v"][0] if "v" in found else [None] * len(fractions)
 
 

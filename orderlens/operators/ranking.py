@@ -26,18 +26,45 @@ on the customer and no window over all customers.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ByteType, DecimalType, IntegerType, LongType, ShortType
 
 from orderlens.functions.columns import count_at_most
 
 DEFAULT_RANGES = 64
 
 
-EXACT = DecimalType(38, 6)
+def value_scale(dtype) -> int:
+    """Decimal places a value keeps when encoded as an exact long key."""
+    if isinstance(dtype, DecimalType):
+        return dtype.scale
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
+        return 0
+    raise TypeError(f"exact ranking needs integers or decimals, not {dtype.simpleString()}")
+
+
+def exact_long_key(value: Column, scale: int) -> Column:
+    """The value times 10^scale as a long: exact, and fast to hash, sort and compare.
+
+    Decimals are kept as compact longs instead of arbitrary-precision
+    objects; a value beyond the long range fails the job (ANSI cast).
+    """
+    if scale == 0:
+        return value.cast("long")
+    return (value * F.lit(10**scale)).cast("long")
+
+
+def from_long_key(key, scale: int):
+    """Back from :func:`exact_long_key` to an int or an exact Decimal."""
+    if key is None:
+        return None
+    if scale == 0:
+        return int(key)
+    return Decimal(int(key)).scaleb(-scale)
 
 
 def order_statistics(
@@ -49,14 +76,14 @@ def order_statistics(
     """Exact values at given ranks, for each group of a long (group, value) table.
 
     ``long_values`` has a string column ``_dim`` naming the group (few
-    groups: their range bounds come back to the driver) and a numeric
-    column ``_v`` (integers or decimals with at most 6 decimals). ``ranks``
+    groups: their range bounds come back to the driver) and a ``long``
+    column ``_v`` (see :func:`exact_long_key`). ``ranks``
     are functions from the group's row count ``n`` (a Column) to a 1-based
     ascending rank (a Column). Returns ``{group: ([value at each rank], n)}``
     over the non-NULL values; groups without values are absent.
     """
     counts = (
-        long_values.select("_dim", F.col("_v").cast(EXACT).alias("_v"))
+        long_values.select("_dim", F.col("_v").cast("long").alias("_v"))
         .where(F.col("_v").isNotNull())
         .groupBy("_dim", "_v")
         .agg(F.count(F.lit(1)).alias("_cnt"))
@@ -71,7 +98,7 @@ def order_statistics(
         rng = F.lit(0)
         for name, bs in bounds.items():
             if bs:
-                tree = count_at_most(F.col("_v"), F.array(*[F.lit(b).cast(EXACT) for b in bs]), len(bs))
+                tree = count_at_most(F.col("_v"), F.array(*[F.lit(int(b)) for b in bs]), len(bs))
                 rng = F.when(F.col("_dim") == name, tree).otherwise(rng)
         ranged = counts.withColumn("_rng", rng)
         totals = ranged.groupBy("_dim", "_rng").agg(F.sum("_cnt").alias("_tot"))
@@ -109,7 +136,7 @@ def median_ranks():
 
 
 def exact_rank_cuts_by_key(
-    keys: dict[str, Column],
+    keys: dict[str, tuple[Column, int]],
     df: DataFrame,
     buckets: int = 5,
     ranges: int = DEFAULT_RANGES,
@@ -117,23 +144,30 @@ def exact_rank_cuts_by_key(
 ) -> dict[str, list]:
     """Cut values of several ranking keys of one DataFrame, found together.
 
-    ``keys`` maps a name to a numeric column expression over ``df`` (integers
-    or decimals with at most 6 decimals, compared exactly). For each key the
-    result lists the values at ascending ranks ``floor(j * n / buckets) + 1``,
-    j = 1 .. buckets - 1, over its non-NULL values; a key without values
-    gets an empty list. All keys share two jobs: the keys are stacked into
-    one long (key, value) table first.
+    ``keys`` maps a name to (column expression over ``df``, decimal scale).
+    For each key the result lists the values at ascending ranks
+    ``floor(j * n / buckets) + 1``, j = 1 .. buckets - 1, over its non-NULL
+    values; a key without values gets an empty list. All keys share two
+    jobs: they are stacked into one long (key, value) table first.
     """
     names = list(keys)
     stacked = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias("_dim"), keys[n].cast(EXACT).alias("_v")) for n in names])
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("_dim"), exact_long_key(keys[n][0], keys[n][1]).alias("_v"))
+                    for n in names
+                ]
+            )
         ).alias("_kv")
     ).select("_kv._dim", "_kv._v")
     found = order_statistics(
         stacked, [cut_rank(j, buckets) for j in range(1, buckets)], ranges=ranges, accuracy=accuracy
     )
-    return {name: (found[name][0] if name in found else []) for name in names}
+    return {
+        name: ([from_long_key(v, keys[name][1]) for v in found[name][0]] if name in found else [])
+        for name in names
+    }
 
 
 def exact_rank_cuts(
@@ -144,7 +178,8 @@ def exact_rank_cuts(
     accuracy: int = 10000,
 ) -> list:
     """Values at ascending ranks ``floor(j * n / buckets) + 1`` of one column."""
-    return exact_rank_cuts_by_key({column: F.col(column)}, values, buckets, ranges, accuracy)[column]
+    scale = value_scale(values.schema[column].dataType)
+    return exact_rank_cuts_by_key({column: (F.col(column), scale)}, values, buckets, ranges, accuracy)[column]
 
 
 def score_from_cuts(value: str | Column, cuts: list) -> Column:
@@ -173,9 +208,7 @@ def quantile_score(
     values tie, everyone scores ``buckets``. Runs two small jobs on ``df``,
     which should be persisted by the caller.
     """
-    key = F.col(column) if not descending else -F.col(column)
-    cuts = exact_rank_cuts(df.select(key.alias("_key")), "_key", buckets=buckets, ranges=ranges)
-    return df.withColumn(score_column, score_from_cuts(key, cuts))
+    return quantile_scores_by_key(df, {score_column: (column, descending)}, buckets, ranges)
 
 
 def quantile_scores_by_key(
@@ -190,11 +223,11 @@ def quantile_scores_by_key(
     points of all scores are found together in two jobs.
     """
     keys = {
-        score: (-F.col(column) if descending else F.col(column))
+        score: (-F.col(column) if descending else F.col(column), value_scale(df.schema[column].dataType))
         for score, (column, descending) in specs.items()
     }
     cuts = exact_rank_cuts_by_key(keys, df, buckets=buckets, ranges=ranges)
-    return df.withColumns({score: score_from_cuts(keys[score], cuts[score]) for score in specs})
+    return df.withColumns({score: score_from_cuts(keys[score][0], cuts[score]) for score in specs})
 
 
 def approximate_cuts(df: DataFrame, key: Column, buckets: int = 5, accuracy: int = 10000) -> list:
@@ -227,12 +260,13 @@ def approximate_quantile_score(
     return df.withColumn(score_column, score_from_cuts(key, cuts))
 
 
-def interpolated_percentiles(long_values: DataFrame, fractions: list[float]) -> dict:
+def interpolated_percentiles(long_values: DataFrame, fractions: list[float], scale: int = 0) -> dict:
     """Exact percentiles with linear interpolation, per group of a long table.
 
     For fraction q over n sorted values the position is ``q * (n - 1)``
     (from 0); the result interpolates linearly between the two nearest
-    ranks. ``long_values`` is as for :func:`order_statistics`. Returns
+    ranks. ``long_values`` is as for :func:`order_statistics`, its keys
+    encoded with ``scale`` decimal places. Returns
     ``{group: ([percentile per fraction], n)}`` with doubles.
     """
     ranks = []
@@ -244,14 +278,23 @@ def interpolated_percentiles(long_values: DataFrame, fractions: list[float]) ->
     for group, (values, n) in found.items():
         result = []
         for i, q in enumerate(fractions):
-            lo, hi = float(values[2 * i]), float(values[2 * i + 1])
+            lo = float(from_long_key(values[2 * i], scale))
+            hi = float(from_long_key(values[2 * i + 1], scale))
             pos = q * (n - 1)
             result.append(lo + (pos - math.floor(pos)) * (hi - lo))
         out[group] = (result, n)
     return out
 
 
-def exact_medians(long_values: DataFrame) -> dict:
-    """Exact median per group (mean of the two middle values for an even count)."""
+def exact_medians(long_values: DataFrame, scales: dict[str, int] | None = None) -> dict:
+    """Exact median per group (mean of the two middle values for an even count).
+
+    ``scales`` gives each group's decimal scale (default 0).
+    """
     found = order_statistics(long_values, median_ranks())
-    return {g: ((float(v[0]) + float(v[1])) / 2, n) for g, (v, n) in found.items()}
+    scales = scales or {}
+    out = {}
+    for g, (v, n) in found.items():
+        scale = scales.get(g, 0)
+        out[g] = ((float(from_long_key(v[0], scale)) + float(from_long_key(v[1], scale))) / 2, n)
+    return out

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from orderlens.functions.columns import SEGMENTS, literal_bin, pct, ratio, round_half_up_ratio
-from orderlens.operators.ranking import exact_medians
+from orderlens.operators.ranking import exact_long_key, exact_medians, value_scale
 
 
 def _whole() -> Window:
@@ -146,21 +146,22 @@ def segment_profile(rfm: DataFrame) -> DataFrame:
     montant_moyen, montant_median, taux_reachat, revenu, pct_clients, pct_revenu.
     """
     spark = rfm.sparkSession
+    money_scale = value_scale(rfm.schema["monetary"].dataType)
     long = rfm.select(
         F.explode(
             F.array(
                 F.struct(
                     F.concat(F.col("segment"), F.lit("|recency")).alias("_dim"),
-                    F.col("recency").cast("decimal(38,6)").alias("_v"),
+                    exact_long_key(F.col("recency"), 0).alias("_v"),
                 ),
                 F.struct(
                     F.concat(F.col("segment"), F.lit("|monetary")).alias("_dim"),
-                    F.col("monetary").cast("decimal(38,6)").alias("_v"),
+                    exact_long_key(F.col("monetary"), money_scale).alias("_v"),
                 ),
             )
         ).alias("_kv")
     ).select("_kv._dim", "_kv._v")
-    medians = exact_medians(long)
+    medians = exact_medians(long, {f"{name}|monetary": money_scale for name in SEGMENTS})
     rows = [
         (
             position,
