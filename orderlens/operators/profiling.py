@@ -87,20 +87,23 @@ def missingness_by_group(df: DataFrame, group: str, column: str) -> DataFrame:
 def key_cardinality(columns: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
     """Exact distinct non-NULL values and surplus rows (NULL counted as one value).
 
-    ``columns`` lists (table name, column name, table). Columns: table_name,
-    column_name, n_distinct, n_surplus.
+    One grouping per column gives both numbers: the groups (NULL one of
+    them) and the rows summed over the groups. ``columns`` lists (table
+    name, column name, table). Columns: table_name, column_name, n_distinct,
+    n_surplus.
     """
     parts = []
     for table, column, df in columns:
-        distinct_with_null = _count(df.select(column).distinct())
+        groups = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
         parts.append(
-            df.agg(
-                F.count(F.lit(1)).alias("_rows"), F.count_distinct(column).alias("n_distinct")
+            groups.agg(
+                F.count(column).alias("n_distinct"),
+                (F.coalesce(F.sum("_rows"), F.lit(0)) - F.count(F.lit(1))).alias("n_surplus"),
             ).select(
                 F.lit(table).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 "n_distinct",
-                (F.col("_rows") - distinct_with_null).alias("n_surplus"),
+                F.col("n_surplus").cast("long").alias("n_surplus"),
             )
         )
     return _union(parts)

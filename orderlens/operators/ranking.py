@@ -36,6 +36,7 @@ from pyspark.sql.types import ByteType, DecimalType, IntegerType, LongType, Shor
 from orderlens.functions.columns import count_at_most
 
 DEFAULT_RANGES = 64
+LONG_MAX = 2**63 - 1
 
 
 def value_scale(dtype) -> int:
@@ -94,13 +95,23 @@ def order_statistics(
         bound_rows = counts.groupBy("_dim").agg(
             F.percentile_approx("_v", fractions, accuracy).alias("_b")
         ).collect()
-        bounds = {r["_dim"]: sorted(set(b for b in (r["_b"] or []) if b is not None)) for r in bound_rows}
-        rng = F.lit(0)
-        for name, bs in bounds.items():
-            if bs:
-                tree = count_at_most(F.col("_v"), F.array(*[F.lit(int(b)) for b in bs]), len(bs))
-                rng = F.when(F.col("_dim") == name, tree).otherwise(rng)
-        ranged = counts.withColumn("_rng", rng)
+        bounds = {r["_dim"]: sorted(set(int(b) for b in (r["_b"] or []) if b is not None)) for r in bound_rows}
+        width = max((len(bs) for bs in bounds.values()), default=0)
+        if width:
+            # One search tree shared by all groups: each group's bounds are padded
+            # with the largest long, which no value exceeds, to a common width.
+            padded = F.create_map(
+                *[
+                    x
+                    for name, bs in bounds.items()
+                    for x in (F.lit(name), F.array(*[F.lit(b) for b in bs + [LONG_MAX] * (width - len(bs))]))
+                ]
+            )
+            ranged = counts.withColumn("_b", padded[F.col("_dim")]).withColumn(
+                "_rng", count_at_most(F.col("_v"), F.col("_b"), width)
+            ).drop("_b")
+        else:
+            ranged = counts.withColumn("_rng", F.lit(0))
         totals = ranged.groupBy("_dim", "_rng").agg(F.sum("_cnt").alias("_tot"))
         before = Window.partitionBy("_dim").orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
         per_dim = Window.partitionBy("_dim")
