@@ -20,7 +20,9 @@ all the scores computed together):
    ``q - 1`` cut points come back.
 
 The score itself is then a comparison with ``q - 1`` literals: no join back
-on the customer and no window over all customers.
+on the customer and no window over all customers. Each range's running count
+holds about 1/``ranges`` of the distinct values; raise ``ranges`` when the
+distinct values per range outgrow one task's sort.
 """
 
 from __future__ import annotations

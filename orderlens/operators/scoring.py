@@ -22,7 +22,6 @@ from pyspark.sql.types import (
 )
 
 from orderlens.functions.columns import frequency_score, segment_label
-from orderlens.operators.orders import paid_delivered_orders
 from orderlens.operators.ranking import approximate_quantile_score, quantile_scores_by_key
 
 RFM_COLUMNS = (
@@ -83,24 +82,33 @@ def rfm_values(delivered: DataFrame, values: DataFrame, anchor: Column | None =
     """Recency, frequency and monetary value per person over paid delivered orders.
 
     ``delivered`` comes from :func:`delivered_orders` and ``values`` from
-    :func:`order_values`. One aggregate per person computes the latest
-    state, last purchase, order count and payment sum together.
+    :func:`order_values`. One left join and one aggregate per person compute
+    the latest paid state, last paid purchase, paid order count, payment sum
+    and, over all delivered orders paid or not, the last purchase; the
+    recency anchor is the maximum of the latter, so the orders-customers
+    join runs once. Without an explicit ``anchor`` the per-person table is
+    persisted (memory, spilling to disk) because the anchor reads it too.
 
     Columns: customer_unique_id, customer_state, recency int, frequency bigint,
     monetary decimal(20,2).
     """
-    if anchor is None:
-        anchor = recency_anchor(delivered)
-    paid = paid_delivered_orders(delivered, values)
-    per_person = paid.groupBy("customer_unique_id").agg(
-        F.max_by("customer_state", F.struct("order_purchase_timestamp", "order_id")).alias(
+    paid_values = values.select("order_id", "order_value", F.lit(True).alias("_paid"))
+    joined = delivered.join(paid_values, "order_id", "left")
+    paid = F.coalesce(F.col("_paid"), F.lit(False))
+    day = F.to_date("order_purchase_timestamp")
+    people = joined.groupBy("customer_unique_id").agg(
+        F.max_by("customer_state", F.when(paid, F.struct("order_purchase_timestamp", "order_id"))).alias(
             "customer_state"
         ),
-        F.max(F.to_date("order_purchase_timestamp")).alias("_last_day"),
-        F.count(F.lit(1)).alias("frequency"),
+        F.max(day).alias("_last_any"),
+        F.max(F.when(paid, day)).alias("_last_day"),
+        F.count_if(paid).alias("frequency"),
         F.sum("order_value").cast("decimal(20,2)").alias("monetary"),
     )
-    return per_person.select(
+    if anchor is None:
+        people = people.persist(StorageLevel.MEMORY_AND_DISK)
+        anchor = people.agg(F.max("_last_any")).scalar()
+    return people.where(F.col("frequency") > 0).select(
         "customer_unique_id",
         "customer_state",
         F.datediff(anchor, F.col("_last_day")).alias("recency"),
