@@ -216,6 +216,19 @@ def rfm_grid(rfm: DataFrame) -> DataFrame:
     )
 
 
+def rfm_grid_matrix(rfm: DataFrame, value: str = "clients") -> DataFrame:
+    """The R x M grid laid out 5 x 5: one row per r_score (5 first), one column per m_score.
+
+    ``value`` is ``clients`` (customers per cell) or ``pct_revenue``. Columns
+    are fixed (m1 .. m5) whatever cells are present; an empty cell is 0.
+    """
+    grid = rfm_grid(rfm)
+    wide = grid.groupBy("r_score").pivot("m_score", [1, 2, 3, 4, 5]).agg(F.first(value))
+    return wide.select(
+        "r_score", *[F.coalesce(F.col(str(m)), F.lit(0)).alias(f"m{m}") for m in range(1, 6)]
+    ).orderBy(F.desc("r_score"))
+
+
 def score_balance(rfm: DataFrame) -> DataFrame:
     """Share of customers at each R and M score (NULL where no row has that score)."""
     long = rfm.select(

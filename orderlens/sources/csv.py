@@ -73,3 +73,17 @@ def round_trip_report(name_column: str, name: str, original: DataFrame, written:
     return written.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias(name_column), "rows", (difference == 0).alias("round_trip_equal")
     )
+
+
+def read_csv_tables(spark: SparkSession, csv_dir: str, tables=None) -> dict[str, DataFrame]:
+    """Read raw tables stored as CSV data sets ``<csv_dir>/<table>.csv`` with declared schemas.
+
+    Nothing is inferred: zip codes stay text with their leading zeros, dates
+    are read as timestamps without zone, and a malformed row or a missing
+    table is an error. Free text may span lines, so the files are read in
+    multi-line mode (each file is then one split); convert to Parquet once.
+    """
+    from orderlens.schemas import RAW_SCHEMAS
+
+    names = tuple(tables) if tables is not None else tuple(RAW_SCHEMAS)
+    return {name: read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name]) for name in names}

@@ -261,3 +261,11 @@ def test_distinct_rows_keeps_rows_that_differ(spark):
     ])
     assert distinct_rows(payments, "payments", ["order_id", "payment_value"]).count() == 2
     assert orders.order_values(payments).first()["order_value"] == Decimal("10.00")
+
+
+def test_rfm_grid_matrix_lays_out_fixture(shop):
+    rows = segments.rfm_grid_matrix(shop["rfm"]).collect()
+    assert [r["r_score"] for r in rows] == [5, 4, 2, 1]
+    by_r = {r["r_score"]: [r[f"m{m}"] for m in range(1, 6)] for r in rows}
+    assert by_r[4] == [0, 0, 1, 2, 0]
+    assert by_r[5] == [0, 1, 0, 0, 1]

@@ -114,3 +114,15 @@ def test_validate_tables_reports_first_failure(spark, sf001):
     row = quality.validate_tables(spark, sf001).first()
     assert row["passed"] is False
     assert row["first_rule"] == "foreign_key"
+
+
+def test_raw_tables_read_back_from_csv(spark, sf0001, tmp_path):
+    from orderlens.schemas import RAW_TABLES
+
+    for name in RAW_TABLES:
+        csv.write_csv(read_table(spark, sf0001, name), f"{tmp_path}/{name}.csv")
+    tables = csv.read_csv_tables(spark, str(tmp_path))
+    for name in RAW_TABLES:
+        original = read_table(spark, sf0001, name)
+        assert tables[name].exceptAll(original).count() == 0
+        assert original.exceptAll(tables[name]).count() == 0
