@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators import orders, quality, scoring, segments
 from orderlens.plans.context import OrderData
-from orderlens.plans.quality import REFRESH_CLEAN_TABLES_SQL as REFRESH_CLEAN_TABLES_SQL
+from orderlens.plans.quality import REFRESH_CLEAN_TABLES_SQL
 from orderlens.plans.quality import deduplicated_tables
 from orderlens.schemas import CLEAN_TABLES, RAW_TABLES, clean_schema, declared_type_name
 from orderlens.session import new_run_dir

@@ -13,10 +13,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are designed for. Adaptive execution re-plans joins from
+# measured sizes (broadcasting only sides that really are small), coalesces
+# small shuffle partitions and splits skewed join partitions (one seller or
+# one state can hold a large share of all rows).
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
@@ -26,8 +32,19 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def cluster_shuffle_partitions(total_cores: int, input_bytes: int, target_bytes: int = 256 * 2**20) -> int:
+    """Initial shuffle partitions for a cluster: enough for every core and for
+    partitions of about ``target_bytes`` at the given input size; adaptive
+    execution then coalesces what turns out smaller."""
+    return max(total_cores * 3, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "orderlens", **conf: str) -> SparkSession:
-    """A session with adaptive execution, UTC session time and the UI off."""
+    """A session with adaptive execution, UTC session time and the UI off.
+
+    Extra settings are passed as keyword arguments with dots replaced by
+    the caller, e.g. ``build_session(**{"spark.sql.shuffle.partitions": "8"})``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from orderlens.plans.profiling import MONTHLY_ORDERS_SQL
 from orderlens.session import new_run_dir
-# Once every row has arrived the stream's result equals the batch job's.
-from orderlens.plans.profiling import MONTHLY_ORDERS_SQL as STREAMING_MONTHLY_ORDERS_SQL
 from orderlens.streaming.common import VersionedResult, read_table_stream
 
 RESULT_SCHEMA = StructType(
@@ -24,6 +23,10 @@ RESULT_SCHEMA = StructType(
 )
 
 
+# Once every row has arrived the stream's result equals the batch job's.
+STREAMING_MONTHLY_ORDERS_SQL = MONTHLY_ORDERS_SQL
+
+
 def start_monthly_orders(
     spark: SparkSession,
     source: str,

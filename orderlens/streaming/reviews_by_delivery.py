@@ -19,9 +19,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from orderlens.functions.columns import delay_bucket_label, delay_bucket_order, pct, ratio
 from orderlens.operators.delivery import days_vs_estimate
+from orderlens.plans.delivery import REVIEWS_BY_DELIVERY_SQL
 from orderlens.session import new_run_dir
-# Once every row has arrived the stream's result equals the batch job's.
-from orderlens.plans.delivery import REVIEWS_BY_DELIVERY_SQL as STREAMING_REVIEWS_BY_DELIVERY_SQL
 from orderlens.streaming.common import VersionedResult, read_table_stream, use_rocksdb_state
 
 TOTALS_SCHEMA = StructType(
@@ -35,6 +34,10 @@ TOTALS_SCHEMA = StructType(
 )
 
 
+# Once every row has arrived the stream's result equals the batch job's.
+STREAMING_REVIEWS_BY_DELIVERY_SQL = REVIEWS_BY_DELIVERY_SQL
+
+
 def start_reviews_by_delivery(
     spark: SparkSession,
     reviews_source: str,

@@ -25,14 +25,17 @@ from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators import orders, scoring
 from orderlens.schemas import RAW_SCHEMAS
+from orderlens.plans.scoring import RFM_CUSTOMER_SEGMENTS_SQL
 from orderlens.session import new_run_dir
-# Once every row has arrived the stream's result equals the batch job's.
-from orderlens.plans.scoring import RFM_CUSTOMER_SEGMENTS_SQL as STREAMING_RFM_SEGMENTS_SQL
 from orderlens.streaming.common import VersionedResult, read_table_stream
 
 TABLES = ("order_headers", "customers", "payments")
 
 
+# Once every row has arrived the stream's result equals the batch job's.
+STREAMING_RFM_SEGMENTS_SQL = RFM_CUSTOMER_SEGMENTS_SQL
+
+
 def _envelope_columns() -> list[tuple[str, object]]:
     seen: dict[str, object] = {}
     for table in TABLES:
