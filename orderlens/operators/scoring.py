@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -78,45 +79,77 @@ def latest_state(paid: DataFrame) -> DataFrame:
     )
 
 
-def rfm_values(delivered: DataFrame, values: DataFrame, anchor: Column | None = None) -> DataFrame:
-    """Recency, frequency and monetary value per person over paid delivered orders.
+PEOPLE_SCHEMA = StructType(
+    [
+        StructField("customer_unique_id", StringType(), True),
+        StructField("customer_state", StringType(), True),
+        StructField("last_delivered_day", DateType(), True),
+        StructField("last_paid_day", DateType(), True),
+        StructField("frequency", LongType(), False),
+        StructField("monetary", DecimalType(20, 2), True),
+    ]
+)
 
-    ``delivered`` comes from :func:`delivered_orders` and ``values`` from
-    :func:`order_values`. One left join and one aggregate per person compute
-    the latest paid state, last paid purchase, paid order count, payment sum
-    and, over all delivered orders paid or not, the last purchase; the
-    recency anchor is the maximum of the latter, so the orders-customers
-    join runs once. Without an explicit ``anchor`` the per-person table is
-    persisted (memory, spilling to disk) because the anchor reads it too.
 
-    Columns: customer_unique_id, customer_state, recency int, frequency bigint,
-    monetary decimal(20,2).
+def person_aggregates(delivered: DataFrame, values: DataFrame) -> DataFrame:
+    """One row per person with a delivered order, paid or not.
+
+    One left join and one aggregate: the state on the latest paid order
+    (timestamp, then larger order id), the last delivered and last paid
+    purchase days, the paid order count and the payment sum. The latest
+    delivered day of all people is the recency anchor.
+
+    Columns: customer_unique_id, customer_state, last_delivered_day,
+    last_paid_day, frequency, monetary.
     """
     paid_values = values.select("order_id", "order_value", F.lit(True).alias("_paid"))
     joined = delivered.join(paid_values, "order_id", "left")
     paid = F.coalesce(F.col("_paid"), F.lit(False))
     day = F.to_date("order_purchase_timestamp")
-    people = joined.groupBy("customer_unique_id").agg(
+    return joined.groupBy("customer_unique_id").agg(
         F.max_by("customer_state", F.when(paid, F.struct("order_purchase_timestamp", "order_id"))).alias(
             "customer_state"
         ),
-        F.max(day).alias("_last_any"),
-        F.max(F.when(paid, day)).alias("_last_day"),
+        F.max(day).alias("last_delivered_day"),
+        F.max(F.when(paid, day)).alias("last_paid_day"),
         F.count_if(paid).alias("frequency"),
         F.sum("order_value").cast("decimal(20,2)").alias("monetary"),
     )
+
+
+def values_from_people(people: DataFrame, anchor: Column | None = None) -> DataFrame:
+    """RFM values of the people with at least one paid delivered order.
+
+    Without an explicit ``anchor`` (a date column) the anchor is the latest
+    delivered day of all people, and ``people`` is persisted (memory,
+    spilling to disk) because the anchor reads it too.
+    """
     if anchor is None:
         people = people.persist(StorageLevel.MEMORY_AND_DISK)
-        anchor = people.agg(F.max("_last_any")).scalar()
+        anchor = people.agg(F.max("last_delivered_day")).scalar()
     return people.where(F.col("frequency") > 0).select(
         "customer_unique_id",
         "customer_state",
-        F.datediff(anchor, F.col("_last_day")).alias("recency"),
+        F.datediff(anchor, F.col("last_paid_day")).alias("recency"),
         "frequency",
         "monetary",
     )
 
 
+def rfm_values(delivered: DataFrame, values: DataFrame, anchor: Column | None = None) -> DataFrame:
+    """Recency, frequency and monetary value per person over paid delivered orders.
+
+    ``delivered`` comes from :func:`delivered_orders` and ``values`` from
+    :func:`order_values`. Recency runs from the person's last paid delivered
+    purchase day to the anchor, the latest delivered purchase day of the
+    whole data set (paid or not), so the orders-customers join runs once.
+
+    Columns: customer_unique_id, customer_state, recency int, frequency bigint,
+    monetary decimal(20,2).
+    """
+    return values_from_people(person_aggregates(delivered, values), anchor)
+
+
 def quintile_scores(values: DataFrame, approximate: bool = False) -> DataFrame:
     """Add r_score and m_score: exact cumulative-distribution quintiles.
 

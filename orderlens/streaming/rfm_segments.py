@@ -1,18 +1,26 @@
 """Customer scores and segments kept current while orders, customers and payments stream in.
 
-Recency is measured from the data set's latest delivered purchase and the
-quintile cut points depend on every customer, so one late row can move
-every score: the result is recomputed from all rows received so far rather
-than patched. The three sources are merged into one stream so micro-batches
-are processed in order; each batch appends its rows to per-table ingest
-folders (an append commits atomically; a replayed batch appends the same
-rows again, which the recompute counts once because every table is
-deduplicated there), recomputes the scores with the batch operators, and
-publishes the result as a new committed version under the stable view name
-``streaming_rfm_segments``.
-
-At large scale the recompute is a full scoring job, so triggers should be
-spaced accordingly (for example hourly); ingestion itself is incremental.
+The three sources are merged into one stream so micro-batches are processed
+in order, whatever order the rows arrive in (a payment before its order, an
+order before its customer row, orders long after later-dated ones). Each
+micro-batch:
+
+1. appends its rows to per-table ingest folders (an append commits
+   atomically; a replayed batch appends the same rows again, which is
+   harmless because every read deduplicates exact repeats);
+2. finds the people the batch touches: owners of new orders, of orders with
+   new payments, and of orders whose customer row just arrived;
+3. recomputes the per-person aggregates of those people only, from all their
+   rows received so far, and publishes the per-person table with them
+   replaced (a new committed version; untouched people are carried over);
+4. rescores everyone from the per-person table: the recency anchor and the
+   quintile cut points depend on all customers, so scores are recomputed,
+   but from one row per person rather than from the raw tables;
+5. publishes the scores as a new committed version, also under the stable
+   view name ``streaming_rfm_segments``.
+
+The per-batch shuffles grow with the rows the batch touches plus one row
+per person; the raw tables are scanned, with the touched keys as filters.
 """
 
 from __future__ import annotations
@@ -60,13 +68,38 @@ def _ingested(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
 
 
 def recompute(spark: SparkSession, work_dir: str) -> DataFrame:
-    """RFM segments over everything ingested so far; exact repeats count once."""
+    """RFM segments over everything ingested so far, from scratch; exact repeats count once."""
     tables = {t: _ingested(spark, work_dir, t).distinct() for t in TABLES}
     delivered = orders.delivered_orders(tables["order_headers"], tables["customers"])
     values = orders.order_values(tables["payments"])
     return scoring.rfm_customer_segments(scoring.rfm_values(delivered, values))
 
 
+def touched_people(ingested: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """People whose aggregates a batch of new rows can change."""
+    headers = ingested["order_headers"]
+    touched_orders = (
+        new["order_headers"]
+        .select("order_id")
+        .unionByName(new["payments"].select("order_id"))
+        .unionByName(headers.join(new["customers"].select("customer_id"), "customer_id", "left_semi").select("order_id"))
+        .distinct()
+    )
+    delivered = orders.delivered_orders(headers, ingested["customers"])
+    return delivered.join(touched_orders, "order_id", "left_semi").select("customer_unique_id").distinct()
+
+
+def updated_people(previous: DataFrame, ingested: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
+    """The per-person table with the touched people recomputed from all their rows."""
+    delivered = orders.delivered_orders(ingested["order_headers"], ingested["customers"]).join(
+        touched, "customer_unique_id", "left_semi"
+    )
+    payments = ingested["payments"].join(delivered.select("order_id"), "order_id", "left_semi")
+    fresh = scoring.person_aggregates(delivered, orders.order_values(payments))
+    kept = previous.join(touched, "customer_unique_id", "left_anti")
+    return kept.unionByName(fresh.select(*scoring.PEOPLE_SCHEMA.fieldNames()))
+
+
 def start_rfm_segments(
     spark: SparkSession,
     sources: dict[str, str],
@@ -80,15 +113,22 @@ def start_rfm_segments(
     for table in TABLES:
         part = _enveloped(read_table_stream(spark, sources[table], table, max_files_per_trigger), table)
         merged = part if merged is None else merged.unionByName(part)
+    people_store = VersionedResult(spark, f"{work_dir}/people", scoring.PEOPLE_SCHEMA)
     result = VersionedResult(spark, f"{work_dir}/result", scoring.RFM_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        new = {}
         for table in TABLES:
-            rows = batch.where(F.col("_table") == table).select(*RAW_SCHEMAS[table].fieldNames())
-            rows.write.mode("append").parquet(f"{work_dir}/ingest/{table}")
+            new[table] = batch.where(F.col("_table") == table).select(*RAW_SCHEMAS[table].fieldNames())
+            new[table].write.mode("append").parquet(f"{work_dir}/ingest/{table}")
+        ingested = {t: _ingested(spark, work_dir, t).distinct() for t in TABLES}
+        touched = touched_people(ingested, new)
+        people = updated_people(people_store.latest(before_batch=batch_id), ingested, touched)
+        people_store.publish(people, batch_id)
         batch.unpersist()
-        result.publish(recompute(spark, work_dir), batch_id)
+        values = scoring.values_from_people(people_store.latest())
+        result.publish(scoring.rfm_customer_segments(values), batch_id)
         result.latest().createOrReplaceTempView("streaming_rfm_segments")
 
     writer = merged.writeStream.foreachBatch(process).option("checkpointLocation", f"{work_dir}/checkpoint")

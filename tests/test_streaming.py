@@ -66,3 +66,29 @@ def test_rfm_segments_stream_matches_batch(spark, sf001, tmp_path):
     want = [tuple(r) for r in scoring.rfm_customer_segments(spark, sf001).collect()]
     assert_same_rows(got, want)
     assert spark.table("streaming_rfm_segments").count() == len(want)
+
+
+def test_rfm_segments_stream_with_children_before_parents_and_restarts(spark, sf001, tmp_path):
+    import os
+
+    src = str(tmp_path / "src")
+    for table in ("order_headers", "customers", "payments"):
+        os.makedirs(f"{src}/{table}", exist_ok=True)
+    sources = {t: f"{src}/{t}/*" for t in ("order_headers", "customers", "payments")}
+    work = str(tmp_path / "work")
+
+    def run():
+        q = rfm_segments.start_rfm_segments(spark, sources, work, available_now=True, max_files_per_trigger=1)
+        q.awaitTermination()
+
+    # Payments arrive first, then the orders, then the customer rows (and a repeat of them).
+    _split(spark, sf001, "payments", src, parts=2)
+    run()
+    _split(spark, sf001, "order_headers", src, parts=2)
+    run()
+    assert rfm_segments.current_rfm_segments(spark, work).count() == 0
+    _split(spark, sf001, "customers", src, parts=2, repeat_first=True)
+    run()
+    got = [tuple(r) for r in rfm_segments.current_rfm_segments(spark, work).collect()]
+    want = [tuple(r) for r in scoring.rfm_customer_segments(spark, sf001).collect()]
+    assert_same_rows(got, want)
