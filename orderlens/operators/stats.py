@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -43,34 +44,38 @@ def chi_square_sf(x: float, dof: int) -> float:
     return total
 
 
+def table_shape(table: DataFrame, row: str, col: str) -> tuple[int, int]:
+    """Number of distinct row and column values of a long contingency table."""
+    shape = table.agg(F.count_distinct(row).alias("r"), F.count_distinct(col).alias("c")).first()
+    return int(shape["r"]), int(shape["c"])
+
+
 def chi_square_statistic(table: DataFrame, row: str, col: str, count: str = "n") -> DataFrame:
     """One-row chi2, dof, n, rows and columns of a long contingency table.
 
     Expected counts are row total x column total / N. Yates' continuity
     correction applies when, and only when, dof = 1. dof = 0 gives chi2 0.
+    The margins are window sums over the table's cells (a few per row value).
     """
-    whole = Window.partitionBy()
+    r, c = table_shape(table, row, col)
+    dof = max(r - 1, 0) * max(c - 1, 0)
     with_margins = table.select(
-        row,
-        col,
         F.col(count).cast("double").alias("_o"),
         F.sum(count).over(Window.partitionBy(row)).cast("double").alias("_rt"),
         F.sum(count).over(Window.partitionBy(col)).cast("double").alias("_ct"),
-        F.sum(count).over(whole).cast("double").alias("_n"),
-        F.size(F.collect_set(row).over(whole)).alias("_r"),
-        F.size(F.collect_set(col).over(whole)).alias("_c"),
+        F.sum(count).over(Window.partitionBy()).cast("double").alias("_n"),
     )
-    dof = (F.col("_r") - 1) * (F.col("_c") - 1)
     expected = F.col("_rt") * F.col("_ct") / F.col("_n")
     gap = F.abs(F.col("_o") - expected)
-    correction = F.when(dof == 1, F.least(F.lit(0.5), gap)).otherwise(F.lit(0.0))
+    correction = F.least(F.lit(0.5), gap) if dof == 1 else F.lit(0.0)
     cell = F.try_divide((gap - correction) * (gap - correction), expected)
+    chi2 = F.coalesce(F.sum(cell), F.lit(0.0)) if dof > 0 else F.lit(0.0)
     return with_margins.agg(
-        F.coalesce(F.sum(F.when(dof > 0, cell)), F.lit(0.0)).alias("chi2"),
-        F.coalesce(F.max(dof), F.lit(0)).cast("int").alias("dof"),
+        chi2.alias("chi2"),
+        F.lit(dof).cast("int").alias("dof"),
         F.coalesce(F.sum("_o"), F.lit(0.0)).cast("long").alias("n"),
-        F.coalesce(F.max("_r"), F.lit(0)).cast("int").alias("rows"),
-        F.coalesce(F.max("_c"), F.lit(0)).cast("int").alias("cols"),
+        F.lit(r).cast("int").alias("rows"),
+        F.lit(c).cast("int").alias("cols"),
     )
 
 
@@ -90,7 +95,12 @@ def chi_square_test(table: DataFrame, row: str, col: str, count: str = "n") -> t
     Returns the one-row result (chi2, dof, p_value, n) and the statistic's
     fields (including the table shape) for effect sizes.
     """
-    stat = chi_square_statistic(table, row, col, count).first().asDict()
+    # The small table is read twice (shape, statistic); keep it for that long.
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stat = chi_square_statistic(table, row, col, count).first().asDict()
+    finally:
+        table.unpersist()
     p_value = chi_square_sf(stat["chi2"], stat["dof"]) if stat["dof"] > 0 else 1.0
     chi2 = stat["chi2"] if stat["dof"] > 0 else 0.0
     spark = table.sparkSession
