@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from orderlens.functions.columns import pct
 from orderlens.operators.ranking import exact_long_key, interpolated_percentiles, value_scale
@@ -142,15 +142,6 @@ def delivered_order_values(order_headers: DataFrame, values: DataFrame) -> DataF
     return values.join(delivered, "order_id", "left_semi")
 
 
-SUMMARY_SCHEMA = StructType(
-    [
-        StructField("p50", DoubleType(), True),
-        StructField("p90", DoubleType(), True),
-        StructField("p99", DoubleType(), True),
-    ]
-)
-
-
 def _percentiles(values: DataFrame, column: str, fractions: list[float]) -> list:
     scale = value_scale(values.schema[column].dataType)
     long = values.select(F.lit("v").alias("_dim"), exact_long_key(F.col(column), scale).alias("_v"))

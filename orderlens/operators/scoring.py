@@ -25,21 +25,6 @@ from pyspark.sql.types import (
 from orderlens.functions.columns import frequency_score, segment_label
 from orderlens.operators.ranking import approximate_quantile_score, quantile_scores_by_key
 
-RFM_COLUMNS = (
-    "customer_unique_id",
-    "customer_state",
-    "recency",
-    "frequency",
-    "monetary",
-    "r_score",
-    "f_score",
-    "m_score",
-    "rfm_total",
-    "rfm_code",
-    "segment",
-    "is_repeat_customer",
-)
-
 RFM_SCHEMA = StructType(
     [
         StructField("customer_unique_id", StringType(), True),

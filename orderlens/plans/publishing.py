@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators import orders, quality, scoring, segments
 from orderlens.plans.context import OrderData
-from orderlens.plans.quality import REFRESH_CLEAN_TABLES_SQL
+from orderlens.plans import quality as quality_plans
 from orderlens.plans.quality import deduplicated_tables
 from orderlens.schemas import CLEAN_TABLES, RAW_TABLES, clean_schema, declared_type_name
 from orderlens.session import new_run_dir
@@ -294,6 +294,9 @@ def load_score_export(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 
+# The refresh job's report is the ordered check list the quality plans state.
+REFRESH_CLEAN_TABLES_SQL = quality_plans.REFRESH_CLEAN_TABLES_SQL
+
 READ_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM {t}" for t in RAW_TABLES
 )
