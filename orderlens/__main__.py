@@ -1,6 +1,6 @@
 """Run one named job from the command line, e.g. with spark-submit.
 
-    spark-submit -m orderlens rfm_customer_segments /data/orders --output /data/out/rfm
+    spark-submit --py-files orderlens.zip orderlens/__main__.py rfm_customer_segments /data/orders --output /data/out/rfm
     python -m orderlens segment_weights /data/orders --show
 
 The result is written as Parquet (``--output``), or as a CSV data set with a
