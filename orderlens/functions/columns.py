@@ -88,17 +88,31 @@ def frequency_score(frequency: str | Column) -> Column:
     )
 
 
-def segment_label(r_score: str | Column, m_score: str | Column) -> Column:
+# Segment rules in order; the first match wins: (label, lowest R, highest R,
+# lowest M, highest M). Scores outside every rule fall to "Need Attention".
+SEGMENT_RULES: tuple[tuple[str, int, int, int, int], ...] = (
+    ("Champions", 4, 5, 4, 5),
+    ("Potential Loyalists", 3, 5, 3, 5),
+    ("New Customers", 4, 5, 1, 2),
+    ("At Risk", 1, 2, 4, 5),
+    ("Lost", 1, 2, 1, 2),
+)
+DEFAULT_SEGMENT = "Need Attention"
+
+
+def segment_label(
+    r_score: str | Column,
+    m_score: str | Column,
+    rules: Sequence[tuple[str, int, int, int, int]] = SEGMENT_RULES,
+    default: str = DEFAULT_SEGMENT,
+) -> Column:
     """Behavioural segment from the recency and monetary scores; first rule wins."""
     r, m = col_(r_score), col_(m_score)
-    return (
-        F.when((r >= 4) & (m >= 4), "Champions")
-        .when((r >= 3) & (m >= 3), "Potential Loyalists")
-        .when((r >= 4) & (m <= 2), "New Customers")
-        .when((r <= 2) & (m >= 4), "At Risk")
-        .when((r <= 2) & (m <= 2), "Lost")
-        .otherwise("Need Attention")
-    )
+    expr = None
+    for label, r_lo, r_hi, m_lo, m_hi in rules:
+        cond = r.between(r_lo, r_hi) & m.between(m_lo, m_hi)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr.otherwise(default) if expr is not None else F.lit(default)
 
 
 def segment_order(segment: str | Column) -> Column:

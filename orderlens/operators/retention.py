@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import SEGMENTS, pct, quarter_label, quarter_start, round_half_up_ratio, segment_order
+from orderlens.functions.columns import SEGMENTS, pct, quarter_label, round_half_up_ratio, segment_order
 from orderlens.operators.orders import first_two_orders
 
 
@@ -13,24 +13,32 @@ def _whole() -> Window:
     return Window.partitionBy()
 
 
-def cohort_repeat_rate(delivered: DataFrame, min_clients: int = 100) -> DataFrame:
-    """Repeat-purchase rate by quarter of each person's first delivered purchase.
+def cohort_repeat_rate(delivered: DataFrame, min_clients: int = 100, period: str = "quarter") -> DataFrame:
+    """Repeat-purchase rate by period of each person's first delivered purchase.
 
-    Orders are all delivered orders, paid or not. Cohorts smaller than
-    ``min_clients`` are left out. No correction for the shorter observation
-    of recent cohorts.
+    ``period`` is ``quarter`` (labels such as 2022Q3), ``month`` (2022-07)
+    or ``year`` (2022). Orders are all delivered orders, paid or not.
+    Cohorts smaller than ``min_clients`` are left out. No correction for
+    the shorter observation of recent cohorts.
 
     Columns: cohort date, cohort_label, clients, taux_reachat double.
     """
     people = delivered.groupBy("customer_unique_id").agg(
         F.min("order_purchase_timestamp").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    cohorts = people.groupBy(quarter_start("_first").alias("cohort")).agg(
+    labels = {
+        "quarter": quarter_label("cohort"),
+        "month": F.date_format("cohort", "yyyy-MM"),
+        "year": F.year("cohort").cast("string"),
+    }
+    if period not in labels:
+        raise ValueError(f"period must be one of {sorted(labels)}")
+    cohorts = people.groupBy(F.trunc(F.to_date("_first"), period).alias("cohort")).agg(
         F.count(F.lit(1)).alias("clients"), F.count_if(F.col("_n") > 1).alias("_repeat")
     )
     return cohorts.where(F.col("clients") >= min_clients).select(
         "cohort",
-        quarter_label("cohort").alias("cohort_label"),
+        labels[period].alias("cohort_label"),
         "clients",
         pct("_repeat", "clients").alias("taux_reachat"),
     )

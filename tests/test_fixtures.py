@@ -269,3 +269,24 @@ def test_rfm_grid_matrix_lays_out_fixture(shop):
     by_r = {r["r_score"]: [r[f"m{m}"] for m in range(1, 6)] for r in rows}
     assert by_r[4] == [0, 0, 1, 2, 0]
     assert by_r[5] == [0, 1, 0, 0, 1]
+
+
+def test_segment_rules_are_a_parameter(spark):
+    from orderlens.functions.columns import segment_label
+
+    df = spark.createDataFrame([(5, 5), (1, 1), (3, 2)], "r int, m int")
+    rules = [("Best", 5, 5, 5, 5), ("Worst", 1, 1, 1, 1)]
+    got = [r[0] for r in df.select(segment_label("r", "m", rules, "Other")).collect()]
+    assert got == ["Best", "Worst", "Other"]
+    default = [r[0] for r in df.select(segment_label("r", "m")).collect()]
+    assert default == ["Champions", "Lost", "Need Attention"]
+
+
+def test_cohorts_by_month(spark):
+    delivered = spark.createDataFrame(
+        [("o1", "a", "SP", ts("2022-01-15 10:00")), ("o2", "a", "SP", ts("2022-03-01 10:00")),
+         ("o3", "b", "SP", ts("2022-01-20 10:00"))],
+        "order_id string, customer_unique_id string, customer_state string, order_purchase_timestamp timestamp_ntz",
+    )
+    rows = retention.cohort_repeat_rate(delivered, min_clients=1, period="month").collect()
+    assert [(r["cohort_label"], r["clients"], r["taux_reachat"]) for r in rows] == [("2022-01", 2, 50.0)]
