@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from orderlens.operators import orders, quality, scoring, segments
+from orderlens.operators import cleaning, orders, quality, scoring, segments
 from orderlens.plans.context import OrderData
 from orderlens.plans import quality as quality_plans
 from orderlens.plans.quality import deduplicated_tables
@@ -95,25 +95,36 @@ def refresh_clean_tables(spark: SparkSession, raw_dir: str, target_root: str) ->
     data = OrderData(spark, raw_dir)
     for name in RAW_TABLES:
         data.table(name)
-    tables = clean_tables(data)
-    checks = quality.refresh_checks(deduplicated_tables(data), data.clean_products)
-    rows = checks.orderBy("check_order").collect()
-    report = spark.createDataFrame(rows, checks.schema)
-    failing = [r for r in rows if r["violations"] > 0]
-    if failing:
-        first = failing[0]
-        raise RefreshError(
-            f"refresh stopped: check {first['check_order']} ({first['rule']} on {first['table_name']}) "
-            f"found {first['violations']} violations; {len(failing)} checks failed",
-            report,
-        )
-    version = _version_name()
-    base = f"{target_root}/versions/{version}"
-    for name in CLEAN_TABLES:
-        tables[name].write.mode("errorifexists").parquet(f"{base}/{name}")
-    marker = spark.createDataFrame([(version,)], "version string")
-    marker.write.mode("errorifexists").parquet(f"{base}/_commit")
-    return report
+    # Deduplicating is a full shuffle per table: keep the result for both the
+    # checks and the writes (memory, spilling to executor disk).
+    deduped = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in deduplicated_tables(data).items()}
+    products = cleaning.clean_products(deduped["products"], deduped["category_translation"]).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        checks = quality.refresh_checks(deduped, products)
+        rows = checks.orderBy("check_order").collect()
+        report = spark.createDataFrame(rows, checks.schema)
+        failing = [r for r in rows if r["violations"] > 0]
+        if failing:
+            first = failing[0]
+            raise RefreshError(
+                f"refresh stopped: check {first['check_order']} ({first['rule']} on {first['table_name']}) "
+                f"found {first['violations']} violations; {len(failing)} checks failed",
+                report,
+            )
+        version = _version_name()
+        base = f"{target_root}/versions/{version}"
+        for name in CLEAN_TABLES:
+            table = products if name == "products" else deduped[name]
+            table.select(*clean_schema(name).fieldNames()).write.mode("errorifexists").parquet(f"{base}/{name}")
+        marker = spark.createDataFrame([(version,)], "version string")
+        marker.write.mode("errorifexists").parquet(f"{base}/_commit")
+        return report
+    finally:
+        products.unpersist()
+        for df in deduped.values():
+            df.unpersist()
 
 
 def refresh_clean_tables_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +147,9 @@ def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Columns: table_name, rows (data rows written), round_trip_equal.
     """
     out_dir = out_dir or new_run_dir(spark, "clean_csv")
-    tables = clean_tables(OrderData(spark, data_dir))
+    tables = {
+        name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in clean_tables(OrderData(spark, data_dir)).items()
+    }
     parts = []
     for name in CLEAN_TABLES:
         path = f"{out_dir}/{name}"
