@@ -158,6 +158,50 @@ def _add_months(day: datetime.date, months: int) -> datetime.date:
     return datetime.date(year, month, min(day.day, calendar.monthrange(year, month)[1]))
 
 
+def _as_of_rfm_cte(months: int) -> str:
+    """DuckDB: the RFM statement on delivered orders up to an as-of date, recency from it."""
+    d_new = f"""d_all AS (
+    SELECT o.order_id, c.customer_unique_id, c.customer_state, o.order_purchase_timestamp
+    FROM order_headers o JOIN customers c ON c.customer_id = o.customer_id
+    WHERE o.order_status = 'delivered'
+),
+as_of AS (SELECT (MAX(order_purchase_timestamp)::DATE - INTERVAL {months} MONTH)::DATE AS day FROM d_all),
+d AS (SELECT * FROM d_all WHERE order_purchase_timestamp::DATE <= (SELECT day FROM as_of)),"""
+    cte = RFM_SEGMENTS_CTE.replace(D_CTE_TEXT, d_new).replace(ANCHOR_TEXT, "(SELECT day FROM as_of)")
+    assert "d_all" in cte and "FROM as_of)" in cte
+    return cte
+
+
+D_CTE_TEXT = """d AS (
+    SELECT o.order_id, c.customer_unique_id, c.customer_state, o.order_purchase_timestamp
+    FROM order_headers o JOIN customers c ON c.customer_id = o.customer_id
+    WHERE o.order_status = 'delivered'
+),"""
+ANCHOR_TEXT = "(SELECT MAX(order_purchase_timestamp)::DATE FROM d)"
+
+SIX_MONTH_RETENTION_SQL = (
+    "WITH "
+    + _as_of_rfm_cte(6)
+    + """,
+names AS (
+    SELECT * FROM (VALUES (1, 'Champions'), (2, 'Potential Loyalists'), (3, 'At Risk'),
+                          (4, 'Need Attention'), (5, 'New Customers'), (6, 'Lost')) t(segment_order, segment)
+),
+back AS (
+    SELECT DISTINCT customer_unique_id FROM d_all
+    WHERE order_purchase_timestamp::DATE > (SELECT day FROM as_of)
+),
+agg AS (
+    SELECT rfm.segment, COUNT(*) AS customers, COUNT(back.customer_unique_id) AS retained
+    FROM rfm LEFT JOIN back USING (customer_unique_id) GROUP BY rfm.segment
+)
+SELECT CAST(n.segment_order AS INTEGER) AS segment_order, n.segment, (SELECT day FROM as_of) AS as_of,
+       CAST(COALESCE(a.customers, 0) AS BIGINT) AS customers, CAST(COALESCE(a.retained, 0) AS BIGINT) AS retained,
+       CASE WHEN COALESCE(a.customers, 0) = 0 THEN NULL
+            ELSE 100.0::DOUBLE * a.retained::DOUBLE / a.customers::DOUBLE END AS pct_retained
+FROM names n LEFT JOIN agg a USING (segment)"""
+)
+
 CRAMERS_V_SCHEMA = StructType([StructField("cramers_v", DoubleType(), True)])
 
 

@@ -61,3 +61,7 @@ def test_six_month_retention_has_six_segments(spark, sf001):
     rows = retention.six_month_retention(spark, sf001).collect()
     assert [r["segment_order"] for r in rows] == [1, 2, 3, 4, 5, 6]
     assert all(r["retained"] <= r["customers"] for r in rows)
+
+
+def test_six_month_retention_matches_reference_sql(spark, sf001):
+    assert_matches_sql(retention.six_month_retention(spark, sf001), retention.SIX_MONTH_RETENTION_SQL, sf001)
