@@ -33,3 +33,22 @@ def test_kmeans_assigns_every_customer_once(spark, sf0001):
 def test_cluster_segment_crosstab_counts_every_customer(spark, sf0001):
     total = reports.cluster_segment_crosstab(spark, sf0001, k=4).agg(F.sum("customers")).first()[0]
     assert total == scoring.rfm_customer_segments(spark, sf0001).count()
+
+
+def _section(report, name):
+    return {(r["item"], r["metric"]): r["value"] for r in report.where(F.col("section") == name).collect()}
+
+
+def test_report_sections_equal_the_standalone_jobs(spark, sf0001):
+    from orderlens.plans import profiling, segments
+
+    raw = reports.raw_profile_report(spark, sf0001)
+    tables = _section(raw, "tables")
+    for r in profiling.table_overview(spark, sf0001).collect():
+        assert tables[(r["table_name"], "rows")] == r["rows"]
+        assert tables[(r["table_name"], "duplicate_rows")] == r["duplicate_rows"]
+    analysis = reports.rfm_analysis_report(spark, sf0001, min_cohort_clients=1)
+    weights = _section(analysis, "segments")
+    for r in segments.segment_weights(spark, sf0001).collect():
+        assert weights[(r["segment"], "nb_clients")] == r["nb_clients"]
+        assert weights[(r["segment"], "pct_revenu")] == float(r["pct_revenu"])
