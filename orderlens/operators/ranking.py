@@ -294,7 +294,7 @@ def interpolated_percentiles(long_values: DataFrame, fractions: list[float], sca
             lo = float(from_long_key(values[2 * i], scale))
             hi = float(from_long_key(values[2 * i + 1], scale))
             pos = q * (n - 1)
-            result.append(lo + (pos - math.floor(pos)) * (hi - lo))
+            result.append(lo + (hi - lo) * (pos - math.floor(pos)))
         out[group] = (result, n)
     return out
 
@@ -309,5 +309,7 @@ def exact_medians(long_values: DataFrame, scales: dict[str, int] | None = None)
     out = {}
     for g, (v, n) in found.items():
         scale = scales.get(g, 0)
-        out[g] = ((float(from_long_key(v[0], scale)) + float(from_long_key(v[1], scale))) / 2, n)
+        lo, hi = float(from_long_key(v[0], scale)), float(from_long_key(v[1], scale))
+        # The mean of the two middle values, written as the interpolation at 1/2.
+        out[g] = (lo + (hi - lo) * 0.5, n)
     return out
