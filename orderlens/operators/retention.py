@@ -157,3 +157,31 @@ def segment_retention(before: DataFrame, after: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.col("retained"), F.lit(0)).cast("long").alias("retained"),
         pct("retained", "customers").alias("pct_retained"),
     ).orderBy("segment_order")
+
+
+def category_repeat_rate(delivered: DataFrame, order_items: DataFrame, clean_products: DataFrame) -> DataFrame:
+    """Repeat-purchase rate by the category of each person's first delivered order.
+
+    The first order is the earliest (then smaller order id) delivered order,
+    paid or not; a person repeats with more than one delivered order. A
+    first order spanning several categories counts the person once in each;
+    a NULL category is a group of its own; items of unknown products drop
+    out. ``order_items`` must count exact repeats once.
+
+    Columns: category, customers, repeaters, pct_repeat.
+    """
+    people = delivered.groupBy("customer_unique_id").agg(
+        F.min(F.struct("order_purchase_timestamp", "order_id")).alias("_first"),
+        F.count(F.lit(1)).alias("_orders"),
+    ).select("customer_unique_id", F.col("_first.order_id").alias("order_id"), (F.col("_orders") > 1).alias("_repeat"))
+    categories = (
+        order_items.select("order_id", "product_id")
+        .join(clean_products.select("product_id", F.col("product_category_name_english").alias("category")), "product_id")
+        .select("order_id", "category")
+        .distinct()
+    )
+    per_person = people.join(categories, "order_id", "inner")
+    agg = per_person.groupBy("category").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("_repeat").alias("repeaters")
+    )
+    return agg.select("category", "customers", "repeaters", pct("repeaters", "customers").alias("pct_repeat"))

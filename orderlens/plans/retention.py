@@ -202,6 +202,35 @@ SELECT CAST(n.segment_order AS INTEGER) AS segment_order, n.segment, (SELECT day
 FROM names n LEFT JOIN agg a USING (segment)"""
 )
 
+CATEGORY_REPEAT_RATE_SQL = (
+    "WITH "
+    + FIRST_ORDERS_CTE
+    + """,
+lookup AS (
+    SELECT 'unknown' AS name, 'unknown' AS english
+    UNION ALL SELECT 'pc_gamer', 'pc_gamer'
+    UNION ALL SELECT 'portateis_cozinha_e_preparadores_de_alimentos', 'portable_kitchen_food_processors'
+    UNION ALL SELECT DISTINCT product_category_name, product_category_name_english
+    FROM category_translation
+    WHERE product_category_name IS NOT NULL AND product_category_name NOT IN
+        ('unknown', 'pc_gamer', 'portateis_cozinha_e_preparadores_de_alimentos')
+),
+cp AS (
+    SELECT p.product_id, l.english AS category
+    FROM (SELECT DISTINCT * FROM products) p
+    LEFT JOIN lookup l ON l.name = COALESCE(p.product_category_name, 'unknown')
+),
+counts AS (SELECT customer_unique_id, COUNT(*) AS n FROM d GROUP BY 1),
+first_cats AS (
+    SELECT DISTINCT fo.customer_unique_id, cp.category, counts.n > 1 AS rep
+    FROM fo JOIN (SELECT DISTINCT * FROM order_items) i USING (order_id) JOIN cp USING (product_id)
+    JOIN counts USING (customer_unique_id)
+)
+SELECT category, CAST(COUNT(*) AS BIGINT) AS customers, CAST(COUNT(*) FILTER (WHERE rep) AS BIGINT) AS repeaters,
+       100.0::DOUBLE * (COUNT(*) FILTER (WHERE rep))::DOUBLE / COUNT(*)::DOUBLE AS pct_repeat
+FROM first_cats GROUP BY category"""
+)
+
 CRAMERS_V_SCHEMA = StructType([StructField("cramers_v", DoubleType(), True)])
 
 
@@ -282,3 +311,10 @@ def six_month_retention(spark: SparkSession, data_dir: str, months: int = 6) ->
     values = scoring.rfm_values(delivered_before, data.order_values, anchor=F.lit(as_of))
     before = scoring.rfm_customer_segments(values)
     return retention.segment_retention(before, delivered_after, as_of)
+
+
+def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat-purchase rate by the category of each person's first delivered order."""
+    data = OrderData(spark, data_dir)
+    items = data.rows("order_items", ["order_id", "order_item_id", "product_id"])
+    return retention.category_repeat_rate(data.delivered, items, data.clean_products)

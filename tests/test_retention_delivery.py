@@ -65,3 +65,7 @@ def test_six_month_retention_has_six_segments(spark, sf001):
 
 def test_six_month_retention_matches_reference_sql(spark, sf001):
     assert_matches_sql(retention.six_month_retention(spark, sf001), retention.SIX_MONTH_RETENTION_SQL, sf001)
+
+
+def test_category_repeat_rate_matches_reference_sql(spark, sf001):
+    assert_matches_sql(retention.category_repeat_rate(spark, sf001), retention.CATEGORY_REPEAT_RATE_SQL, sf001)
