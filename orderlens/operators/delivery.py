@@ -129,3 +129,70 @@ def late_delivery_by_state(order_headers: DataFrame, customers: DataFrame) -> Da
         F.count(F.lit(1)).alias("orders"), F.count_if("_late").alias("late_orders")
     )
     return agg.select("customer_state", "orders", "late_orders", pct("late_orders", "orders").alias("pct_late"))
+
+
+def seller_scorecard(
+    delivered: DataFrame, order_headers: DataFrame, order_items: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Per seller: delivered orders, items, item revenue, lateness, reviews and repeat customers.
+
+    Orders are delivered orders with a known person (``delivered``). An
+    order counts once per seller. Lateness covers the seller's orders with
+    both a delivery and an estimated date; reviews are every review row of
+    the seller's orders; a repeat customer bought from the seller in two or
+    more delivered orders. Items are summed per (seller, order) first and
+    review counts per order, so a seller holding a large share of all items
+    is reduced map side before any shuffle by seller.
+
+    Columns: seller_id, orders, items, revenue, dated_orders, late_orders,
+    pct_late, reviews, pct_negative, customers, repeat_customers,
+    pct_repeat_customers.
+    """
+    per_order_items = order_items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_price")
+    )
+    dates = order_headers.where(F.col("order_status") == "delivered").select(
+        "order_id",
+        F.when(
+            F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull(),
+            days_vs_estimate() > 0,
+        ).alias("_late"),
+    )
+    per_order_reviews = reviews.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_reviews"),
+        F.count_if(F.col("review_score") <= NEGATIVE_MAX_SCORE).alias("_negative"),
+    )
+    joined = (
+        per_order_items.join(delivered.select("order_id", "customer_unique_id"), "order_id", "inner")
+        .join(dates, "order_id", "left")
+        .join(per_order_reviews, "order_id", "left")
+    )
+    per_seller = joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_items").cast("long").alias("items"),
+        F.sum("_price").cast("decimal(20,2)").alias("revenue"),
+        F.count("_late").alias("dated_orders"),
+        F.count_if("_late").alias("late_orders"),
+        F.coalesce(F.sum("_reviews"), F.lit(0)).cast("long").alias("reviews"),
+        F.coalesce(F.sum("_negative"), F.lit(0)).cast("long").alias("_neg"),
+    )
+    loyalty = (
+        joined.groupBy("seller_id", "customer_unique_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_n") >= 2).alias("repeat_customers"))
+    )
+    return per_seller.join(loyalty, "seller_id").select(
+        "seller_id",
+        "orders",
+        "items",
+        "revenue",
+        "dated_orders",
+        "late_orders",
+        pct("late_orders", "dated_orders").alias("pct_late"),
+        "reviews",
+        pct("_neg", "reviews").alias("pct_negative"),
+        "customers",
+        "repeat_customers",
+        pct("repeat_customers", "customers").alias("pct_repeat_customers"),
+    )

@@ -94,6 +94,53 @@ GROUP BY c.customer_state"""
 )
 
 
+SELLER_SCORECARD_SQL = """
+WITH d AS (
+    SELECT o.order_id, c.customer_unique_id
+    FROM order_headers o JOIN customers c ON c.customer_id = o.customer_id
+    WHERE o.order_status = 'delivered'
+),
+so AS (
+    SELECT seller_id, order_id, COUNT(*) AS n_items, SUM(price) AS price
+    FROM (SELECT DISTINCT * FROM order_items) GROUP BY seller_id, order_id
+),
+late AS (
+    SELECT order_id,
+           CASE WHEN order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
+                THEN order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE END AS is_late
+    FROM order_headers WHERE order_status = 'delivered'
+),
+orv AS (
+    SELECT order_id, COUNT(*) AS nr, COUNT(*) FILTER (WHERE review_score <= 2) AS nn
+    FROM (SELECT DISTINCT * FROM reviews) GROUP BY 1
+),
+j AS (
+    SELECT so.*, d.customer_unique_id, late.is_late, orv.nr, orv.nn
+    FROM so JOIN d USING (order_id) LEFT JOIN late USING (order_id) LEFT JOIN orv USING (order_id)
+),
+loyal AS (
+    SELECT seller_id, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n >= 2) AS repeat_customers
+    FROM (SELECT seller_id, customer_unique_id, COUNT(*) AS n FROM j GROUP BY 1, 2) GROUP BY 1
+),
+agg AS (
+    SELECT seller_id, COUNT(*) AS orders, SUM(n_items) AS items, SUM(price) AS revenue,
+           COUNT(is_late) AS dated_orders, COUNT(*) FILTER (WHERE is_late) AS late_orders,
+           COALESCE(SUM(nr), 0) AS reviews, COALESCE(SUM(nn), 0) AS neg
+    FROM j GROUP BY 1
+)
+SELECT a.seller_id, CAST(a.orders AS BIGINT) AS orders, CAST(a.items AS BIGINT) AS items,
+       CAST(a.revenue AS DECIMAL(20,2)) AS revenue, CAST(a.dated_orders AS BIGINT) AS dated_orders,
+       CAST(a.late_orders AS BIGINT) AS late_orders,
+       CASE WHEN a.dated_orders = 0 THEN NULL
+            ELSE 100.0::DOUBLE * a.late_orders::DOUBLE / a.dated_orders::DOUBLE END AS pct_late,
+       CAST(a.reviews AS BIGINT) AS reviews,
+       CASE WHEN a.reviews = 0 THEN NULL ELSE 100.0::DOUBLE * a.neg::DOUBLE / a.reviews::DOUBLE END AS pct_negative,
+       CAST(l.customers AS BIGINT) AS customers, CAST(l.repeat_customers AS BIGINT) AS repeat_customers,
+       100.0::DOUBLE * l.repeat_customers::DOUBLE / l.customers::DOUBLE AS pct_repeat_customers
+FROM agg a JOIN loyal l USING (seller_id)
+"""
+
+
 def _delays(data: OrderData) -> DataFrame:
     reviews = data.rows("reviews", ["review_id", "order_id", "review_score"])
     return delivery.delivery_delay(data.table("order_headers"), reviews)
@@ -126,3 +173,11 @@ def late_delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-delivery rate of delivered orders per customer state."""
     data = OrderData(spark, data_dir)
     return delivery.late_delivery_by_state(data.table("order_headers"), data.table("customers"))
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: delivered orders, items, item revenue, lateness, reviews and repeat customers."""
+    data = OrderData(spark, data_dir)
+    items = data.rows("order_items", ["order_id", "order_item_id", "seller_id", "price"])
+    reviews = data.rows("reviews", ["review_id", "order_id", "review_score"])
+    return delivery.seller_scorecard(data.delivered, data.table("order_headers"), items, reviews)

@@ -52,6 +52,7 @@ CASES = [
     (segments, "segment_category_analysis", segments.SEGMENT_CATEGORY_ANALYSIS_SQL),
     (segments, "segment_profile", segments.SEGMENT_PROFILE_SQL),
     (delivery, "late_delivery_by_seller", delivery.LATE_DELIVERY_BY_SELLER_SQL),
+    (delivery, "seller_scorecard", delivery.SELLER_SCORECARD_SQL),
     (profiling, "order_value_summary", profiling.ORDER_VALUE_SUMMARY_SQL),
     (quality, "check_primary_keys", quality.CHECK_PRIMARY_KEYS_SQL),
 ]

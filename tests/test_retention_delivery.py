@@ -69,3 +69,7 @@ def test_six_month_retention_matches_reference_sql(spark, sf001):
 
 def test_category_repeat_rate_matches_reference_sql(spark, sf001):
     assert_matches_sql(retention.category_repeat_rate(spark, sf001), retention.CATEGORY_REPEAT_RATE_SQL, sf001)
+
+
+def test_seller_scorecard_matches_reference_sql(spark, sf001):
+    assert_matches_sql(delivery.seller_scorecard(spark, sf001), delivery.SELLER_SCORECARD_SQL, sf001)
