@@ -185,3 +185,26 @@ def category_repeat_rate(delivered: DataFrame, order_items: DataFrame, clean_pro
         F.count(F.lit(1)).alias("customers"), F.count_if("_repeat").alias("repeaters")
     )
     return agg.select("category", "customers", "repeaters", pct("repeaters", "customers").alias("pct_repeat"))
+
+
+def segment_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers per (segment at the earlier date, segment at the later date).
+
+    ``before`` and ``after`` are RFM results scored as of two dates. A
+    customer first scored after the earlier date has a NULL from-segment.
+    pct_of_from is the share of the from-segment's customers (NULL group
+    included) that moved to each to-segment.
+
+    Columns: from_segment, to_segment, customers, pct_of_from.
+    """
+    start = before.select("customer_unique_id", F.col("segment").alias("from_segment"))
+    end = after.select("customer_unique_id", F.col("segment").alias("to_segment"))
+    moves = start.join(end, "customer_unique_id", "full_outer").groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    return moves.select(
+        "from_segment",
+        "to_segment",
+        "customers",
+        pct("customers", F.sum("customers").over(Window.partitionBy("from_segment"))).alias("pct_of_from"),
+    )

@@ -293,6 +293,16 @@ def repeat_within_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.repeat_within_days(OrderData(spark, data_dir).delivered, 90)
 
 
+def _scored_as_of(data: OrderData, months: int):
+    """RFM result on the orders up to the last delivered day minus ``months``."""
+    end = data.delivered.agg(F.max(F.to_date("order_purchase_timestamp")).alias("a")).first()["a"]
+    as_of = _add_months(end, -months) if end is not None else None
+    day = F.to_date("order_purchase_timestamp")
+    delivered_before = data.delivered.where(day <= F.lit(as_of))
+    values = scoring.rfm_values(delivered_before, data.order_values, anchor=F.lit(as_of))
+    return scoring.rfm_customer_segments(values), as_of
+
+
 def six_month_retention(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """Share of each segment, scored six months before the data's end, that came back.
 
@@ -303,16 +313,18 @@ def six_month_retention(spark: SparkSession, data_dir: str, months: int = 6) ->
     most valuable customers; the other segments give the comparison.
     """
     data = OrderData(spark, data_dir)
-    end = data.delivered.agg(F.max(F.to_date("order_purchase_timestamp")).alias("a")).first()["a"]
-    as_of = _add_months(end, -months) if end is not None else None
-    day = F.to_date("order_purchase_timestamp")
-    delivered_before = data.delivered.where(day <= F.lit(as_of))
-    delivered_after = data.delivered.where(day > F.lit(as_of))
-    values = scoring.rfm_values(delivered_before, data.order_values, anchor=F.lit(as_of))
-    before = scoring.rfm_customer_segments(values)
+    before, as_of = _scored_as_of(data, months)
+    delivered_after = data.delivered.where(F.to_date("order_purchase_timestamp") > F.lit(as_of))
     return retention.segment_retention(before, delivered_after, as_of)
 
 
+def segment_transitions(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """How customers moved between segments from ``months`` before the data's end to its end."""
+    data = OrderData(spark, data_dir)
+    before, _ = _scored_as_of(data, months)
+    return retention.segment_transitions(before, data.rfm)
+
+
 def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat-purchase rate by the category of each person's first delivered order."""
     data = OrderData(spark, data_dir)

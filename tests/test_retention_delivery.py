@@ -73,3 +73,25 @@ def test_category_repeat_rate_matches_reference_sql(spark, sf001):
 
 def test_seller_scorecard_matches_reference_sql(spark, sf001):
     assert_matches_sql(delivery.seller_scorecard(spark, sf001), delivery.SELLER_SCORECARD_SQL, sf001)
+
+
+def test_segment_transitions_match_brute_force(spark, sf001):
+    from collections import Counter
+
+    from oracle import duckdb_rows
+    from orderlens.plans.scoring import RFM_CUSTOMER_SEGMENTS_SQL
+
+    as_of_sql = "WITH " + retention._as_of_rfm_cte(6) + "\nSELECT customer_unique_id, segment FROM rfm"
+    _, before = duckdb_rows(as_of_sql, sf001)
+    names, after = duckdb_rows(RFM_CUSTOMER_SEGMENTS_SQL, sf001)
+    start = dict(before)
+    end = {r[0]: r[names.index("segment")] for r in after}
+    moves = Counter((start.get(p), end.get(p)) for p in set(start) | set(end))
+    totals = Counter()
+    for (f, _), n in moves.items():
+        totals[f] += n
+    got = {(r[0], r[1]): (r[2], r[3]) for r in retention.segment_transitions(spark, sf001).collect()}
+    assert set(got) == set(moves)
+    for key, n in moves.items():
+        assert got[key][0] == n
+        assert abs(got[key][1] - 100.0 * n / totals[key[0]]) < 1e-9
