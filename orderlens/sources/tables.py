@@ -23,12 +23,8 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def _check_stored_schema(spark: SparkSession, path: str, table: str) -> None:
+def _check_stored_schema(stored, table: str) -> None:
     declared = RAW_SCHEMAS[table]
-    try:
-        stored = spark.read.parquet(path).schema
-    except AnalysisException as exc:
-        raise TableReadError(f"table {table!r} not found at {path}") from exc
     stored_types = {f.name: f.dataType for f in stored.fields}
     for field in declared.fields:
         if field.name not in stored_types:
@@ -44,13 +40,21 @@ def _check_stored_schema(spark: SparkSession, path: str, table: str) -> None:
 def read_table(spark: SparkSession, data_dir: str, table: str, check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    With ``check`` the stored Parquet schema is compared with the declared one
-    first (a footer read, no data scan).
+    The files are listed once: the stored Parquet schema (from a footer, no
+    data scan) is compared with the declared one, and the declared columns
+    are selected in their declared order. With ``check=False`` the declared
+    schema is imposed on the read instead.
     """
     path = table_path(data_dir, table)
-    if check:
-        _check_stored_schema(spark, path, table)
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    declared = RAW_SCHEMAS[table]
+    if not check:
+        return spark.read.schema(declared).parquet(path)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as exc:
+        raise TableReadError(f"table {table!r} not found at {path}") from exc
+    _check_stored_schema(stored.schema, table)
+    return stored.select(*declared.fieldNames())
 
 
 def read_raw_tables(
