@@ -23,10 +23,11 @@ from orderlens.operators import (
     segments,
     stats,
 )
+from orderlens.operators.quality import rfm_checks
 from orderlens.plans.context import OrderData
+from orderlens.plans.profiling import KEY_COLUMNS
 from orderlens.plans.quality import deduplicated_tables
 from orderlens.plans.segments import order_item_rows
-from orderlens.operators.quality import rfm_checks
 from orderlens.schemas import RAW_TABLES
 
 
@@ -58,7 +59,7 @@ def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {name: data.table(name) for name in RAW_TABLES}
     values = profiling.delivered_order_values(data.table("order_headers"), data.order_values)
     per_person = data.delivered.groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("n"))
-    keys = [(t, c, data.table(t)) for t, c in (("customers", "customer_id"), ("customers", "customer_unique_id"), ("reviews", "review_id"))]
+    keys = [(t, c, data.table(t)) for t, c in KEY_COLUMNS]
     parts = [
         as_long(profiling.table_overview(raw), "tables", ["table_name"], ["rows", "columns", "pct_missing_cells", "duplicate_rows"]),
         as_long(profiling.missing_values(raw), "missing_values", ["table_name", "column_name"], ["nb_manquants", "pct_manquants"]),
