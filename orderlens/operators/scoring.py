@@ -166,7 +166,19 @@ def assign_segments(scored: DataFrame) -> DataFrame:
 
 
 def rfm_customer_segments(values: DataFrame, approximate: bool = False) -> DataFrame:
-    """Full RFM result: values, three scores, total, code, segment, repeat flag."""
+    """Full RFM result: values, three scores, total, code, segment, repeat flag.
+
+    ``values`` comes from :func:`rfm_values`. The quintile scores need four
+    cut points per score, found by two small distributed jobs over the
+    distinct values (see :mod:`orderlens.operators.ranking`); the scores,
+    total, code, segment and repeat flag are then plain column expressions
+    over ``values``, so the result adds no shuffle and no window to the
+    per-person aggregate.
+
+    Columns: customer_unique_id, customer_state, recency, frequency,
+    monetary, r_score, f_score, m_score, rfm_total, rfm_code, segment,
+    is_repeat_customer.
+    """
     scored = frequency_scores(quintile_scores(values, approximate=approximate))
     return scored.select(
         "customer_unique_id",
