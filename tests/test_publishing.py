@@ -126,3 +126,11 @@ def test_raw_tables_read_back_from_csv(spark, sf0001, tmp_path):
         original = read_table(spark, sf0001, name)
         assert tables[name].exceptAll(original).count() == 0
         assert original.exceptAll(tables[name]).count() == 0
+
+
+def test_export_clean_csv_round_trips_odd_rows(spark, tmp_path):
+    from conftest import data_root
+
+    rows = publishing.export_clean_csv(spark, f"{data_root()}/odd", str(tmp_path / "odd_csv")).collect()
+    assert len(rows) == 7
+    assert all(r["round_trip_equal"] for r in rows), rows
