@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import mixing, packing
+from orderlens.llm import embedding_dedup, exact_search, mixing, packing, simhash
 from orderlens.llm.common import read_columns
 
 
@@ -31,3 +31,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products for every 50th vector, after rounding
+    components down to multiples of 1/256."""
+    stored = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding")
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = stored.where(finite).withColumn("embedding", steps)
+    return exact_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    groups = simhash.near_duplicate_groups(docs, shingle=3, max_bits=2)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every vector within its label at a cosine of 0.93 or more."""
+    vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
+    links = embedding_dedup.near_duplicate_vectors(vectors, threshold=0.93)
+    return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
