@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import embedding_dedup, exact_search, mixing, packing, simhash
-from orderlens.llm.common import read_columns
+from orderlens.llm import embedding_dedup, exact_search, language, mixing, packing, quality, simhash, web_pages
+from orderlens.llm.common import id_fold, read_columns
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,32 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
     links = embedding_dedup.near_duplicate_vectors(vectors, threshold=0.93)
     return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is good, from its text and its site.
+
+    Documents carry no address; their source stands for the host and its
+    section in one language for the path.
+    """
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang", "source")
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "quality")
+    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    scored = quality.score_quality(docs, model, host=F.col("source"), path=F.col("lang"))
+    return scored.select("doc_id", "site_quality.*", (F.col("site_quality.score") >= 0.5).alias("kept"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every text, learned from three quarters of the documents."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
+    held_out = id_fold(F.col("doc_id"), 4) == 2
+    model = language.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.detect_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_columns(spark, data_dir, "pages", "page_id", "url", "html")
+    found = web_pages.extract_text(pages)
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
