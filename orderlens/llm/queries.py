@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import embedding_dedup, exact_search, language, mixing, packing, quality, simhash, web_pages
+from orderlens.llm import embedding_dedup, exact_search, language, mixing, packing, quality, simhash, toxicity, web_pages
 from orderlens.llm.common import id_fold, read_columns
 
 
@@ -85,3 +85,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_columns(spark, data_dir, "pages", "page_id", "url", "html")
     found = web_pages.extract_text(pages)
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every text, learned from the labels of four fifths of the documents."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic")
+    held_out = id_fold(F.col("doc_id"), 5) == 0
+    model = toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
