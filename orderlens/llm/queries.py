@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import embedding_dedup, exact_search, language, mixing, packing, quality, simhash, toxicity, web_pages
+from orderlens.llm import embedding_dedup, exact_search, hidden_markov, language, mixing, packing, quality, simhash, toxicity, web_pages
 from orderlens.llm.common import id_fold, read_columns
 
 
@@ -95,3 +95,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every text under a hidden Markov model and a unigram
+    model, both learned from four fifths of the documents."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    held_out = id_fold(F.col("doc_id"), 5) == 1
+    scores = hidden_markov.score_texts(docs, training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
