@@ -8,6 +8,8 @@ overwritten or removed.
 
 from __future__ import annotations
 
+import logging
+import re
 import tempfile
 import uuid
 
@@ -57,18 +59,19 @@ def shared_work_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate data.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without one gets a fresh temporary folder,
-    which is then also set as its checkpoint folder.
+    Only a session whose executor is the local process itself may do without:
+    it gets a fresh temporary folder, with a warning, as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors; "
             "jobs that write intermediate data need it"
         )
     root = tempfile.mkdtemp(prefix="orderlens-")
+    logging.getLogger(__name__).warning("spark.checkpoint.dir is not set; writing intermediate data to %s", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
