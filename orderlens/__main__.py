@@ -4,7 +4,8 @@
     python -m orderlens segment_weights /data/orders --show
 
 The result is written as Parquet (``--output``), or as a CSV data set with a
-header (``--csv``), or printed (``--show``). The session comes from the
+header (``--csv``), or its first rows are printed (``--show``). ``validate_tables``
+exits with status 1 when a check fails. The session comes from the
 environment (spark-submit or a local default) with the recommended settings.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from orderlens.plans import delivery, profiling, publishing, quality, reports, retention, scoring, segments
 from orderlens.session import build_session
@@ -44,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="orderlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("data_dir", help="folder holding <table>.parquet for each raw table")
-    out = parser.add_mutually_exclusive_group()
+    out = parser.add_mutually_exclusive_group(required=True)
     out.add_argument("--output", help="write the result as Parquet to this new folder")
     out.add_argument("--csv", help="write the result as a CSV data set to this new folder")
     out.add_argument("--show", action="store_true", help="print the first rows")
@@ -58,6 +60,8 @@ def main(argv: list[str] | None = None) -> None:
         csv.write_csv(result, args.csv)
     else:
         result.show(50, truncate=False)
+    if args.job == "validate_tables" and not result.first()["passed"]:
+        sys.exit("some checks failed")
 
 
 if __name__ == "__main__":

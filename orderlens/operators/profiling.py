@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType
 
 from orderlens.functions.columns import pct
 from orderlens.operators.ranking import exact_long_key, interpolated_percentiles, value_scale
+from orderlens.operators.quality import row_digests
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -37,7 +38,7 @@ def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         cols = df.columns
         null_cells = sum((F.count_if(F.col(c).isNull()) for c in cols), F.lit(0))
-        distinct_rows = _count(df.distinct())
+        distinct_rows = _count(row_digests(df).distinct())
         stats = df.agg(F.count(F.lit(1)).alias("rows"), null_cells.alias("_null_cells"))
         parts.append(
             stats.select(

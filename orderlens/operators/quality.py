@@ -31,6 +31,16 @@ def _count(df: DataFrame) -> Column:
     return df.agg(F.count(F.lit(1))).scalar()
 
 
+def row_digests(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """``key`` and 128 bits of hash over each whole row, NULLs told apart.
+
+    Stands for the row when equal rows are counted, so that long texts aren't
+    shuffled.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return df.select(*key, F.xxhash64(nulls, *df.columns).alias("_digest"), F.xxhash64(*df.columns, nulls).alias("_second"))
+
+
 def primary_key_report(
     tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = PRIMARY_KEYS
 ) -> DataFrame:
@@ -43,7 +53,7 @@ def primary_key_report(
     for table, key in keys.items():
         df = tables[table]
         distinct_keys = _count(df.select(*key).distinct())
-        distinct_whole = _count(df.distinct())
+        distinct_whole = _count(row_digests(df, key).distinct())
         parts.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(table).alias("table_name"),
@@ -57,12 +67,15 @@ def primary_key_report(
 
 
 def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> Column:
-    """Child rows whose reference is NULL or matches no parent key (scalar)."""
+    """Child rows whose reference is NULL or matches no parent key (scalar).
+
+    Rows are counted per reference first, so a parent with very many children
+    sends one row per task to the join.
+    """
     parent_keys = parent.select(F.col(parent_column).alias("_parent_key"))
-    orphans = child.select(column).join(
-        parent_keys, F.col(column) == F.col("_parent_key"), "left_anti"
-    )
-    return _count(orphans)
+    references = child.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = references.join(parent_keys, F.col(column) == F.col("_parent_key"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
 
 
 def foreign_key_report(

@@ -183,18 +183,6 @@ def exact_rank_cuts_by_key(
     }
 
 
-def exact_rank_cuts(
-    values: DataFrame,
-    column: str,
-    buckets: int = 5,
-    ranges: int = DEFAULT_RANGES,
-    accuracy: int = 10000,
-) -> list:
-    """Values at ascending ranks ``floor(j * n / buckets) + 1`` of one column."""
-    scale = value_scale(values.schema[column].dataType)
-    return exact_rank_cuts_by_key({column: (F.col(column), scale)}, values, buckets, ranges, accuracy)[column]
-
-
 def score_from_cuts(value: str | Column, cuts: list) -> Column:
     """``1 + #{j : value >= cuts[j]}``; every row scores 1 when there are no cuts."""
     v = F.col(value) if isinstance(value, str) else value

@@ -8,7 +8,6 @@ gives the same answer.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +23,7 @@ from pyspark.sql.types import (
 
 from orderlens.functions.columns import frequency_score, segment_label
 from orderlens.operators.ranking import approximate_quantile_score, quantile_scores_by_key
+from orderlens.session import checkpointed
 
 RFM_SCHEMA = StructType(
     [
@@ -102,16 +102,21 @@ def person_aggregates(delivered: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
+def latest_day(people: DataFrame) -> Column:
+    """The recency anchor: the latest delivered purchase day of all people."""
+    return people.agg(F.max("last_delivered_day")).scalar()
+
+
 def values_from_people(people: DataFrame, anchor: Column | None = None) -> DataFrame:
     """RFM values of the people with at least one paid delivered order.
 
     Without an explicit ``anchor`` (a date column) the anchor is the latest
-    delivered day of all people, and ``people`` is persisted (memory,
-    spilling to disk) because the anchor reads it too.
+    delivered day of all people, and ``people`` is stored in the checkpoint
+    folder: the anchor, the cut points of the scores and the result read it.
     """
     if anchor is None:
-        people = people.persist(StorageLevel.MEMORY_AND_DISK)
-        anchor = people.agg(F.max("last_delivered_day")).scalar()
+        people = checkpointed(people)
+        anchor = latest_day(people)
     return people.where(F.col("frequency") > 0).select(
         "customer_unique_id",
         "customer_state",
@@ -143,10 +148,9 @@ def quintile_scores(values: DataFrame, approximate: bool = False) -> DataFrame:
     Ties share a score. ``approximate`` swaps the exact cut points for one
     approximate-quantile pass.
 
-    The cut points take a few small passes over ``values``, so it is
-    persisted (memory, spilling to disk) and the joins behind it run once.
+    The cut points take a few small passes over ``values``; what
+    :func:`rfm_values` returns is read from a stored table.
     """
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
     if approximate:
         scored = approximate_quantile_score(values, "recency", "r_score", descending=True)
         return approximate_quantile_score(scored, "monetary", "m_score", descending=False)

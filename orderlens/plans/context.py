@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, orders, scoring
@@ -35,12 +34,8 @@ class OrderData:
 
     @cached_property
     def delivered(self) -> DataFrame:
-        """Delivered orders with their person; kept (memory, spilling to disk)
-        because scoring and the segment joins both read it, and it costs a
-        join of the two order-sized tables."""
-        return orders.delivered_orders(self.table("order_headers"), self.table("customers")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        """Delivered orders with their person."""
+        return orders.delivered_orders(self.table("order_headers"), self.table("customers"))
 
     @cached_property
     def order_values(self) -> DataFrame:

@@ -11,20 +11,22 @@ place, and a rerun publishes the same tables again.
 from __future__ import annotations
 
 import datetime
+import hashlib
+import logging
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators import cleaning, orders, quality, scoring, segments
 from orderlens.plans.context import OrderData
 from orderlens.plans import quality as quality_plans
 from orderlens.plans.quality import deduplicated_tables
 from orderlens.schemas import CLEAN_TABLES, RAW_TABLES, clean_schema, declared_type_name
-from orderlens.session import new_run_dir
+from orderlens.session import checkpointed, is_missing_path, new_run_dir, shared_work_root
 from orderlens.sources import csv
 from orderlens.sources.tables import read_table, table_row_counts
 
@@ -67,7 +69,9 @@ def published_version(spark: SparkSession, target_root: str) -> str | None:
     """Latest committed version under ``target_root``, or None."""
     try:
         commits = spark.read.parquet(f"{target_root}/versions/*/_commit")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     row = commits.agg(F.max("version")).first()
     return row[0] if row else None
@@ -127,17 +131,22 @@ def refresh_clean_tables(spark: SparkSession, raw_dir: str, target_root: str) ->
             df.unpersist()
 
 
+def clean_tables_root(spark: SparkSession, data_dir: str) -> str:
+    """Where refreshes of ``data_dir`` publish, for :func:`published_tables`."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_work_root(spark)}/orderlens/clean_tables/{name}"
+
+
 def refresh_clean_tables_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a refresh into a fresh folder under the shared work root; return its check report.
+    """Run a refresh into :func:`clean_tables_root`; return its check report.
 
-    When a check fails the refresh publishes nothing and the report shows
-    which checks failed (the first failing check is the error the refresh
-    itself raises).
+    When a check fails, the error is logged, the previous version stays
+    published and the report shows which checks failed.
     """
-    target = new_run_dir(spark, "refresh")
     try:
-        return refresh_clean_tables(spark, data_dir, target)
+        return refresh_clean_tables(spark, data_dir, clean_tables_root(spark, data_dir))
     except RefreshError as failure:
+        logging.getLogger(__name__).error("%s", failure)
         return failure.report
 
 
@@ -148,7 +157,7 @@ def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out_dir = out_dir or new_run_dir(spark, "clean_csv")
     tables = {
-        name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in clean_tables(OrderData(spark, data_dir)).items()
+        name: checkpointed(df) for name, df in clean_tables(OrderData(spark, data_dir)).items()
     }
     parts = []
     for name in CLEAN_TABLES:
@@ -173,7 +182,7 @@ def text_copies(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _bad_value(text: F.Column, type_name: str) -> F.Column:
     present = text.isNotNull()
-    if type_name == "string":
+    if type_name == "text":
         return F.lit(False)
     if type_name.startswith("decimal"):
         wide = text.try_cast("decimal(38,18)")
@@ -239,12 +248,10 @@ VIEW_NAMES = ("rfm_customer_segments", "segment_category_analysis", "segment_sat
 
 
 def analysis_views(tables: dict[str, DataFrame], products_cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The four analysis views over typed tables, scores computed once and persisted."""
+    """The four analysis views over typed tables, all from one stored table of customers."""
     delivered = orders.delivered_orders(tables["order_headers"], tables["customers"])
     values = orders.order_values(tables["payments"])
-    rfm = scoring.rfm_customer_segments(scoring.rfm_values(delivered, values)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    rfm = scoring.rfm_customer_segments(scoring.rfm_values(delivered, values))
     items = tables["order_items"].select("order_id", "order_item_id", "product_id", "price").distinct()
     reviews = tables["reviews"].select("review_id", "order_id", "review_score").distinct()
     views = {

@@ -239,10 +239,13 @@ def _first_scores(data: OrderData) -> DataFrame:
     return retention.first_review_score(orders.first_orders(data.delivered), reviews)
 
 
+def _repeat_flags(data: OrderData) -> DataFrame:
+    """Customers with a paid delivered order, and whether they have several."""
+    return data.rfm_values.select("customer_unique_id", (F.col("frequency") >= 2).alias("is_repeat_customer"))
+
+
 def _contingency(data: OrderData) -> DataFrame:
-    joined = _first_scores(data).join(
-        data.rfm.select("customer_unique_id", "is_repeat_customer"), "customer_unique_id"
-    )
+    joined = _first_scores(data).join(_repeat_flags(data), "customer_unique_id")
     return retention.contingency_table(joined, "first_review_score", "is_repeat_customer")
 
 
@@ -259,7 +262,7 @@ def first_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_by_first_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat rate of scored customers by the review score of their first order."""
     data = OrderData(spark, data_dir)
-    return retention.repeat_by_first_review(_first_scores(data), data.rfm)
+    return retention.repeat_by_first_review(_first_scores(data), _repeat_flags(data))
 
 
 def review_repeat_contingency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,11 +193,3 @@ def check_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks on the scores: unique customers, scores in range, revenue conserved."""
     data = OrderData(spark, data_dir)
     return rfm_checks(data.rfm, data.table("order_headers"), data.table("payments"))
-
-
-def segments_with_orders(data: OrderData) -> DataFrame:
-    """Every delivered order (paid or not) of every scored person, with the segment."""
-    seg = data.rfm.select("customer_unique_id", "segment")
-    return data.delivered.join(seg, "customer_unique_id", "inner").select(
-        "order_id", "customer_unique_id", "segment", F.col("order_purchase_timestamp")
-    )

@@ -381,7 +381,7 @@ def score_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline number of scored customers and their total revenue."""
-    return segments.rfm_totals(_data(spark, data_dir).rfm)
+    return segments.rfm_totals(_data(spark, data_dir).rfm_values)
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,12 +414,12 @@ def second_order_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored customers by exact number of paid delivered orders."""
-    return segments.frequency_distribution(_data(spark, data_dir).rfm)
+    return segments.frequency_distribution(_data(spark, data_dir).rfm_values)
 
 
 def rfm_frequency_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of scored customers with 1, 2, 3 and 4+ orders."""
-    return segments.capped_count_share(_data(spark, data_dir).rfm, "frequency")
+    return segments.capped_count_share(_data(spark, data_dir).rfm_values, "frequency")
 
 
 def orders_per_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,10 +434,10 @@ def orders_per_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monetary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer monetary value on 49 geometric bins from 9 to 14,000."""
-    return segments.histogram_on_edges(_data(spark, data_dir).rfm, "monetary", MONETARY_EDGES)
+    return segments.histogram_on_edges(_data(spark, data_dir).rfm_values, "monetary", MONETARY_EDGES)
 
 
 def recency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer recency in 40 equal-width bins from its minimum to its maximum."""
-    rfm = _data(spark, data_dir).rfm
-    return segments.histogram_linear(rfm.select("recency"), "recency", 40)
+    values = _data(spark, data_dir).rfm_values
+    return segments.histogram_linear(values.select("recency"), "recency", 40)

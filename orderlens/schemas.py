@@ -201,4 +201,4 @@ def declared_type_name(table: str, column: str) -> str:
         return "int"
     if isinstance(dtype, TimestampNTZType):
         return "timestamp_ntz"
-    return "string"
+    return "text"

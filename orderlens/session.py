@@ -13,7 +13,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
 # measured sizes (broadcasting only sides that really are small), coalesces
@@ -79,3 +80,22 @@ def shared_work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared work root (not created)."""
     return f"{shared_work_root(spark)}/orderlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder.
+
+    Unlike a cached frame, the result belongs to this frame alone: a later job
+    over the same files computes anew and sees new rows. The files survive lost
+    executors, and Spark removes them once the frame is no longer used if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_work_root(df.sparkSession))
+    return df.checkpoint()
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from orderlens.schemas import RAW_SCHEMAS
+from orderlens.session import is_missing_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -64,7 +65,9 @@ class VersionedResult:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("batch_id long, path string").parquet(f"{self.root}/commits/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return None
 
     def latest_path(self, before_batch: int | None = None) -> str | None:

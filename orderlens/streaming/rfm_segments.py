@@ -26,15 +26,15 @@ per person; the raw tables are scanned, with the touched keys as filters.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators import orders, scoring
 from orderlens.schemas import RAW_SCHEMAS
 from orderlens.plans.scoring import RFM_CUSTOMER_SEGMENTS_SQL
-from orderlens.session import new_run_dir
+from orderlens.session import checkpointed, is_missing_path, new_run_dir
 from orderlens.streaming.common import VersionedResult, read_table_stream
 
 TABLES = ("order_headers", "customers", "payments")
@@ -63,7 +63,9 @@ def _enveloped(df: DataFrame, table: str) -> DataFrame:
 def _ingested(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
     try:
         return spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{work_dir}/ingest/{table}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], RAW_SCHEMAS[table])
 
 
@@ -123,11 +125,12 @@ def start_rfm_segments(
             new[table] = batch.where(F.col("_table") == table).select(*RAW_SCHEMAS[table].fieldNames())
             new[table].write.mode("append").parquet(f"{work_dir}/ingest/{table}")
         ingested = {t: _ingested(spark, work_dir, t).distinct() for t in TABLES}
-        touched = touched_people(ingested, new)
+        touched = checkpointed(touched_people(ingested, new))
         people = updated_people(people_store.latest(before_batch=batch_id), ingested, touched)
         people_store.publish(people, batch_id)
         batch.unpersist()
-        values = scoring.values_from_people(people_store.latest())
+        stored = people_store.latest()
+        values = scoring.values_from_people(stored, scoring.latest_day(stored))
         result.publish(scoring.rfm_customer_segments(values), batch_id)
         result.latest().createOrReplaceTempView("streaming_rfm_segments")
 

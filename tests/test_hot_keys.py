@@ -6,7 +6,7 @@ The skewed tables are made up for the test from the smallest data folder.
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from oracle import assert_matches_sql
 from orderlens.plans import delivery, profiling, quality, scoring, segments
 from orderlens.schemas import RAW_TABLES

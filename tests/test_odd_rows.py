@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_root
+from data_folders import data_root
 from oracle import assert_matches_sql
 from orderlens.plans import delivery, profiling, quality, retention, scoring, segments
 

@@ -129,7 +129,7 @@ def test_raw_tables_read_back_from_csv(spark, sf0001, tmp_path):
 
 
 def test_export_clean_csv_round_trips_odd_rows(spark, tmp_path):
-    from conftest import data_root
+    from data_folders import data_root
 
     rows = publishing.export_clean_csv(spark, f"{data_root()}/odd", str(tmp_path / "odd_csv")).collect()
     assert len(rows) == 7
