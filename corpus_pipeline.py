@@ -23,7 +23,7 @@ from orderlens.session import new_run_dir
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good by their text and site."""
     labels = read_columns(spark, data_dir, "labels", "doc_id", "quality")
-    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    model = quality.fit_quality(docs, labels)
     scored = quality.score_quality(docs, model, host=F.col("source"), path=F.col("lang"))
     return scored.where(F.col("site_quality.score") >= 0.5).select(docs.columns)
 

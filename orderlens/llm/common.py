@@ -8,20 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.session import shared_work_root
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder.
-
-    The files survive lost executors, and Spark removes them once the frame
-    is no longer used if ``spark.cleaner.referenceTracking.cleanCheckpoints``
-    is on.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_work_root(df.sparkSession))
-    return df.checkpoint()
+from orderlens.session import checkpointed
 
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -42,16 +29,37 @@ def utf8(batch: pa.RecordBatch, name: str) -> list[bytes]:
     return [text or b"" for text in batch.column(name).cast(pa.binary()).to_pylist()]
 
 
-def sub_batches(batches: Iterator[pa.RecordBatch], name: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that ``name`` holds about ``max_bytes`` in each;
-    a single longer text forms a batch of its own."""
-    for batch in batches:
-        start, held = 0, 0
-        for row, text in enumerate(batch.column(name)):
-            size = text.as_buffer().size if text.is_valid else 0
-            if held and held + size > max_bytes:
-                yield batch.slice(start, row - start)
-                start, held = row, 0
-            held += size
-        if batch.num_rows > start:
-            yield batch.slice(start)
+def bound_arrow_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Have Spark hand rows to Python in batches of about ``max_bytes``.
+
+    Its default is 10,000 rows, which long texts make too large for an
+    executor. A limit that the session already has is left alone.
+    """
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Compute ``df`` once, and have joins broadcast it if it has few rows.
+
+    Beyond ``most_rows`` joins shuffle both sides, and adaptive execution
+    splits partitions that a frequent key makes large.
+    """
+    df = checkpointed(df)
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Documents of at most ``max_rows`` rows of ``labels``, with their other columns.
+
+    The rows are those with the smallest hashes of ``doc_id``, so every run
+    draws the same ones. Only they are sent to the documents.
+    """
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
+def slices(column: pa.Array, rows: int = 512) -> Iterator[list]:
+    """The values of a column, few at a time, so that copies of texts stay small."""
+    for start in range(0, len(column), rows):
+        yield column.slice(start, rows).to_pylist()

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import checkpointed, utf8
+from orderlens.llm.common import bound_arrow_batches, checkpointed, utf8
 
 #: Words with a symbol of their own, at most; with the classes, symbols fit in 16 bits.
 FREQUENT = 60_000
@@ -245,6 +245,7 @@ def score_texts(docs: DataFrame, training: Column, states: int = 8, rounds: int
     training texts. Scores use whole texts. Repeated rows are scored alike.
     Without training rows, all words are unknown and equally likely.
     """
+    bound_arrow_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.xxhash64("text").alias("print"))
     vocabulary, rare = build_vocabulary(checkpointed(count_words(docs.where("training"))))
     corpus, nothing = _corpus_shares(vocabulary), len(vocabulary.symbols) + CLASSES

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import utf8
+from orderlens.llm.common import bound_arrow_batches, utf8
 
 #: Trigrams are hashed to 2 ** BITS dimensions.
 BITS = 12
@@ -78,6 +78,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample_rows: int = 400
     about ``sample_rows`` rows, as many from each language, drawn by the hash
     of the id. Rows with NULL text or language teach nothing.
     """
+    bound_arrow_batches(labelled.sparkSession)
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import checkpointed
+from orderlens.llm.common import broadcast_if_small, checkpointed
 
 #: Documents ranked together in one group when a source's cut is sought.
 RANKED_TOGETHER = 50_000
@@ -179,7 +179,7 @@ def mix_sources(
     slim = checkpointed(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), weight.alias("weight"))
     )
-    plan = checkpointed(plan_mix(slim, source_targets(slim, weights, total_share, max_copies), max_copies, seed))
+    plan = broadcast_if_small(plan_mix(slim, source_targets(slim, weights, total_share, max_copies), max_copies, seed))
     sources = plan.select(F.struct(*plan.columns).alias("__plan"))
     whole, chance = _expected(F.col("__plan.ratio"), weight, max_copies)
     rank = _rank(_draw(F.col(id_col), seed), chance)

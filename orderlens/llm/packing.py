@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import checkpointed, utf8
+from orderlens.llm.common import bound_arrow_batches, checkpointed, utf8
 
-#: Words whose ids a task remembers, to hold its memory near 200 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a task remembers, to hold its memory near 40 MB.
+REMEMBERED_WORDS = 200_000
 
 #: Rows ranked together in one group; lengths shared by more rows are split.
 RANKED_TOGETHER = 100_000
@@ -118,6 +118,7 @@ def token_pieces(
     of one token. Other columns are left out; repeated rows give repeated
     pieces.
     """
+    bound_arrow_batches(docs.sparkSession)
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     source = docs.select(F.col(id_col), F.col(text_col).alias("__text"))
     id_type = source.schema[0].dataType.simpleString()
@@ -145,6 +146,7 @@ def token_pieces(
                 ],
                 [id_col, "piece", "start", "length", "ids"],
             )
+        encoder.known.clear()
 
     return source.mapInArrow(cut, f"`{id_col}` {id_type}, piece int, start long, length long, ids binary")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from orderlens.llm.common import checkpointed
+from orderlens.llm.common import bound_arrow_batches, broadcast_if_small, checkpointed, labelled_sample, slices
 
 #: Bytes whose shares describe a text, beside white space and UTF-8's bytes from 128.
 CHARACTER_GROUPS = (
@@ -53,14 +53,14 @@ def _group_table() -> np.ndarray:
     return table
 
 
-def text_statistics(texts: list[bytes]) -> np.ndarray:
+def text_statistics(texts: list[bytes | None]) -> np.ndarray:
     """One row per text: square roots of its character groups' shares and of the
     share of words that repeat the word before, and log length.
 
     Roots tell a few odd characters from none. Every byte of a text counts.
     """
     counts, repeats = np.zeros((len(texts), 256)), np.zeros((len(texts), 1))
-    for row, text in enumerate(texts):
+    for row, text in enumerate(text or b"" for text in texts):
         counts[row] = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
         words = text.split()
         repeats[row] = sum(map(eq, words, words[1:])) / max(len(words), 1)
@@ -70,20 +70,21 @@ def text_statistics(texts: list[bytes]) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def _statistics(text: pa.Array) -> pa.Array:
-    return pa.array(text_statistics([t or b"" for t in text.to_pylist()]).tolist(), pa.list_(pa.float64()))
+    return pa.array([row for texts in slices(text) for row in text_statistics(texts).tolist()], pa.list_(pa.float64()))
 
 
-def fit_quality(labelled: DataFrame, label_col: str = "quality", max_rows: int = 20_000, ridge: float = 1.0) -> QualityModel:
-    """Fit the text model on at most ``max_rows`` rows of ``doc_id, text`` and a 0/1 label.
+def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", max_rows: int = 20_000, ridge: float = 1.0) -> QualityModel:
+    """Fit the text model on ``docs`` (``doc_id, text``) with 0/1 ``labels``.
 
-    The rows are those with the smallest hashes of their ids, so refits agree.
+    At most ``max_rows`` labelled documents are used, the same in every run.
     Without labels of both kinds, every text gets the share of good labels.
     """
+    bound_arrow_batches(docs.sparkSession)
     rows = (
-        labelled.where(F.col(label_col).isin(0, 1))
-        .select(_statistics(F.col("text").cast("binary")).alias("statistics"), F.col(label_col).alias("label"), F.xxhash64("doc_id").alias("draw"))
-        .orderBy("draw")
-        .limit(max_rows)
+        labelled_sample(
+            docs.select("doc_id", "text"), labels.where(F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).alias("label")), max_rows
+        )
+        .select(_statistics(F.col("text").cast("binary")).alias("statistics"), "label")
         .toPandas()
     )
     width = len(CHARACTER_GROUPS) + 4
@@ -109,7 +110,7 @@ def text_log_odds(text: Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:
-        return pa.array(model.log_odds(text_statistics([t or b"" for t in batch.to_pylist()])))
+        return pa.array([score for texts in slices(batch) for score in model.log_odds(text_statistics(texts)).tolist()], pa.float64())
 
     return score(text.cast("binary"))
 
@@ -166,8 +167,8 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
     """
     evidence = text_log_odds(F.col(text_col), model)
     own = 1 / (1 + F.exp(-evidence))
-    sites = checkpointed(site_priors(docs.select(host.alias("host"), path.alias("path"), own.alias("p"))))
-    site = sites.select(F.struct(*sites.columns).alias("__site"))
+    sites = site_priors(docs.select(host.alias("host"), path.alias("path"), own.alias("p")))
+    site = broadcast_if_small(sites.select(F.struct(*sites.columns).alias("__site")))
     judged = docs.withColumn("__evidence", evidence).join(
         site, host.eqNullSafe(F.col("__site.host")) & path.eqNullSafe(F.col("__site.path"))
     )

@@ -66,7 +66,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang", "source")
     labels = read_columns(spark, data_dir, "labels", "doc_id", "quality")
-    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    model = quality.fit_quality(docs, labels)
     scored = quality.score_quality(docs, model, host=F.col("source"), path=F.col("lang"))
     return scored.select("doc_id", "site_quality.*", (F.col("site_quality.score") >= 0.5).alias("kept"))
 
@@ -92,7 +92,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
     labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic")
     held_out = id_fold(F.col("doc_id"), 5) == 0
-    model = toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import checkpointed, utf8
+from orderlens.llm.common import bound_arrow_batches, checkpointed, utf8
 from orderlens.llm.components import connected_components
 
 #: One bit in each byte of a 64-bit word.
@@ -54,6 +54,7 @@ def simhash(text: bytes, shingle: int = 3, seed: int = 42) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """``id_col`` and the 64-bit ``fingerprint`` of every whole text, as a long."""
+    bound_arrow_batches(docs.sparkSession)
     source = docs.select(F.col(id_col), F.col(text_col).alias("__text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import utf8
+from orderlens.llm.common import bound_arrow_batches, labelled_sample, slices, utf8
 
 #: N-grams of these lengths in bytes, a space marking each end of a word.
 NGRAMS = (3, 4, 5)
@@ -160,10 +160,11 @@ def _calibrate(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(line[0] / scale), float(line[1] - line[0] * centre / scale)
 
 
-def fit_toxicity(labelled: DataFrame, label_col: str = "toxic", rows_per_label: int = 1500) -> ToxicityModel:
-    """Train on at most ``rows_per_label`` rows of ``doc_id, text`` for each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows_per_label: int = 1500) -> ToxicityModel:
+    """Train on ``docs`` (``doc_id, text``) with 0/1 ``labels``.
 
-    The rows are those with the smallest hashes of their ids. Four fifths train
+    At most ``rows_per_label`` documents of each label are used, the same in
+    every run. Four fifths train
     the embeddings, the rest calibrates the score. Without rows of both labels
     every text scores 0.
     """
@@ -171,21 +172,21 @@ def fit_toxicity(labelled: DataFrame, label_col: str = "toxic", rows_per_label:
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [b" ".join(sorted(set(text.lower().split()))) for text in utf8(batch, "text")]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), batch.column("label"), batch.column("draw")], ["words", "label", "draw"])
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary())], ["words"])
 
-    rows = labelled.select("text", F.col(label_col).cast("int").alias("label"), F.xxhash64("doc_id").alias("draw"))
-    texts, labels = [], []
+    bound_arrow_batches(docs.sparkSession)
+    texts, found = [], []
     for label in (0, 1):
-        words = rows.where(F.col("label") == label).mapInArrow(distinct_words, "words binary, label int, draw long")
-        for row in words.orderBy("draw").limit(rows_per_label).collect():
-            if row["words"]:
-                texts.append(bytes(row["words"]).split())
-                labels.append(label)
-    toxic = np.array(labels)
+        chosen = labels.where(F.col(label_col) == label).select("doc_id")
+        sample = labelled_sample(docs.select("doc_id", "text"), chosen, rows_per_label).select("text")
+        words = sorted(bytes(row[0]) for row in sample.mapInArrow(distinct_words, "words binary").collect())
+        texts += [text.split() for text in words if text]
+        found += [label] * sum(map(bool, words))
+    toxic = np.array(found)
     kept_back = np.arange(len(texts)) % 5 == 4
     if len(set(toxic[kept_back])) < 2:
         kept_back[:] = False
-    if len(set(labels)) < 2:
+    if len(set(found)) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, -30.0)
     learned = train([t for t, back in zip(texts, kept_back, strict=True) if not back], toxic[~kept_back])
     tested = kept_back if kept_back.any() else ~kept_back
@@ -198,7 +199,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:
-        worst = _worst_words([t or b"" for t in batch.to_pylist()], model.ngram_scores)
+        worst = np.array([s for texts in slices(batch) for s in _worst_words([t or b"" for t in texts], model.ngram_scores)], float)
         return pa.array(np.where(np.isfinite(worst), _sigmoid(model.slope * np.maximum(worst, -1e6) + model.intercept), 0.0))
 
     return score(text.cast("binary"))

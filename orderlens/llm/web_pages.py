@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import checkpointed
+from orderlens.llm.common import bound_arrow_batches, broadcast_if_small, slices
 
 TOKEN = re.compile(
     r"<(?:(?P<end>/?)(?!(?:script|style|noscript|template|textarea|svg|iframe|title)\b)(?P<tag>[a-z][a-z0-9:-]*)"
@@ -191,7 +191,7 @@ def host_paths(pages: DataFrame, html_col: str = "html", url_col: str = "url") -
 
     @F.arrow_udf("string")
     def vote(html: pa.Array) -> pa.Array:
-        return pa.array([best_path(parse(page or "")) for page in html.to_pylist()], pa.string())
+        return pa.array([best_path(parse(page or "")) for pages in slices(html) for page in pages], pa.string())
 
     votes = pages.select(host_of(F.col(url_col)).alias("host"), vote(html_col).alias("path")).where(F.col("path").isNotNull())
     counts = votes.groupBy("host", "path").count()
@@ -210,11 +210,13 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url")
     @F.arrow_udf("string")
     def extract(html: pa.Array, path: pa.Array) -> pa.Array:
         texts = []
-        for source, winner in zip(html.to_pylist(), path.to_pylist(), strict=True):
+        for source, winner in zip((page for pages in slices(html) for page in pages), path.to_pylist(), strict=True):
             page = parse(source or "")
             texts.append(text_at(page, winner) or text_at(page, best_path(page)))
         return pa.array(texts, pa.string())
 
-    winners = checkpointed(host_paths(pages, html_col, url_col)).select(F.struct("host", "path").alias("__winner"))
+    bound_arrow_batches(pages.sparkSession)
+    paths = host_paths(pages, html_col, url_col)
+    winners = broadcast_if_small(paths.select(F.struct("host", "path").alias("__winner")))
     found = pages.join(winners, host_of(F.col(url_col)).eqNullSafe(F.col("__winner.host")), "left")
     return found.select(*[pages[name] for name in pages.columns], extract(html_col, "__winner.path").alias("main_text"))
