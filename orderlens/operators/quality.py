@@ -274,15 +274,16 @@ def gate_summary(report: DataFrame) -> DataFrame:
 
 
 def validate(report: DataFrame) -> DataFrame:
-    """Collect the one-row verdict and raise :class:`IntegrityError` if a check failed."""
-    verdict = gate_summary(report).first()
+    """The one-row verdict; raises :class:`IntegrityError` if a check failed."""
+    summary = gate_summary(report)
+    verdict = summary.first()
     if not verdict["passed"]:
         raise IntegrityError(
             f"check {verdict['first_check']} failed: {verdict['first_rule']} on "
             f"{verdict['first_table']} ({verdict['first_violations']} violations, "
             f"{verdict['failed_checks']} failing checks)"
         )
-    return gate_summary(report)
+    return report.sparkSession.createDataFrame([verdict], summary.schema)
 
 
 def rfm_checks(rfm: DataFrame, order_headers: DataFrame, payments: DataFrame) -> DataFrame:

@@ -41,15 +41,27 @@ def segment_category_analysis(
 
     Columns: segment, category, nb_commandes, revenu_categorie decimal(20,2).
     """
-    orders_ = segment_orders(rfm, delivered).select("order_id", "segment")
-    items = order_items.select("order_id", "product_id", "price").join(orders_, "order_id", "inner")
     products = clean_products.select(
         "product_id", F.col("product_category_name_english").alias("category")
     )
-    joined = items.join(products, "product_id", "inner")
-    return joined.groupBy("segment", "category").agg(
-        F.count_distinct("order_id").alias("nb_commandes"),
-        F.sum("price").cast("decimal(20,2)").alias("revenu_categorie"),
+    # Both sides become unique per order, so orders are counted without a
+    # distinct count. Dealing them out by order serves the sums and the join.
+    items = (
+        order_items.select("order_id", "product_id", "price")
+        .join(products, "product_id", "inner")
+        .repartition("order_id")
+        .groupBy("order_id", "category")
+        .agg(F.sum("price").alias("price"))
+    )
+    orders_ = (
+        segment_orders(rfm, delivered)
+        .repartition("order_id")
+        .groupBy("order_id", "segment")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return items.join(orders_, "order_id", "inner").groupBy("segment", "category").agg(
+        F.count(F.lit(1)).alias("nb_commandes"),
+        F.sum(F.col("price") * F.col("_rows")).cast("decimal(20,2)").alias("revenu_categorie"),
     )
 
 

@@ -8,6 +8,7 @@ from orderlens.operators import profiling, segments
 from orderlens.plans.context import OrderData
 from orderlens.plans.segments import ORDER_VALUE_EDGES, histogram_sql
 from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from orderlens.session import checkpointed
 
 
 def _overview_sql() -> str:
@@ -113,6 +114,11 @@ def _delivered_values(data: OrderData) -> DataFrame:
     return profiling.delivered_order_values(data.table("order_headers"), data.order_values)
 
 
+def stored_order_values(data: OrderData) -> DataFrame:
+    """Delivered order values, joined once for profiles that read them several times."""
+    return checkpointed(_delivered_values(data).select("order_value"))
+
+
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, share of missing cells and exact duplicates per raw table."""
     return profiling.table_overview(_raw(OrderData(spark, data_dir)))
@@ -155,12 +161,12 @@ def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact percentiles of delivered order values."""
-    return profiling.value_summary(_delivered_values(OrderData(spark, data_dir)), "order_value")
+    return profiling.value_summary(stored_order_values(OrderData(spark, data_dir)), "order_value")
 
 
 def order_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper interquartile fence of delivered order values and the share above it."""
-    return profiling.iqr_outliers(_delivered_values(OrderData(spark, data_dir)), "order_value")
+    return profiling.iqr_outliers(stored_order_values(OrderData(spark, data_dir)), "order_value")
 
 
 def order_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

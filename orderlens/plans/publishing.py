@@ -268,6 +268,8 @@ def analysis_views(tables: dict[str, DataFrame], products_cleaned: DataFrame) ->
 def export_views_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the four analysis views as CSV data sets with stable column names.
 
+    The views with one row per segment and category or state are one file
+    each; the one with a row per customer is written in parts.
     Columns: view_name, rows, round_trip_equal.
     """
     out_dir = out_dir or new_run_dir(spark, "views_csv")
@@ -277,7 +279,7 @@ def export_views_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     parts = []
     for name in VIEW_NAMES:
         path = f"{out_dir}/{name}"
-        csv.write_csv(views[name], path)
+        csv.write_csv(views[name], path, one_file=name != "rfm_customer_segments")
         written = csv.read_csv(spark, path, views[name].schema)
         parts.append(csv.round_trip_report("view_name", name, views[name], written))
     return _union(parts)
@@ -307,7 +309,7 @@ def load_score_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     parts = []
     for name in VIEW_NAMES:
         path = f"{work_dir}/export/{name}"
-        csv.write_csv(views[name], path)
+        csv.write_csv(views[name], path, one_file=name != "rfm_customer_segments")
         written = csv.read_csv(spark, path, views[name].schema)
         parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows"))
     return _union(parts)

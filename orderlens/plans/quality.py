@@ -200,6 +200,7 @@ def refresh_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.refresh_checks(deduplicated_tables(data), data.clean_products)
 
 
-def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row verdict of the refresh checks; use :func:`quality.validate` to raise on failure."""
-    return quality.gate_summary(refresh_checks(spark, data_dir))
+def validate_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """One-row verdict of the refresh checks; ``strict`` raises if one failed."""
+    report = refresh_checks(spark, data_dir)
+    return quality.validate(report) if strict else quality.gate_summary(report)

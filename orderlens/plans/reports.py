@@ -25,9 +25,9 @@ from orderlens.operators import (
 )
 from orderlens.operators.quality import rfm_checks
 from orderlens.plans.context import OrderData
-from orderlens.plans.profiling import KEY_COLUMNS
+from orderlens.plans.profiling import KEY_COLUMNS, stored_order_values
 from orderlens.plans.quality import deduplicated_tables
-from orderlens.plans.segments import order_item_rows
+from orderlens.plans.segments import MONETARY_EDGES, order_item_rows
 from orderlens.schemas import RAW_TABLES
 
 
@@ -57,7 +57,7 @@ def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = OrderData(spark, data_dir)
     raw = {name: data.table(name) for name in RAW_TABLES}
-    values = profiling.delivered_order_values(data.table("order_headers"), data.order_values)
+    values = stored_order_values(data)
     per_person = data.delivered.groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("n"))
     keys = [(t, c, data.table(t)) for t, c in KEY_COLUMNS]
     parts = [
@@ -93,8 +93,8 @@ def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_analysis_report(spark: SparkSession, data_dir: str, min_cohort_clients: int = 100) -> DataFrame:
     """The scoring analysis end to end.
 
-    Sections: score checks, score balance, frequency shares, segment
-    weights, the R x M grid, cohort repeat rates, the first-review test
+    Sections: score checks, score balance, frequency shares, recency and
+    monetary histograms, segment weights and profile, the R x M grid, cohort repeat rates, the first-review test
     (chi-square, p-value, Cramér's V), reviews by delivery delay, the late
     share, top states and the category mix.
     """
@@ -113,6 +113,23 @@ def rfm_analysis_report(spark: SparkSession, data_dir: str, min_cohort_clients:
         as_long(checks.withColumn("passed", F.col("passed").cast("int")), "checks", ["check"], ["value", "passed"]),
         as_long(segments.score_balance(rfm), "score_balance", ["score"], ["r_pct", "m_pct"]),
         as_long(segments.capped_count_share(rfm, "frequency"), "frequency", ["bucket"], ["customers", "pct"]),
+        as_long(segments.histogram_linear(rfm.select("recency"), "recency", 40), "recency", ["bin"], ["lo", "hi", "n"]),
+        as_long(segments.histogram_on_edges(rfm, "monetary", MONETARY_EDGES), "monetary", ["bin"], ["lo", "hi", "n"]),
+        as_long(
+            segments.segment_profile(rfm),
+            "segment_profile",
+            ["segment_order", "segment"],
+            [
+                "nb_clients",
+                "recence_mediane",
+                "montant_moyen",
+                "montant_median",
+                "taux_reachat",
+                "revenu",
+                "pct_clients",
+                "pct_revenu",
+            ],
+        ),
         as_long(
             segments.segment_weights(rfm),
             "segments",

@@ -51,8 +51,13 @@ READ_OPTIONS: dict[str, str] = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV data set (a folder of part files, each with a header)."""
+def write_csv(df: DataFrame, path: str, one_file: bool = False) -> None:
+    """Write a CSV data set (a folder of part files, each with a header).
+
+    ``one_file`` is for results whose size has a bound: one task writes them.
+    """
+    if one_file:
+        df = df.repartition(1)
     df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 

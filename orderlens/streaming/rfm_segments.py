@@ -9,18 +9,20 @@ micro-batch:
    atomically; a replayed batch appends the same rows again, which is
    harmless because every read deduplicates exact repeats);
 2. finds the people the batch touches: owners of new orders, of orders with
-   new payments, and of orders whose customer row just arrived;
-3. recomputes the per-person aggregates of those people only, from all their
-   rows received so far, and publishes the per-person table with them
-   replaced (a new committed version; untouched people are carried over);
+   new payments, and of customer rows that just arrived;
+3. picks those people's rows out of all received so far, recomputes their
+   aggregates, and publishes the per-person table with them replaced (a new
+   committed version; untouched people are carried over);
 4. rescores everyone from the per-person table: the recency anchor and the
    quintile cut points depend on all customers, so scores are recomputed,
    but from one row per person rather than from the raw tables;
 5. publishes the scores as a new committed version, also under the stable
    view name ``streaming_rfm_segments``.
 
-The per-batch shuffles grow with the rows the batch touches plus one row
-per person; the raw tables are scanned, with the touched keys as filters.
+The rows received so far are scanned with the touched keys as a broadcast
+filter; only rows that pass are deduplicated and joined. Shuffles so grow with
+the rows of touched people plus one row per person. A batch with more keys
+than a broadcast should hold, such as a first load, is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.operators import orders, scoring
 from orderlens.schemas import RAW_SCHEMAS
 from orderlens.plans.scoring import RFM_CUSTOMER_SEGMENTS_SQL
-from orderlens.session import checkpointed, is_missing_path, new_run_dir
+from orderlens.session import broadcast_if_small, is_missing_path, new_run_dir
 from orderlens.streaming.common import VersionedResult, read_table_stream
 
 TABLES = ("order_headers", "customers", "payments")
@@ -77,27 +79,35 @@ def recompute(spark: SparkSession, work_dir: str) -> DataFrame:
     return scoring.rfm_customer_segments(scoring.rfm_values(delivered, values))
 
 
-def touched_people(ingested: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+def touched_people(received: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
     """People whose aggregates a batch of new rows can change."""
-    headers = ingested["order_headers"]
-    touched_orders = (
-        new["order_headers"]
-        .select("order_id")
-        .unionByName(new["payments"].select("order_id"))
-        .unionByName(headers.join(new["customers"].select("customer_id"), "customer_id", "left_semi").select("order_id"))
+    paid = broadcast_if_small(new["payments"].select("order_id").distinct())
+    customer_ids = (
+        received["order_headers"]
+        .join(paid, "order_id", "left_semi")
+        .select("customer_id")
+        .unionByName(new["order_headers"].select("customer_id"))
+        .unionByName(new["customers"].select("customer_id"))
         .distinct()
     )
-    delivered = orders.delivered_orders(headers, ingested["customers"])
-    return delivered.join(touched_orders, "order_id", "left_semi").select("customer_unique_id").distinct()
+    touched = received["customers"].join(broadcast_if_small(customer_ids), "customer_id", "left_semi")
+    return broadcast_if_small(touched.select("customer_unique_id").distinct())
 
 
-def updated_people(previous: DataFrame, ingested: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
+def rows_of_people(received: dict[str, DataFrame], people: DataFrame) -> dict[str, DataFrame]:
+    """All rows that belong to ``people``, exact repeats counted once."""
+    customers = broadcast_if_small(received["customers"].join(people, "customer_unique_id", "left_semi").distinct())
+    headers = received["order_headers"].join(customers, "customer_id", "left_semi").distinct()
+    headers = broadcast_if_small(headers)
+    payments = received["payments"].join(headers, "order_id", "left_semi").distinct()
+    return {"customers": customers, "order_headers": headers, "payments": payments}
+
+
+def updated_people(previous: DataFrame, received: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
     """The per-person table with the touched people recomputed from all their rows."""
-    delivered = orders.delivered_orders(ingested["order_headers"], ingested["customers"]).join(
-        touched, "customer_unique_id", "left_semi"
-    )
-    payments = ingested["payments"].join(delivered.select("order_id"), "order_id", "left_semi")
-    fresh = scoring.person_aggregates(delivered, orders.order_values(payments))
+    rows = rows_of_people(received, touched)
+    delivered = orders.delivered_orders(rows["order_headers"], rows["customers"])
+    fresh = scoring.person_aggregates(delivered, orders.order_values(rows["payments"]))
     kept = previous.join(touched, "customer_unique_id", "left_anti")
     return kept.unionByName(fresh.select(*scoring.PEOPLE_SCHEMA.fieldNames()))
 
@@ -124,9 +134,9 @@ def start_rfm_segments(
         for table in TABLES:
             new[table] = batch.where(F.col("_table") == table).select(*RAW_SCHEMAS[table].fieldNames())
             new[table].write.mode("append").parquet(f"{work_dir}/ingest/{table}")
-        ingested = {t: _ingested(spark, work_dir, t).distinct() for t in TABLES}
-        touched = checkpointed(touched_people(ingested, new))
-        people = updated_people(people_store.latest(before_batch=batch_id), ingested, touched)
+        received = {t: _ingested(spark, work_dir, t) for t in TABLES}
+        touched = touched_people(received, new)
+        people = updated_people(people_store.latest(before_batch=batch_id), received, touched)
         people_store.publish(people, batch_id)
         batch.unpersist()
         stored = people_store.latest()

@@ -37,3 +37,8 @@ def test_no_python_in_segment_and_delivery_jobs(spark, sf001):
         plan = physical(df)
         assert "EvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_orders_per_category_need_no_distinct_count(spark, sf001):
+    plan = physical(segments.segment_category_analysis(spark, sf001))
+    assert "distinct" not in plan

@@ -3,6 +3,7 @@ import decimal
 
 import pytest
 
+from orderlens.operators.quality import IntegrityError
 from orderlens.plans import publishing, quality
 from orderlens.sources import csv
 from orderlens.sources.tables import TableReadError, read_table
@@ -100,6 +101,8 @@ def test_export_views_csv_round_trips(spark, sf001, tmp_path):
     rows = publishing.export_views_csv(spark, sf001, str(tmp_path / "views")).collect()
     assert {r["view_name"] for r in rows} == set(publishing.VIEW_NAMES)
     assert all(r["round_trip_equal"] for r in rows), rows
+    for name in set(publishing.VIEW_NAMES) - {"rfm_customer_segments"}:
+        assert len(list((tmp_path / "views" / name).glob("part-*"))) == 1
 
 
 def test_load_score_export_rows_match_views(spark, sf001, tmp_path):
@@ -114,6 +117,8 @@ def test_validate_tables_reports_first_failure(spark, sf001):
     row = quality.validate_tables(spark, sf001).first()
     assert row["passed"] is False
     assert row["first_rule"] == "foreign_key"
+    with pytest.raises(IntegrityError, match="foreign_key"):
+        quality.validate_tables(spark, sf001, strict=True)
 
 
 def test_raw_tables_read_back_from_csv(spark, sf0001, tmp_path):

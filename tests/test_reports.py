@@ -17,6 +17,7 @@ def test_rfm_analysis_report_has_every_section(spark, sf0001):
     assert sections == {
         "checks", "score_balance", "frequency", "segments", "grid", "cohorts", "first_review_test",
         "reviews_by_delivery", "late_delivery", "top_states", "category_mix",
+        "recency", "monetary", "segment_profile",
     }
     passed = report.where((F.col("section") == "checks") & (F.col("metric") == "passed")).collect()
     assert len(passed) == 3 and all(r["value"] == 1.0 for r in passed)
@@ -52,3 +53,9 @@ def test_report_sections_equal_the_standalone_jobs(spark, sf0001):
     for r in segments.segment_weights(spark, sf0001).collect():
         assert weights[(r["segment"], "nb_clients")] == r["nb_clients"]
         assert weights[(r["segment"], "pct_revenu")] == float(r["pct_revenu"])
+    for section, job in (("recency", segments.recency_histogram), ("monetary", segments.monetary_histogram)):
+        counts = {(str(r["bin"]), "n"): r["n"] for r in job(spark, sf0001).collect()}
+        assert counts.items() <= _section(analysis, section).items()
+    profile = _section(analysis, "segment_profile")
+    for r in segments.segment_profile(spark, sf0001).collect():
+        assert profile[(f"{r['segment_order']} | {r['segment']}", "recence_mediane")] == r["recence_mediane"]

@@ -92,3 +92,30 @@ def test_rfm_segments_stream_with_children_before_parents_and_restarts(spark, sf
     got = [tuple(r) for r in rfm_segments.current_rfm_segments(spark, work).collect()]
     want = [tuple(r) for r in scoring.rfm_customer_segments(spark, sf001).collect()]
     assert_same_rows(got, want)
+
+
+def test_rfm_segments_stream_only_filters_the_rows_received_before(spark, sf001, monkeypatch):
+    plans = []
+    original = rfm_segments.broadcast_if_small
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return original(df)
+
+    monkeypatch.setattr(rfm_segments, "broadcast_if_small", recorded)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # small tables would be broadcast anyway
+    try:
+        received = {t: read_table(spark, sf001, t) for t in rfm_segments.TABLES}
+        new = {t: df.limit(2) for t, df in received.items()}
+        touched = rfm_segments.touched_people(received, new)
+        rows = rfm_segments.rows_of_people(received, touched)
+        plans.append(rows["payments"]._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 0 < touched.count() <= 6
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 5
+    for plan in joins:
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert "HashAggregate" not in plan.split("BroadcastHashJoin", 1)[1]
