@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpointed
-
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").select(*columns)
@@ -39,16 +37,6 @@ def bound_arrow_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
-    """Compute ``df`` once, and have joins broadcast it if it has few rows.
-
-    Beyond ``most_rows`` joins shuffle both sides, and adaptive execution
-    splits partitions that a frequent key makes large.
-    """
-    df = checkpointed(df)
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Documents of at most ``max_rows`` rows of ``labels``, with their other columns.
 

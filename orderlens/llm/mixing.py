@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import broadcast_if_small, checkpointed
+from orderlens.session import broadcast_if_small, checkpointed
 
 #: Documents ranked together in one group when a source's cut is sought.
 RANKED_TOGETHER = 50_000

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from orderlens.llm.common import bound_arrow_batches, broadcast_if_small, checkpointed, labelled_sample, slices
+from orderlens.llm.common import bound_arrow_batches, labelled_sample, slices
+from orderlens.session import broadcast_if_small, checkpointed
 
 #: Bytes whose shares describe a text, beside white space and UTF-8's bytes from 128.
 CHARACTER_GROUPS = (

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import bound_arrow_batches, broadcast_if_small, slices
+from orderlens.llm.common import bound_arrow_batches, slices
+from orderlens.session import broadcast_if_small
 
 TOKEN = re.compile(
     r"<(?:(?P<end>/?)(?!(?:script|style|noscript|template|textarea|svg|iframe|title)\b)(?P<tag>[a-z][a-z0-9:-]*)"
