@@ -1,12 +1,13 @@
 """Hidden Markov language model, trained by Baum-Welch on all partitions.
 
 Frequent words are symbols of their own. Every other word emits the symbol of
-its class, given by its last letters, times its share of that class, so any
-word has a probability and all of them sum to one. A text's likelihood is the
-exact forward recursion over its symbols times those shares.
+its class, given by its last letters, times its share of that class in each
+state, so any word has a probability and all of them sum to one. A text's
+likelihood is the exact forward recursion over its words.
 
-The model that is sent to the tasks is bounded by the number of symbols. Counts
-of rarer words, of which there is no bound, stay in a table that is joined.
+Every word of the training texts has learned emissions of its own. Those of the
+frequent words are sent to the tasks. Those of rarer words, of which there is
+no bound, stay in a table that is joined to the words of the texts.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import bound_arrow_batches, utf8
 from orderlens.session import checkpointed
 
-#: Words with a symbol of their own, at most; with the classes, symbols fit in 16 bits.
+#: Words whose emissions are sent to every task, at most; with the classes, symbols
+#: fit in 16 bits. Emissions of all other words are joined.
 FREQUENT = 60_000
 CLASSES = 256
 
@@ -120,9 +123,28 @@ def _encode(text: bytes, vocabulary: Vocabulary) -> np.ndarray:
     return np.array(found, "<u2")
 
 
-def _forward(model: Model, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Emissions, scaled forward probabilities and scales, for [text, time] symbols."""
+def _is_rare(model: Model, symbols: np.ndarray) -> np.ndarray:
+    """Where symbols are classes, which stand for rare words."""
+    nothing = len(model.emits) - 1
+    return (symbols >= nothing - CLASSES) & (symbols < nothing)
+
+
+def _emitted(model: Model, symbols: np.ndarray, leans: np.ndarray | None) -> np.ndarray:
+    """Emissions as [time, text, state] for [text, time] symbols.
+
+    ``leans`` has a row for each rare word, text by text: by what factor each
+    state emits it more often than its share of its class.
+    """
     emitted = model.emits[symbols.T]
+    if leans is not None:
+        by_text = emitted.transpose(1, 0, 2)
+        by_text[_is_rare(model, symbols)] *= leans
+    return emitted
+
+
+def _forward(model: Model, symbols: np.ndarray, leans: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Emissions, scaled forward probabilities and scales, for [text, time] symbols."""
+    emitted = _emitted(model, symbols, leans)
     forward, scales = np.empty_like(emitted), np.empty(symbols.T.shape, np.float32)
     state = np.broadcast_to(model.start, emitted[0].shape)
     for t in range(len(emitted)):
@@ -133,10 +155,13 @@ def _forward(model: Model, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return emitted, forward, scales
 
 
-def expected_counts(model: Model, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected starts, moves and emissions over windows of symbols."""
+def expected_counts(
+    model: Model, symbols: np.ndarray, leans: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch: expected starts, moves and emissions over windows of symbols,
+    and the probability of each state as [text, time, state]."""
     nothing = len(model.emits) - 1
-    emitted, forward, scales = _forward(model, symbols)
+    emitted, forward, scales = _forward(model, symbols, leans)
     moves = np.zeros_like(model.moves, np.float64)
     backward = np.ones_like(emitted[0])
     for t in range(len(emitted) - 1, 0, -1):
@@ -147,7 +172,7 @@ def expected_counts(model: Model, symbols: np.ndarray) -> tuple[np.ndarray, np.n
     forward[0] *= backward
     flat = symbols.T.ravel()
     emissions = np.stack([np.bincount(flat, forward[..., k].ravel(), nothing + 1)[:nothing] for k in range(len(model.start))], axis=1)
-    return forward[0].sum(axis=0), moves * model.moves, emissions
+    return forward[0].sum(axis=0), moves * model.moves, emissions, forward.transpose(1, 0, 2)
 
 
 def _windows(texts: list[np.ndarray], nothing: int) -> np.ndarray:
@@ -177,38 +202,103 @@ def first_model(windows: np.ndarray, corpus: np.ndarray, states: int, rounds: in
     stay = np.full((states, states), 0.02 / max(states - 1, 1)) + np.eye(states) * 0.98
     model = _estimate(np.ones(states), stay * 1000, corpus[:, None] * random.uniform(0.2, 1.8, (len(corpus), states)) * 1e6, corpus)
     for _ in range(rounds if len(windows) else 0):
-        model = _estimate(*expected_counts(model, windows), corpus)
+        model = _estimate(*expected_counts(model, windows)[:3], corpus)
     return model
 
 
-def improve(encoded: DataFrame, model: Model, corpus: np.ndarray) -> Model:
-    """One round of Baum-Welch over all rows of ``symbols``.
+def with_rare_words(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``texts`` with what ``words`` (``word, n, lean``) tells of their rare words.
 
-    Each task sums the expected counts of its windows; only symbols that it
-    met are shuffled, and the sums that return are as many as the symbols.
+    Adds ``learned`` (place among the text's rare words, and lean), ``rare_log``
+    (sum of the logarithms of smoothed counts) and ``rare_known``.
+    """
+    places = texts.select("row", F.posexplode("rare").alias("at", "word"))
+    found = places.join(words, "word", "left").groupBy("row").agg(
+        F.collect_list(F.when(F.col("lean").isNotNull(), F.struct("at", "lean"))).alias("learned"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"),
+        F.count("n").alias("rare_known"),
+    )
+    return texts.join(found, "row", "left")
+
+
+def _leans(model: Model, texts: list[np.ndarray], learned: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each rare word, text by text, and each text's first row."""
+    sizes = np.array([_is_rare(model, text).sum() for text in texts], np.int64)
+    first = np.cumsum(sizes) - sizes
+    leans = np.ones((sizes.sum(), len(model.start)), np.float32)
+    found = learned.flatten()
+    rows = np.repeat(first, pc.fill_null(pc.list_value_length(learned), 0).to_numpy(zero_copy_only=False))
+    known = np.frombuffer(b"".join(found.field("lean").to_pylist()), "<f4")
+    leans[rows + found.field("at").to_numpy(zero_copy_only=False)] = known.reshape(-1, len(model.start))
+    return leans, first
+
+
+def improve(texts: DataFrame, model: Model, vocabulary: Vocabulary, words: DataFrame | None = None) -> tuple[Model, DataFrame]:
+    """One round of Baum-Welch over all rows of ``texts``: the model, and ``word,
+    n, lean`` for every rare word.
+
+    Each task sums the expected counts of its windows by symbol, and hands on
+    those of rare words, which are summed by word and stay in a table.
+    ``words`` is the table of the round before.
     """
     states, nothing = len(model.start), len(model.emits) - 1
-    columns = [f"s{k}" for k in range(states)]
+    columns, corpus = [f"s{k}" for k in range(states)], _corpus_shares(vocabulary)
+
+    def rows(symbols: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(symbols.astype(np.int64)), words, *[pa.array(counts[:, k].astype(np.float64)) for k in range(states)]], ["symbol", "word", *columns]
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((nothing + states + 1, states))  # emissions, then moves, then starts
         for batch in batches:
-            windows = _windows([np.frombuffer(s, "<u2") for s in batch.column("symbols").to_pylist()], nothing)
+            symbols = [np.frombuffer(s, "<u2") for s in batch.column("symbols").to_pylist()]
+            windows, rare = _windows(symbols, nothing), batch.column("rare").flatten()
+            leans, done = _leans(model, symbols, batch.column("learned"))[0], 0
             for at in range(0, len(windows), ABREAST):
-                starts, moves, emissions = expected_counts(model, windows[at : at + ABREAST])
+                part = windows[at : at + ABREAST]
+                is_rare = _is_rare(model, part)
+                here = slice(done, done + int(is_rare.sum()))
+                starts, moves, emissions, by_state = expected_counts(model, part, leans[here])
                 total += np.vstack([emissions, moves, starts])
+                yield rows(part[is_rare], rare[here], by_state[is_rare])
+                done = here.stop
         met = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(met), *[pa.array(total[met, k]) for k in range(states)]], ["symbol", *columns])
-
-    schema = ", ".join(["symbol long", *[f"{c} double" for c in columns]])
-    sums = encoded.select("symbols").mapInArrow(count, schema).groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
+        yield rows(met, pa.nulls(len(met), pa.binary()), total[met])
+
+    if words is None:
+        texts = texts.withColumn("learned", F.lit(None).cast("array<struct<at:int,lean:binary>>"))
+    else:
+        texts = with_rare_words(texts, words)
+    schema = ", ".join(["symbol long", "word binary", *[f"{c} double" for c in columns]])
+    counted = texts.select("symbols", "rare", "learned").mapInArrow(count, schema)
+    sums = checkpointed(counted.groupBy("symbol", "word").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in columns]))
+    of_symbols = sums.where(F.col("word").isNull()).toPandas()
     total = np.zeros((nothing + states + 1, states))
-    total[sums["symbol"].to_numpy(int)] = sums[columns].to_numpy()
-    return _estimate(total[-1], total[nothing:-1], total[:nothing], corpus)
+    total[of_symbols["symbol"].to_numpy(int)] = of_symbols[columns].to_numpy()
+
+    first_class = nothing - CLASSES
+    prior = PRIOR * corpus[first_class:, None]
+    in_class = total[first_class:nothing] + prior
+
+    def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A word's share of its class in each state, smoothed like its count, by its share in all."""
+        for batch in batches:
+            group, n = batch.column("symbol").to_numpy() - first_class, batch.column("n").to_numpy()[:, None]
+            tokens = vocabulary.class_tokens[group, None]
+            counts = np.stack([batch.column(c).to_numpy() for c in columns], axis=1) + prior[group] * n / tokens
+            leans = ((tokens * counts / in_class[group] + 0.5) / (n + 0.5)).astype("<f4")
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(map(bytes, leans), pa.binary())], ["word", "n", "lean"])
 
+    learned = sums.where(F.col("word").isNotNull()).mapInArrow(lean, "word binary, n long, lean binary")
+    return _estimate(total[-1], total[nothing:-1], total[:nothing], corpus), learned
 
-def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
-    """Exact log10 likelihood of whole symbol sequences by the scaled forward recursion."""
+
+def log_likelihoods(model: Model, texts: list[np.ndarray], leans: np.ndarray | None = None, first: np.ndarray | None = None) -> np.ndarray:
+    """Exact log10 likelihood of whole symbol sequences by the scaled forward recursion.
+
+    ``leans`` has a row for each rare word; those of a text begin at ``first``.
+    """
     result = np.zeros(len(texts))
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     for at in range(0, len(order), ABREAST):
@@ -216,11 +306,17 @@ def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
         lengths = np.array([len(texts[i]) for i in rows])
         state = np.tile(model.start, (len(rows), 1))
         total = np.zeros(len(rows))
+        upcoming = None if leans is None else first[rows]
         for begin in range(0, lengths[0], WINDOW):  # all texts that reach so far
             active = int((lengths > begin).sum())
             part = _windows([texts[i][begin : begin + WINDOW] for i in rows[:active]], len(model.emits) - 1)
             state = state[:active]
-            emitted = model.emits[part.T]
+            here = None
+            if leans is not None:
+                sizes = _is_rare(model, part).sum(axis=1)
+                here = leans[np.arange(sizes.sum()) + np.repeat(upcoming[:active] - np.cumsum(sizes) + sizes, sizes)]
+                upcoming[:active] += sizes
+            emitted = _emitted(model, part, here)
             scales = np.empty(part.T.shape, np.float32)
             for t in range(WINDOW):
                 state = (state @ model.moves if begin or t else state) * emitted[t]
@@ -247,19 +343,24 @@ def score_texts(docs: DataFrame, training: Column, states: int = 8, rounds: int
     Without training rows, all words are unknown and equally likely.
     """
     bound_arrow_batches(docs.sparkSession)
-    docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.xxhash64("text").alias("print"))
+    docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     vocabulary, rare = build_vocabulary(checkpointed(count_words(docs.where("training"))))
-    corpus, nothing = _corpus_shares(vocabulary), len(vocabulary.symbols) + CLASSES
+    corpus, first_class = _corpus_shares(vocabulary), len(vocabulary.symbols)
+    nothing = first_class + CLASSES
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols = [_encode(text, vocabulary).tobytes() for text in utf8(batch, "text")]
+            texts = utf8(batch, "text")
+            symbols = [_encode(text, vocabulary).tobytes() for text in texts]
+            others = [[word for word in words_of(text) if word not in vocabulary.symbols] for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("doc_id", "training", "print")], pa.array(symbols, pa.binary())], ["doc_id", "training", "print", "symbols"]
+                [batch.column("doc_id"), batch.column("training"), pa.array(symbols, pa.binary()), pa.array(others, pa.list_(pa.binary()))],
+                ["doc_id", "training", "symbols", "rare"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    encoded = checkpointed(docs.mapInArrow(encode, f"doc_id {id_type}, training boolean, print long, symbols binary"))
+    encoded = docs.mapInArrow(encode, f"doc_id {id_type}, training boolean, symbols binary, rare array<binary>")
+    encoded = checkpointed(encoded.withColumn("row", F.monotonically_increasing_id()))
 
     share = min(STARTING_WINDOWS * WINDOW / max(vocabulary.tokens, 1), 1.0)
 
@@ -269,65 +370,47 @@ def score_texts(docs: DataFrame, training: Column, states: int = 8, rounds: int
             drawn = [w for w in map(bytes, windows) if zlib.crc32(w) < share * 2**32]
             yield pa.RecordBatch.from_arrays([pa.array(drawn, pa.binary())], ["symbols"])
 
-    texts = encoded.where("training").select("symbols")
-    drawn = sorted(bytes(row[0]) for row in texts.mapInArrow(draw_windows, "symbols binary").distinct().collect())
+    texts = encoded.where("training")
+    drawn = sorted(bytes(row[0]) for row in texts.select("symbols").mapInArrow(draw_windows, "symbols binary").distinct().collect())
     model = first_model(_windows([np.frombuffer(w, "<u2") for w in drawn], nothing), corpus, states)
+    words = None
     for _ in range(rounds if drawn else 0):
-        model = improve(texts, model, corpus)
+        model, words = improve(texts, model, vocabulary, words)
+    if words is None:
+        words = rare.withColumn("lean", F.lit(None).cast("binary"))
 
     log_class = np.log10(vocabulary.class_tokens + 0.5 * (vocabulary.class_words + 1))
     log_count = np.append(np.log10(vocabulary.counts + 0.5), np.zeros(CLASSES))
-    log_share = np.append(np.zeros(len(vocabulary.counts)), -log_class)
+    log_share = np.append(np.zeros(first_class), -log_class)
+    passed = ["doc_id", "rare_log", "rare_known"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [np.frombuffer(s, "<u2") for s in batch.column("symbols").to_pylist()]
+            likelihoods = log_likelihoods(model, texts, *_leans(model, texts, batch.column("learned")))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
-                    batch.column("print"),
+                    *[batch.column(name) for name in passed],
                     pa.array(np.array([len(t) for t in texts], np.int64)),
-                    pa.array(np.array([(t < len(vocabulary.counts)).sum() for t in texts], np.int64)),
+                    pa.array(np.array([(t < first_class).sum() for t in texts], np.int64)),
                     pa.array(np.array([log_count[t].sum() for t in texts], np.float64)),
-                    pa.array(log_likelihoods(model, texts) + np.array([log_share[t].sum() for t in texts], np.float64)),
+                    pa.array(likelihoods + np.array([log_share[t].sum() for t in texts], np.float64)),
                 ],
-                ["doc_id", "print", "n_tokens", "frequent", "base", "likelihood"],
-            )
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rare words of each text; one more "word" with a space in it tells repeated rows."""
-        for batch in batches:
-            rows, words, times = [], [], []
-            for row, text in enumerate(utf8(batch, "text")):
-                found = Counter(word for word in words_of(text) if word not in vocabulary.symbols)
-                found[b" %d" % zlib.crc32(text)] = 1
-                rows += [row] * len(found)
-                words += found.keys()
-                times += found.values()
-            at = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(at), batch.column("print").take(at), pa.array(words, pa.binary()), pa.array(times, pa.int64())],
-                ["doc_id", "print", "word", "times"],
+                [*passed, "n_tokens", "frequent", "base", "likelihood"],
             )
 
-    is_word = ~F.startswith("word", F.lit(b" "))
-    seen = F.coalesce("n", F.lit(0))
-    counted = docs.mapInArrow(rare_words, f"doc_id {id_type}, print long, word binary, times long").join(rare, "word", "left")
-    from_rare = counted.groupBy("doc_id", "print").agg(
-        F.sum(F.when(is_word, F.col("times") * F.log10(seen + 0.5)).otherwise(0.0)).alias("rare_log"),
-        F.sum(F.when(is_word & (seen > 0), F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.when(~is_word, F.col("times")).otherwise(0)).alias("copies"),
+    found = with_rare_words(encoded, words).select(
+        "doc_id", "symbols", "learned", F.coalesce("rare_log", F.lit(0.0)).alias("rare_log"), F.coalesce("rare_known", F.lit(0)).alias("rare_known")
     )
-    scored = encoded.select("doc_id", "print", "symbols").mapInArrow(
-        score, f"doc_id {id_type}, print long, n_tokens long, frequent long, base double, likelihood double"
+    scored = found.mapInArrow(
+        score, f"doc_id {id_type}, rare_log double, rare_known long, n_tokens long, frequent long, base double, likelihood double"
     )
     all_log = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.words + 1)))
-    rare_log = F.col("rare_log") / F.col("copies")
-    return scored.join(from_rare, ["doc_id", "print"]).select(
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("frequent") + F.col("rare_known") / F.col("copies")).cast("long").alias("n_known"),
+        (F.col("frequent") + F.col("rare_known")).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rare_log - F.col("n_tokens") * all_log).alias("base_score"),
-        (F.col("likelihood") + rare_log).alias("score"),
+        (F.col("base") + F.col("rare_log") - F.col("n_tokens") * all_log).alias("base_score"),
+        (F.col("likelihood") + F.col("rare_log")).alias("score"),
     )

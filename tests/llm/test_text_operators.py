@@ -198,6 +198,19 @@ def test_base_scores_match_plain_counts(spark, odd_docs):
     assert hidden_markov.score_texts(odd_docs, F.lit(False)).count() == odd_docs.count()
 
 
+def test_rare_words_learn_which_state_emits_them(spark, monkeypatch):
+    """Two invented topics; words beyond the most frequent ones must tell them apart too."""
+    monkeypatch.setattr(hidden_markov, "FREQUENT", 20)
+    random = np.random.default_rng(7)
+    topics = [[f"{topic}{i}end" for i in range(10)] + [f"{topic}x{i}end" for i in range(60)] for topic in "ab"]
+    chance = np.repeat([0.08, 0.2 / 60], [10, 60])
+    rows = [(i, " ".join(random.choice(topics[i % 2], 120, p=chance))) for i in range(300)]
+    pure, mixed = topics[0][10:] * 2, [word for pair in zip(topics[0][10:], topics[1][10:], strict=True) for word in pair]
+    docs = spark.createDataFrame([*rows, (1000, " ".join(pure)), (1001, " ".join(mixed))], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] - r["base_score"] for r in hidden_markov.score_texts(docs, F.col("doc_id") < 1000, states=2).collect()}
+    assert scores[1000] > scores[1001] + 20
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     random = np.random.default_rng(4)
     model = hidden_markov._estimate(random.random(3) * 9, random.random((3, 3)) * 9, random.random((5, 3)) * 9, np.full(5, 0.001))
