@@ -59,12 +59,20 @@ LEFT_OUT_WORDS = frozenset(
 #: Words that mark an element which only holds or lies beside such parts.
 LAYOUT_WORDS = frozenset("container has layout no page with without wrapper".split())
 
+#: Elements of running text. Their names often come from its topic ("related-work"),
+#: so they are left out only if they are mostly links or hold a form.
+#: The same holds for the ids of sections, lists and tables within a container.
+TEXT_ELEMENTS = HEADINGS | frozenset("blockquote caption dd dt figcaption figure p pre".split())
+SECTIONS = frozenset("dl li ol section table td th tr ul".split())
+FORM_ELEMENTS = frozenset("button form input select".split())
+
 
 class Element(NamedTuple):
     tag: str
     container: int
-    shown: str  # "all", "headings" or "nothing"
+    shown: str  # "all", "headings", "nothing" or, until its text is known, "doubtful"
     link: bool
+    doubt: tuple[int, int] | None = None  # blocks and form elements before a doubtful element
 
 
 class Page(NamedTuple):
@@ -81,9 +89,16 @@ def _shown(tag: str, attributes: dict[str, str], around: str, in_container: bool
         return "nothing"
     if tag in ("article", "body", "html", "main"):
         return "all"
-    words = set(re.findall("[a-z]+", " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()))
-    if words & LEFT_OUT_WORDS and not words & LAYOUT_WORDS:
+    words, id_words = (
+        set(re.findall("[a-z]+", " ".join(attributes.get(name, "") for name in names).lower())) for names in (("class", "role"), ("id",))
+    )
+    if (words | id_words) & LEFT_OUT_WORDS and not (words | id_words) & LAYOUT_WORDS:
+        if tag in INLINE and tag != "a":
+            return "all"
+        if tag in TEXT_ELEMENTS or tag in SECTIONS and in_container and not words & LEFT_OUT_WORDS:
+            return "doubtful"
         return "nothing"
+    words |= id_words
     if tag == "header" or "header" in words and not words & LAYOUT_WORDS:
         return "headings" if in_container else "nothing"
     return "all"
@@ -98,7 +113,7 @@ def parse(html: str) -> Page:
     containers, blocks = [("", -1, "")], []
     stack = [Element("", 0, "all", False)]
     text: list[str] = []
-    linked = 0
+    linked = forms = 0
 
     def finish_block() -> None:
         nonlocal linked
@@ -111,7 +126,10 @@ def parse(html: str) -> Page:
     def close(depth: int) -> None:
         if any(element.tag not in INLINE for element in stack[depth:]):
             finish_block()
-        del stack[depth:]
+        while len(stack) > depth:
+            doubt = stack.pop().doubt
+            if doubt and (forms > doubt[1] or 2 * sum(b[2] for b in blocks[doubt[0] :]) > sum(len(b[1]) for b in blocks[doubt[0] :])):
+                del blocks[doubt[0] :]
 
     at = 0
     for token in TOKEN.finditer(html):
@@ -138,6 +156,7 @@ def parse(html: str) -> Page:
                 break
         if tag not in INLINE:
             finish_block()
+        forms += tag in FORM_ELEMENTS
         if tag in VOID:
             continue
         attributes = {
@@ -150,10 +169,14 @@ def parse(html: str) -> Page:
             classes = sorted({re.sub(r"[\d_-]+", "", name) for name in attributes.get("class", "").lower().split()} - {""})
             containers.append((f"{containers[container][0]}/{'.'.join([tag, *classes])}", container, tag))
             container = len(containers) - 1
-        stack.append(Element(tag, container, _shown(tag, attributes, parent.shown, in_container), parent.link or tag == "a"))
+        shown, doubt = _shown(tag, attributes, parent.shown, in_container), None
+        if shown == "doubtful":
+            shown, doubt = "all", (len(blocks), forms)
+        stack.append(Element(tag, container, shown, parent.link or tag == "a", doubt))
     if stack[-1].shown == "all":
         text.append(html[at:])
     finish_block()
+    close(1)
     return Page(containers, blocks)
 
 

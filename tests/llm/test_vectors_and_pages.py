@@ -100,3 +100,12 @@ def test_pages_of_a_host_agree_on_the_article(spark):
 def test_broken_markup_is_read_to_the_end():
     page = web_pages.parse("<article><p><b>Open<p>Next</i></div> one<!-- never closed")
     assert web_pages.text_at(page, web_pages.best_path(page)) == "Open Next one"
+
+
+def test_names_from_the_topic_do_not_hide_text():
+    page = web_pages.parse(
+        "<article><h2 id='related-work'>Related work</h2><p class='notice'>Mind the step.</p><section id='discussion'><p>We discuss.</p></section>"
+        "<p>See <span class='comment'>this</span>.</p><ul class='related'><li><a href='/x'>Another story</a></ul><div class='ad'>Buy</div>"
+        "<section id='newsletter'><p>Get our mail</p><form><input></form></section></article>"
+    )
+    assert " ".join(text for _, text, _ in page.blocks) == "Related work Mind the step. We discuss. See this."
