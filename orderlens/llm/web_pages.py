@@ -181,20 +181,35 @@ def parse(html: str) -> Page:
 
 
 def best_path(page: Page) -> str | None:
-    """Path of the container with the most running text.
+    """Path of the container that holds the article.
 
     A block counts for its container, half for the next one around it and so
-    on; links don't count. None for a page without text.
+    on; links don't count. The best container is widened to those around it
+    as long as they add running text, such as a title and lead beside the body
+    or a second part. None for a page without text.
     """
     scores = [0.0] * len(page.containers)
-    for container, text, linked in page.blocks:
+    running, all_text = [0] * len(page.containers), [0] * len(page.containers)
+    for container_of_block, text, linked in page.blocks:
+        container = container_of_block
         weight = float(max(len(text) - 2 * linked, 0)) + 1e-3
         while container >= 0:
             scores[container] += weight * (1.5 if page.containers[container][2] in ("article", "main") else 1.0)
             weight /= 2
             container = page.containers[container][1]
+        running[container_of_block] += max(len(text) - linked, 0)
+        all_text[container_of_block] += len(text)
     best = max(range(len(scores)), key=scores.__getitem__)
-    return page.containers[best][0] if scores[best] else None
+    for container in range(len(scores) - 1, 0, -1):  # containers come after those around them
+        running[page.containers[container][1]] += running[container]
+        all_text[page.containers[container][1]] += all_text[container]
+    around = page.containers[best][1]
+    widest = best
+    while around >= 0:
+        if 2 * (running[around] - running[widest]) > all_text[around] - all_text[widest]:
+            widest = around
+        around = page.containers[around][1]
+    return page.containers[widest][0] if scores[best] else None
 
 
 def text_at(page: Page, path: str | None) -> str:

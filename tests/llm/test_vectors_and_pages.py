@@ -109,3 +109,14 @@ def test_names_from_the_topic_do_not_hide_text():
         "<section id='newsletter'><p>Get our mail</p><form><input></form></section></article>"
     )
     assert " ".join(text for _, text, _ in page.blocks) == "Related work Mind the step. We discuss. See this."
+
+
+@pytest.mark.parametrize("outer", ["article", "div class='story'"])
+def test_text_beside_the_largest_container_belongs_to_the_article(outer):
+    body = "<p>A long paragraph of the story.</p>" * 40
+    menu = "<div class='more'><a href='/a'>Another story</a> <a href='/b'>And one more</a></div>"
+    for rest in ("<h1>Title</h1><p>Lead.</p><div class='body'>{}</div>", "<div class='first'>{}</div><div class='second'><p>The end.</p></div>"):
+        story = rest.format(body)
+        page = web_pages.parse(f"<body><{outer}>{story}</{outer.split()[0]}>{menu}</body>")
+        alone = web_pages.parse(story)
+        assert web_pages.text_at(page, web_pages.best_path(page)) == web_pages.text_at(alone, "")
