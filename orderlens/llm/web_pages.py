@@ -1,8 +1,8 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
-Pages of one host share a template. Each page's containers are scored by the
-running text in them, each page votes for the tag-and-class path of its best
-one, and the host's winning path says where the text of all its pages lies.
+Pages of one host share a few templates. Each page's containers are scored by
+the running text in them, each page votes for the tag-and-class path of its
+best one, and the winning path says where the text of a template's pages lies.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import bound_arrow_batches, slices
-from orderlens.session import broadcast_if_small
+from orderlens.session import broadcast_if_small, checkpointed
 
 TOKEN = re.compile(
     r"<(?:(?P<end>/?)(?!(?:script|style|noscript|template|textarea|svg|iframe|title)\b)(?P<tag>[a-z][a-z0-9:-]*)"
@@ -67,6 +68,15 @@ SECTIONS = frozenset("dl li ol section table td th tr ul".split())
 FORM_ELEMENTS = frozenset("button form input select".split())
 
 
+#: Pages of a template that can outvote their host.
+AGREEING = 3
+
+#: Least part of its own best text that a page must have at the winning path.
+LEAST_PART = 0.1
+
+BLOCKS = "array<struct<path:string,text:string>>"
+
+
 class Element(NamedTuple):
     tag: str
     container: int
@@ -225,37 +235,58 @@ def host_of(url: Column) -> Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def host_paths(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
-    """The path most pages of a host vote for: ``host, path``; ties by path."""
+def template_of(page: Page) -> int:
+    """The same number for pages whose text lies in the same kinds of containers."""
+    paths = sorted({page.containers[container][0] for container, _, _ in page.blocks})
+    return xxhash.xxh64_intdigest("\n".join(paths)) - (1 << 63)
+
+
+def winning_paths(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
+    """Where the text of each template lies: ``host, template, path``.
+
+    It is the path most of the template's pages vote for, or most of the
+    host's if the template has fewer than ``AGREEING`` pages; ties by path.
+    """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<template:long,path:string>")
     def vote(html: pa.Array) -> pa.Array:
-        return pa.array([best_path(parse(page or "")) for pages in slices(html) for page in pages], pa.string())
+        parsed = (parse(page or "") for pages in slices(html) for page in pages)
+        return pa.array([(template_of(page), best_path(page)) for page in parsed], pa.struct({"template": pa.int64(), "path": pa.string()}))
 
-    votes = pages.select(host_of(F.col(url_col)).alias("host"), vote(html_col).alias("path")).where(F.col("path").isNotNull())
-    counts = votes.groupBy("host", "path").count()
-    return counts.groupBy("host").agg(F.min(F.struct(-F.col("count"), "path"))["path"].alias("path"))
+    votes = pages.select(host_of(F.col(url_col)).alias("host"), vote(html_col).alias("vote")).select("host", "vote.*")
+    counts = checkpointed(votes.where("host is not null and path is not null").groupBy("host", "template", "path").agg(F.count("*").alias("n")))
+    most = F.min(F.struct(-F.col("n"), "path"))["path"]
+    by_host = counts.groupBy("host", "path").agg(F.sum("n").alias("n")).groupBy("host").agg(most.alias("host_path"))
+    by_template = counts.groupBy("host", "template").agg(most.alias("path"), F.sum("n").alias("pages"))
+    path = F.when(F.col("pages") >= AGREEING, F.col("path")).otherwise(F.col("host_path"))
+    return by_template.join(by_host, "host").select("host", "template", path.alias("path"))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
     """``pages`` with ``main_text``, the text of the article in each page.
 
-    A page without the winning path of its host is read at its own best
-    container. Character references are decoded, white space in a block
-    becomes one space and blocks are joined by one space. NULL or empty pages
-    give an empty text; pages without a host vote among themselves.
+    A page that has little or no text at the winning path of its template, or
+    no host, is read at its own best container. Character references are
+    decoded, white space in a block becomes one space and blocks are joined by
+    one space. NULL or empty pages give an empty text.
     """
 
-    @F.arrow_udf("string")
-    def extract(html: pa.Array, path: pa.Array) -> pa.Array:
-        texts = []
-        for source, winner in zip((page for pages in slices(html) for page in pages), path.to_pylist(), strict=True):
-            page = parse(source or "")
-            texts.append(text_at(page, winner) or text_at(page, best_path(page)))
-        return pa.array(texts, pa.string())
+    @F.arrow_udf(f"struct<template:long,own:string,blocks:{BLOCKS}>")
+    def read(html: pa.Array) -> pa.Array:
+        found = []
+        for page in (parse(source or "") for pages in slices(html) for source in pages):
+            blocks = [(page.containers[container][0], text) for container, text, _ in page.blocks]
+            found.append((template_of(page), text_at(page, best_path(page)), blocks))
+        block = pa.struct({"path": pa.string(), "text": pa.string()})
+        return pa.array(found, pa.struct({"template": pa.int64(), "own": pa.string(), "blocks": pa.list_(block)}))
 
     bound_arrow_batches(pages.sparkSession)
-    paths = host_paths(pages, html_col, url_col)
-    winners = broadcast_if_small(paths.select(F.struct("host", "path").alias("__winner")))
-    found = pages.join(winners, host_of(F.col(url_col)).eqNullSafe(F.col("__winner.host")), "left")
-    return found.select(*[pages[name] for name in pages.columns], extract(html_col, "__winner.path").alias("main_text"))
+    winners = broadcast_if_small(winning_paths(pages, html_col, url_col).select(F.struct("host", "template", "path").alias("__winner")))
+    parsed = pages.withColumn("__page", read(html_col))
+    here = (host_of(F.col(url_col)) == F.col("__winner.host")) & (F.col("__page.template") == F.col("__winner.template"))
+    path = F.col("__winner.path")
+    inside = F.filter("__page.blocks", lambda block: (block["path"] == path) | F.startswith(block["path"], F.concat(path, F.lit("/"))))
+    agreed = F.array_join(F.transform(inside, lambda block: block["text"]), " ")
+    enough = F.char_length("__agreed") >= F.greatest(F.char_length("__page.own") * LEAST_PART, F.lit(1))
+    found = parsed.join(winners, here, "left").withColumn("__agreed", agreed)
+    return found.select(*pages.columns, F.when(enough, F.col("__agreed")).otherwise(F.col("__page.own")).alias("main_text"))

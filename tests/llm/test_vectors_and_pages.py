@@ -120,3 +120,18 @@ def test_text_beside_the_largest_container_belongs_to_the_article(outer):
         page = web_pages.parse(f"<body><{outer}>{story}</{outer.split()[0]}>{menu}</body>")
         alone = web_pages.parse(story)
         assert web_pages.text_at(page, web_pages.best_path(page)) == web_pages.text_at(alone, "")
+
+
+def test_each_template_of_a_host_has_its_own_article(spark):
+    """Invented pages: most have their article where the others have a teaser."""
+    long, short = "<p>A long paragraph of the story.</p>" * 5, "<p>In short: a teaser of a few words.</p>"
+    news = f"<div class='top'>{long}</div>"
+    shop = f"<div class='page'><div class='top'>{short}</div><div class='menu'></div><section class='item'>{long}</section></div>"
+    review = f"<div class='top'>{short}</div><div class='review'>{long * 9}</div>"
+    pages = [(i, "http://a.example", news) for i in range(6)] + [(i, "http://a.example", shop) for i in range(6, 9)]
+    pages += [(9, "http://a.example", review), (10, None, f"<div class='x'>{short}</div>"), (11, "/b", f"<div class='x'>{short}</div>"), (12, "/c", review)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["main_text"] for r in web_pages.extract_text(frame).collect()}
+    story = " ".join(["A long paragraph of the story."] * 5)
+    assert all(story in texts[i] for i in (*range(10), 12))
+    assert texts[10] == texts[11] == "In short: a teaser of a few words."
