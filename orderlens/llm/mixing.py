@@ -4,7 +4,8 @@ Each source gets a target number of words. A document whose expected number
 of copies is 1.4 is taken once for certain, and again with probability 0.4:
 it draws a random number u and is ranked by the odds of u divided by the odds
 of 0.4, and the lowest ranked documents are taken until the source's target
-is reached. The sample so has a fixed size although inclusion is unequal.
+is reached, passing over those that no longer fit. The sample so has a fixed
+size although inclusion is unequal.
 """
 
 from __future__ import annotations
@@ -76,77 +77,81 @@ def _rank(draw: Column, chance: Column) -> Column:
     return F.when(chance > 0, draw / (1 - draw) * (1 - chance) / chance).otherwise(F.lit(float("inf")))
 
 
+def _fill(units: DataFrame) -> DataFrame:
+    """The lowest ranked ``units`` (``key, rank, size, band, gap``) that together
+    fit in their source's gap, with the words up to each: ``key, rank, words``."""
+    per_band = units.groupBy("key", "band").agg(F.sum("size").alias("in_band"))
+    lower = F.sum("in_band").over(Window.partitionBy("key").orderBy("band")) - F.col("in_band")
+    within = F.sum("size").over(Window.partitionBy("key", "band").orderBy("rank"))
+    summed = units.withColumn("within", within).join(per_band.select("key", "band", lower.alias("lower")), ["key", "band"])
+    return summed.withColumn("words", F.col("lower") + F.col("within")).where(F.col("words") <= F.col("gap")).select("key", "rank", "words")
+
+
 def plan_mix(docs: DataFrame, targets: DataFrame, max_copies: int = 2, seed: int = 0) -> DataFrame:
     """Per source, what decides on its documents.
 
     ``docs`` has ``id, source, size, weight`` (the weight scales a document's
     expected copies within its source). Returns ``source, source_size,
-    target``, the expected copies per unit of weight ``ratio``, the last rank
-    taken ``cut``, and ``extra``, the rank of one more document whose size
-    comes nearest to what then lacks. NULL: none.
+    target``, the expected copies per unit of weight ``ratio``, the rank
+    ``cut`` up to which all documents are taken (NULL: none), and ``extras``,
+    the ranks taken beyond it. Documents that don't fit are passed over until
+    none is left that does; then one more is taken if that comes nearer to the
+    target. The extras together are about as long as one document at most.
     """
     mean_weight = docs.groupBy("source").agg(
         (F.sum(F.col("size") * F.col("weight")) / F.sum("size")).alias("mean_weight"), F.count("*").alias("n")
     )
     ratio = F.col("target") / F.col("source_size") / F.col("mean_weight")
-    sources = checkpointed(
+    sources = broadcast_if_small(
         targets.withColumnRenamed("source", "s")
         .join(mean_weight, F.col("s").eqNullSafe(F.col("source")))
         .select("source", "source_size", "target", F.coalesce(F.when(F.col("source_size") > 0, ratio), F.lit(0.0)).alias("ratio"), "n")
+        .withColumn("key", F.monotonically_increasing_id())
     )
     whole, chance = _expected(F.col("ratio"), F.col("weight"), max_copies)
     ranked = (
         docs.withColumnRenamed("source", "s")
         .join(sources, F.col("s").eqNullSafe(F.col("source")))
         .withColumn("whole", whole)
-        .withColumn("draw", _draw(F.col("id"), seed))
-        .withColumn("rank", _rank(F.col("draw"), chance))
+        .withColumn("rank", _rank(_draw(F.col("id"), seed), chance))
     )
-    certain = ranked.groupBy("source").agg(F.sum(F.col("whole") * F.col("size")).alias("certain"))
+    certain = ranked.groupBy("key").agg(F.sum(F.col("whole") * F.col("size")).alias("certain"))
     # Words up to each rank: within narrow bands of ranks, plus all lower bands.
-    share = F.when(F.col("rank") == float("inf"), F.lit(1.0)).otherwise(F.col("rank") / (1 + F.col("rank")))
-    bands = F.ceil(F.col("n") / RANKED_TOGETHER)
-    open_docs = checkpointed(
-        ranked.where((F.col("whole") < max_copies) & (F.col("size") > 0)).select(
-            "source", "size", "rank", F.floor(share * bands).alias("band")
-        )
-    )
-    per_band = open_docs.groupBy("source", "band").agg(F.sum("size").alias("in_band"))
-    before = per_band.select(
-        F.col("source").alias("s"),
-        F.col("band").alias("b"),
-        (F.sum("in_band").over(Window.partitionBy("source").orderBy("band")) - F.col("in_band")).alias("before"),
-    )
-    # Equal ranks (repeated ids) are taken together or not at all: a range frame.
-    within = Window.partitionBy("source", "band").orderBy("rank")
-    lacking = sources.join(certain.withColumnRenamed("source", "c"), F.col("source").eqNullSafe(F.col("c"))).select(
-        F.col("source").alias("l"), (F.col("target") - F.col("certain")).alias("lacking")
-    )
-    summed = (
-        open_docs.withColumn("in_band", F.sum("size").over(within))
-        .join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("band") == F.col("b")))
-        .join(lacking, F.col("source").eqNullSafe(F.col("l")))
-        .select("source", "size", "rank", "lacking", (F.col("before") + F.col("in_band")).alias("words"))
+    band = F.floor(F.col("rank") / (1 + F.col("rank")) * F.ceil(F.col("n") / RANKED_TOGETHER))
+    # Equal ranks (repeated ids) are taken together or not at all.
+    units = checkpointed(
+        ranked.where((F.col("whole") < max_copies) & (F.col("size") > 0) & (F.col("rank") < float("inf")))
+        .groupBy("key", "rank", band.alias("band"))
+        .agg(F.sum("size").alias("size"))
     )
-    fits = F.col("words") <= F.col("lacking")
-    cuts = summed.groupBy("source").agg(
-        F.max(F.when(fits, F.col("rank"))).alias("cut"),
-        (F.first("lacking") - F.coalesce(F.max(F.when(fits, F.col("words"))), F.lit(0))).alias("gap"),
-    )
-    beyond = summed.withColumnRenamed("source", "s").join(cuts, F.col("s").eqNullSafe(F.col("source"))).where(
-        ~fits & (F.abs(F.col("gap") - F.col("size")) < F.col("gap"))
-    )
-    extra = beyond.groupBy("source").agg(
-        F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "rank"))["rank"].alias("extra")
-    )
-    chosen = (
-        cuts.withColumnRenamed("source", "k")
-        .join(extra.withColumnRenamed("source", "x"), F.col("k").eqNullSafe(F.col("x")), "left")
-        .select("k", "cut", "extra")
-    )
-    return sources.join(chosen, F.col("source").eqNullSafe(F.col("k")), "left").select(
-        "source", "source_size", "target", "ratio", "cut", "extra"
+    gaps = broadcast_if_small(sources.join(certain, "key").select("key", (F.col("target") - F.col("certain")).alias("gap")))
+    first = _fill(units.join(gaps, "key")).groupBy("key").agg(F.max("rank").alias("cut"), F.max("words").alias("words"))
+    state = broadcast_if_small(
+        gaps.join(first, "key", "left").select(
+            "key", "cut", F.col("cut").alias("last"), (F.col("gap") - F.coalesce("words", F.lit(0))).alias("gap"), F.array().cast("array<double>").alias("extras")
+        )
     )
+    while True:
+        after = F.col("rank") > F.coalesce("last", F.lit(-1.0))
+        fitting = units.join(state, "key").where(after & (F.col("size") <= F.col("gap"))).select("key", "rank", "size", "band", "gap")
+        more = checkpointed(_fill(fitting).groupBy("key").agg(F.collect_list("rank").alias("ranks"), F.max("words").alias("words")))
+        if more.isEmpty():
+            break
+        state = broadcast_if_small(
+            state.join(more, "key", "left").select(
+                "key",
+                "cut",
+                F.coalesce(F.array_max("ranks"), "last").alias("last"),
+                (F.col("gap") - F.coalesce("words", F.lit(0))).alias("gap"),
+                F.concat("extras", F.coalesce("ranks", F.array().cast("array<double>"))).alias("extras"),
+            )
+        )
+    miss = F.abs(F.col("gap") - F.col("size"))
+    left = (F.col("rank") > F.coalesce("cut", F.lit(-1.0))) & (miss < F.col("gap")) & ~F.array_contains("extras", F.col("rank"))
+    nearest = units.join(state, "key").where(left).groupBy("key").agg(F.min(F.struct(miss, "rank"))["rank"].alias("nearest"))
+    extras = F.when(F.col("nearest").isNull(), F.col("extras")).otherwise(F.array_append("extras", F.col("nearest")))
+    chosen = state.join(nearest, "key", "left").select("key", "cut", extras.alias("extras"))
+    return sources.join(chosen, "key", "left").select("source", "source_size", "target", "ratio", "cut", "extras")
 
 
 def mix_sources(
@@ -183,7 +188,7 @@ def mix_sources(
     sources = plan.select(F.struct(*plan.columns).alias("__plan"))
     whole, chance = _expected(F.col("__plan.ratio"), weight, max_copies)
     rank = _rank(_draw(F.col(id_col), seed), chance)
-    more = (whole < max_copies) & ((rank <= F.col("__plan.cut")) | (rank == F.col("__plan.extra")))
+    more = (whole < max_copies) & ((rank <= F.col("__plan.cut")) | F.array_contains("__plan.extras", rank))
     return docs.join(sources, F.col(source_col).eqNullSafe(F.col("__plan.source"))).select(
         *[docs[name] for name in docs.columns],
         F.struct(

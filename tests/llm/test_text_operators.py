@@ -146,6 +146,14 @@ def test_mix_prefers_documents_with_more_weight(spark):
     assert heavy / light == pytest.approx(3, rel=0.2)
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    sizes = [300] * 1000 + [200_000]
+    docs = spark.createDataFrame([(i, "a " * n, "s") for i, n in enumerate(sizes)], "doc_id long, text string, source string").cache()
+    for seed in range(4):
+        mixed = mixing.mix_sources(docs, weights=(1,), total_share=0.5, max_copies=1, seed=seed)
+        assert abs(mixed.agg(F.sum(F.col("mix.size") * F.col("mix.copies"))).first()[0] - 250_000) <= 150
+
+
 def plain_fingerprint(text, shingle=3):
     parts = text.encode().lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(parts[i : i + shingle]), 42) for i in range(max(len(parts) - shingle + 1, min(len(parts), 1)))]
