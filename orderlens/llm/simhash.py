@@ -130,11 +130,14 @@ def near_duplicate_groups(
     )
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller id.
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, that with the smallest id.
 
-    All columns are kept; of rows that repeat an id, one stays.
+    All columns are kept. Rows are told apart by id and text, so texts that
+    share an id, or have none, are kept unless they resemble another.
     """
-    groups = near_duplicate_groups(docs, id_col, **options)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"))
+    keyed = docs.withColumn("__row", key)
+    groups = near_duplicate_groups(keyed, "__row", text_col, **options)
+    kept = groups.where(F.col("__row") == F.col("component_id")).select("__row").distinct()
+    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)

@@ -189,6 +189,14 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    random = np.random.default_rng(8)
+    texts = [words(random, 50) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4]), (None, texts[4])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], *rows[3:6]])
+
+
 def test_base_scores_match_plain_counts(spark, odd_docs):
     training = F.col("doc_id") % 3 != 1
     repeated = odd_docs.unionByName(odd_docs.where("doc_id = 4"))
