@@ -197,6 +197,12 @@ def test_texts_without_an_id_of_their_own_stay(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], *rows[3:6]])
 
 
+def test_texts_without_an_id_are_scored(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (None, "c"), (1, "a")], "doc_id long, text string")
+    rows = hidden_markov.score_texts(docs, F.lit(True), states=2).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in rows) == [(0, 2), (0, 3), (0, 3), (1, 2)]
+
+
 def test_base_scores_match_plain_counts(spark, odd_docs):
     training = F.col("doc_id") % 3 != 1
     repeated = odd_docs.unionByName(odd_docs.where("doc_id = 4"))
