@@ -133,9 +133,9 @@ def top_k(
     Returns ``query_id, rank`` (from 1), ``vec_id, score``; ties go to the
     smaller id and a query's own id is no candidate. Components must be whole
     numbers so small that scores are exact in double precision. Rows whose
-    vector is NULL, holds a NULL or non-finite component or differs in length
-    from the queries' most common one take no part. With fewer than ``k``
-    candidates all are returned.
+    vector is NULL, empty or holds a NULL or non-finite component take no part.
+    Queries are compared with vectors of their own length. With fewer than
+    ``k`` candidates all are returned.
 
     Each block of queries is sent to the tasks, whose scans of the vectors
     need no shuffle; only bin counts and the best rows are shuffled.
@@ -147,17 +147,17 @@ def top_k(
         return rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).where(finite & (F.size("vector") > 0))
 
     asked = checkpointed(usable(queries).dropDuplicates(["id"]))
-    common = asked.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    lengths = asked.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect()
     schema = "query_id long, vec_id long, score long"
     best = vectors.sparkSession.createDataFrame([], schema)
-    if common is not None:
-        same = F.size("vector") == common["size"]
-        candidates, asked = usable(vectors).where(same), asked.where(same)
+    for length in lengths:
+        same = F.size("vector") == length["size"]
+        candidates, queries_alike = usable(vectors).where(same), asked.where(same)
         norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
         reach = candidates.agg(F.max(norm)).first()[0] or 0.0
-        blocks = -(-common["count"] // query_block)
+        blocks = -(-length["count"] // query_block)
         for block in range(blocks):
-            part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").toPandas()
+            part = queries_alike.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").toPandas()
             if part.empty:
                 continue
             ids, matrix = part["id"].to_numpy(np.int64), _matrix(part["vector"])

@@ -67,6 +67,12 @@ def test_search_with_few_candidates(spark):
     assert sorted(map(tuple, exact_search.top_k(frame, frame, k=5).where("query_id = 0").collect())) == [(0, 1, 2, 3), (0, 2, 1, -4)]
 
 
+def test_search_among_vectors_of_each_length(spark):
+    frame = vectors(spark, [(0, [1.0], 0), (1, [2.0], 0), (2, [3.0], 0), (3, [1.0, 1.0], 0), (4, [2.0, 5.0], 0)])
+    found = sorted(map(tuple, exact_search.top_k(frame, frame, k=1).collect()))
+    assert found == [(0, 1, 2, 3), (1, 1, 2, 6), (2, 1, 1, 6), (3, 1, 4, 7), (4, 1, 3, 7)]
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(500, i) for i in range(501, 700)] + [(3, 650), (7, 7)]
