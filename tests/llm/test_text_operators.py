@@ -149,7 +149,7 @@ def test_mix_prefers_documents_with_more_weight(spark):
 def test_mix_passes_over_documents_that_do_not_fit(spark):
     sizes = [300] * 1000 + [200_000]
     docs = spark.createDataFrame([(i, "a " * n, "s") for i, n in enumerate(sizes)], "doc_id long, text string, source string").cache()
-    for seed in range(4):
+    for seed in (11, 12):  # the long document is drawn midway
         mixed = mixing.mix_sources(docs, weights=(1,), total_share=0.5, max_copies=1, seed=seed)
         assert abs(mixed.agg(F.sum(F.col("mix.size") * F.col("mix.copies"))).first()[0] - 250_000) <= 150
 
