@@ -208,3 +208,26 @@ def segment_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
         "customers",
         pct("customers", F.sum("customers").over(Window.partitionBy("from_segment"))).alias("pct_of_from"),
     )
+
+
+def repurchase_curve(delivered: DataFrame) -> DataFrame:
+    """Share of people who have ordered again by each day after their first order.
+
+    A person with one order has been observed until the day of the latest
+    purchase of all, and counts only up to then (the Kaplan-Meier estimate), so
+    recent customers don't lower the curve. The running product goes over one
+    row per day, however many people there are.
+
+    Columns: day, at_risk, second_orders, repurchase_share.
+    """
+    end = delivered.agg(F.max(F.to_date("order_purchase_timestamp"))).scalar()
+    again = F.col("second_purchase").isNotNull()
+    days = F.datediff(F.to_date(F.coalesce(F.col("second_purchase"), end)), F.to_date("first_purchase"))
+    per_day = first_two_orders(delivered).groupBy(days.alias("day")).agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(again).alias("second_orders")
+    )
+    later = Window.partitionBy().orderBy(F.col("day").desc())
+    so_far = Window.partitionBy().orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = per_day.withColumn("at_risk", F.sum("people").over(later)).where(F.col("second_orders") > 0)
+    stays = F.product(1 - F.col("second_orders") / F.col("at_risk")).over(so_far)
+    return at_risk.select("day", "at_risk", "second_orders", (1 - stays).alias("repurchase_share"))

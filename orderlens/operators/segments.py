@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -370,13 +370,20 @@ def at_risk_category_targets(
     )
 
 
-def second_order_candidates(rfm: DataFrame, low: int = 30, high: int = 60) -> DataFrame:
-    """One-time New Customers and Potential Loyalists who bought ``low``-``high`` days ago."""
-    return rfm.where(
+def second_order_due(low: int = 30, high: int = 60) -> Column:
+    """Whether a customer bought once, ``low`` to ``high`` days ago, and could become loyal."""
+    return (
         F.col("segment").isin("New Customers", "Potential Loyalists")
         & (F.col("frequency") == 1)
         & F.col("recency").between(low, high)
-    ).select("customer_unique_id", "segment", "recency", "monetary", "customer_state")
+    )
+
+
+def second_order_candidates(rfm: DataFrame, low: int = 30, high: int = 60) -> DataFrame:
+    """One-time New Customers and Potential Loyalists who bought ``low``-``high`` days ago."""
+    return rfm.where(second_order_due(low, high)).select(
+        "customer_unique_id", "segment", "recency", "monetary", "customer_state"
+    )
 
 
 def frequency_distribution(rfm: DataFrame) -> DataFrame:

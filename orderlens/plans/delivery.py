@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import delivery
+from orderlens.operators import delivery, delivery_times, reviews
 from orderlens.plans.context import OrderData
 
 DELAY_CTE = """
@@ -140,6 +140,55 @@ SELECT a.seller_id, CAST(a.orders AS BIGINT) AS orders, CAST(a.items AS BIGINT)
 FROM agg a JOIN loyal l USING (seller_id)
 """
 
+REALISTIC_DELIVERY_TIMES_SQL = """
+WITH o AS (
+    SELECT h.order_id, c.customer_state, order_purchase_timestamp::DATE AS bought,
+           order_delivered_customer_date::DATE AS arrived, order_estimated_delivery_date::DATE AS promised
+    FROM order_headers h JOIN customers c USING (customer_id)
+    WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+      AND order_estimated_delivery_date IS NOT NULL
+),
+cut AS (SELECT (MAX(bought) - INTERVAL 6 MONTH)::DATE AS day FROM o),
+sent AS (
+    SELECT DISTINCT o.*, s.seller_state FROM o JOIN order_items i USING (order_id) JOIN sellers s USING (seller_id)
+),
+past AS (
+    SELECT seller_state, customer_state, COUNT(*) AS past_orders,
+           list_sort(list(arrived - bought))[CAST((9 * COUNT(*) + 9) // 10 AS BIGINT)] AS proposed_days
+    FROM sent WHERE arrived <= (SELECT day FROM cut) GROUP BY 1, 2
+),
+later AS (SELECT * FROM sent WHERE bought > (SELECT day FROM cut))
+SELECT p.seller_state, p.customer_state, CAST(p.past_orders AS BIGINT) AS past_orders,
+       CAST(p.proposed_days AS INTEGER) AS proposed_days, CAST(COUNT(l.order_id) AS BIGINT) AS later_orders,
+       SUM(l.promised - l.bought)::DOUBLE / NULLIF(COUNT(l.order_id), 0)::DOUBLE AS promised_days,
+       CAST(COUNT(*) FILTER (WHERE l.arrived > l.promised) AS BIGINT) AS late_promised,
+       CAST(COUNT(*) FILTER (WHERE l.arrived - l.bought > p.proposed_days) AS BIGINT) AS late_proposed
+FROM past p LEFT JOIN later l ON l.seller_state IS NOT DISTINCT FROM p.seller_state
+                             AND l.customer_state IS NOT DISTINCT FROM p.customer_state
+GROUP BY p.seller_state, p.customer_state, p.past_orders, p.proposed_days
+"""
+
+NEGATIVE_REVIEW_WORDS_SQL = """
+WITH texts AS (
+    SELECT DISTINCT review_id, review_score, review_comment_message FROM reviews
+    WHERE review_comment_message IS NOT NULL
+),
+kinds AS (
+    SELECT COALESCE(review_score <= 2, FALSE) AS negative,
+           list_distinct(regexp_extract_all(lower(review_comment_message), '[\\p{L}\\p{M}]+')) AS words
+    FROM texts
+),
+counts AS (
+    SELECT word, COUNT(*) FILTER (WHERE negative) AS neg, COUNT(*) FILTER (WHERE NOT negative) AS oth
+    FROM (SELECT negative, unnest(words) AS word FROM kinds) GROUP BY 1
+),
+totals AS (SELECT COUNT(*) FILTER (WHERE negative) AS neg, COUNT(*) FILTER (WHERE NOT negative) AS oth FROM kinds)
+SELECT c.word, CAST(c.neg AS BIGINT) AS negative_reviews, CAST(c.oth AS BIGINT) AS other_reviews,
+       (c.neg::DOUBLE / NULLIF(t.neg, 0)::DOUBLE)
+           / NULLIF(c.oth::DOUBLE / NULLIF(t.oth, 0)::DOUBLE, 0) AS over_use
+FROM counts c CROSS JOIN totals t
+"""
+
 
 def _delays(data: OrderData) -> DataFrame:
     reviews = data.rows("reviews", ["review_id", "order_id", "review_score"])
@@ -181,3 +230,22 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     items = data.rows("order_items", ["order_id", "order_item_id", "seller_id", "price"])
     reviews = data.rows("reviews", ["review_id", "order_id", "review_score"])
     return delivery.seller_scorecard(data.delivered, data.table("order_headers"), items, reviews)
+
+
+def realistic_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A delivery time per route that nine of ten past orders kept, tried on later orders."""
+    data = OrderData(spark, data_dir)
+    routes = delivery_times.routes_of_orders(data.table("order_items"), data.table("sellers"))
+    return delivery_times.realistic_delivery_times(data.delivered, data.table("order_headers"), routes)
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each order with the carrier is to arrive late."""
+    data = OrderData(spark, data_dir)
+    states = delivery_times.first_seller_states(data.table("order_items"), data.table("sellers"))
+    return delivery_times.late_delivery_risk(data.table("order_headers"), data.table("customers"), states)
+
+
+def negative_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of reviews with how much more often negative reviews use them."""
+    return reviews.negative_review_words(OrderData(spark, data_dir).table("reviews"))

@@ -21,11 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from orderlens.operators import cleaning, orders, quality, scoring, segments
+from orderlens.operators import cleaning, orders, quality, quarantine, scoring, segments
 from orderlens.plans.context import OrderData
 from orderlens.plans import quality as quality_plans
 from orderlens.plans.quality import deduplicated_tables
-from orderlens.schemas import CLEAN_TABLES, RAW_TABLES, clean_schema, declared_type_name
+from orderlens.schemas import (
+    CLEAN_TABLES,
+    FOREIGN_KEYS,
+    NOT_NULL_COLUMNS,
+    PRIMARY_KEYS,
+    RAW_TABLES,
+    clean_schema,
+    declared_type_name,
+)
 from orderlens.session import checkpointed, is_missing_path, new_run_dir, shared_work_root
 from orderlens.sources import csv
 from orderlens.sources.tables import read_table, table_row_counts
@@ -65,6 +73,11 @@ def _version_name() -> str:
     return f"{now}-{uuid.uuid4().hex[:12]}"
 
 
+def _commit(spark: SparkSession, base: str, version: str) -> None:
+    """Make a written version the one that readers see."""
+    spark.createDataFrame([(version,)], "version string").write.mode("errorifexists").parquet(f"{base}/_commit")
+
+
 def published_version(spark: SparkSession, target_root: str) -> str | None:
     """Latest committed version under ``target_root``, or None."""
     try:
@@ -122,8 +135,7 @@ def refresh_clean_tables(spark: SparkSession, raw_dir: str, target_root: str) ->
         for name in CLEAN_TABLES:
             table = products if name == "products" else deduped[name]
             table.select(*clean_schema(name).fieldNames()).write.mode("errorifexists").parquet(f"{base}/{name}")
-        marker = spark.createDataFrame([(version,)], "version string")
-        marker.write.mode("errorifexists").parquet(f"{base}/_commit")
+        _commit(spark, base, version)
         return report
     finally:
         products.unpersist()
@@ -150,6 +162,59 @@ def refresh_clean_tables_report(spark: SparkSession, data_dir: str) -> DataFrame
         return failure.report
 
 
+OUTCOME_SCHEMA = StructType(
+    [
+        StructField("table_name", StringType(), False),
+        StructField("outcome", StringType(), False),
+        StructField("rows", LongType(), False),
+    ]
+)
+
+
+def publish_good_rows(spark: SparkSession, raw_dir: str, target_root: str) -> DataFrame:
+    """Publish the seven tables without the rows that can't be part of them.
+
+    Where :func:`refresh_clean_tables` stops at a fault, this sets the faulty rows
+    aside, with whatever refers to them, and publishes the others together, as
+    the version that readers see next. The rows set aside are kept beside it with
+    their reason; read them with :func:`quarantined_rows`.
+
+    Columns: table_name, outcome, rows. For the outcomes see
+    :func:`orderlens.operators.quarantine.row_outcomes`.
+    """
+    data = OrderData(spark, raw_dir)
+    tables = {name: data.table(name) for name in RAW_TABLES} | {"products": data.clean_products}
+    version = _version_name()
+    base = f"{target_root}/versions/{version}"
+    published, found = {}, []
+    for name in CLEAN_TABLES:  # parents come first
+        rows = tables[name].select(*clean_schema(name).fieldNames()).distinct()
+        judged = quarantine.row_outcomes(name, rows, published).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = F.col("outcome") == quarantine.PUBLISHED
+            judged.where(good).drop("outcome").write.mode("errorifexists").parquet(f"{base}/{name}")
+            judged.where(~good).write.mode("errorifexists").parquet(f"{base}/_quarantine/{name}")
+            counts = judged.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).collect()
+        finally:
+            judged.unpersist()
+        found += [(name, row["outcome"], row["rows"]) for row in counts]
+        published[name] = spark.read.schema(clean_schema(name)).parquet(f"{base}/{name}")
+    _commit(spark, base, version)
+    return spark.createDataFrame(found, OUTCOME_SCHEMA)
+
+
+def quarantined_rows(spark: SparkSession, target_root: str, table: str) -> DataFrame:
+    """Rows of ``table`` that the current version leaves out, with their ``outcome``."""
+    version = published_version(spark, target_root)
+    schema = StructType([*clean_schema(table).fields, StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(f"{target_root}/versions/{version}/_quarantine/{table}")
+
+
+def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all consistent rows into :func:`clean_tables_root`; rows per table and outcome."""
+    return publish_good_rows(spark, data_dir, clean_tables_root(spark, data_dir))
+
+
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven cleaned tables as CSV data sets and verify each round trip.
 
@@ -303,7 +368,7 @@ def load_score_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     base = f"{work_dir}/versions/{version}"
     for name in CLEAN_TABLES:
         typed[name].write.mode("errorifexists").parquet(f"{base}/{name}")
-    spark.createDataFrame([(version,)], "version string").write.parquet(f"{base}/_commit")
+    _commit(spark, base, version)
     loaded = published_tables(spark, work_dir)
     views = analysis_views(loaded, loaded["products"])
     parts = []
@@ -319,6 +384,40 @@ def load_score_export(spark: SparkSession, data_dir: str, work_dir: str | None =
 # The refresh job's report is the ordered check list the quality plans state.
 REFRESH_CLEAN_TABLES_SQL = quality_plans.REFRESH_CLEAN_TABLES_SQL
 
+
+
+def _outcomes_sql(table: str) -> str:
+    """CTEs judging one table's rows after its parents' (named <table>_rows, with outcome)."""
+    key = PRIMARY_KEYS[table]
+    missing = " OR ".join(f"{c} IS NULL" for t, c in NOT_NULL_COLUMNS if t == table)
+    bad_score = "WHEN review_score NOT BETWEEN 1 AND 5 THEN 'bad_score'" if table == "reviews" else ""
+    lost = [
+        f"NOT EXISTS (SELECT 1 FROM {parent}_rows p WHERE p.outcome = 'published' AND p.{parent_column} = f.{column})"
+        for child, column, parent, parent_column in FOREIGN_KEYS
+        if child == table
+    ]
+    source = f"({quality_plans.CLEAN_PRODUCTS_SQL})" if table == "products" else f"(SELECT DISTINCT * FROM {table})"
+    return f"""{table}_faults AS (
+    SELECT *, CASE WHEN {missing} THEN 'missing_value' {bad_score} END AS fault FROM {source}
+),
+{table}_rows AS (
+    SELECT *, CASE WHEN fault IS NOT NULL THEN fault
+                   WHEN COUNT(*) FILTER (WHERE fault IS NULL) OVER (PARTITION BY {', '.join(key)}) > 1 THEN 'repeated_key'
+                   WHEN {' OR '.join(lost) or 'FALSE'} THEN 'lost_reference' ELSE 'published' END AS outcome
+    FROM {table}_faults f
+)"""
+
+
+QUARANTINE_AND_PUBLISH_SQL = (
+    "WITH "
+    + ",\n".join(_outcomes_sql(t) for t in CLEAN_TABLES)
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, outcome, CAST(COUNT(*) AS BIGINT) AS rows FROM {t}_rows GROUP BY outcome"
+        for t in CLEAN_TABLES
+    )
+)
+
 READ_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM {t}" for t in RAW_TABLES
 )

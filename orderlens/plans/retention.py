@@ -231,6 +231,32 @@ SELECT category, CAST(COUNT(*) AS BIGINT) AS customers, CAST(COUNT(*) FILTER (WH
 FROM first_cats GROUP BY category"""
 )
 
+REPURCHASE_CURVE_SQL = (
+    "WITH "
+    + RFM_SEGMENTS_CTE
+    + """,
+numbered AS (
+    SELECT customer_unique_id, order_purchase_timestamp::DATE AS bought,
+           row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS rn
+    FROM d
+),
+people AS (
+    SELECT MAX(bought) FILTER (WHERE rn = 1) AS first, MAX(bought) FILTER (WHERE rn = 2) AS second
+    FROM numbered WHERE rn <= 2 GROUP BY customer_unique_id
+),
+spans AS (
+    SELECT COALESCE(second, (SELECT MAX(order_purchase_timestamp)::DATE FROM d)) - first AS day,
+           second IS NOT NULL AS again
+    FROM people
+),
+days AS (SELECT day, COUNT(*) AS second_orders FROM spans WHERE again GROUP BY 1),
+risk AS (SELECT day, second_orders, (SELECT COUNT(*) FROM spans s WHERE s.day >= days.day) AS at_risk FROM days)
+SELECT CAST(day AS INTEGER) AS day, CAST(at_risk AS BIGINT) AS at_risk, CAST(second_orders AS BIGINT) AS second_orders,
+       1 - (SELECT PRODUCT(1 - e.second_orders::DOUBLE / e.at_risk::DOUBLE) FROM risk e WHERE e.day <= risk.day)
+           AS repurchase_share
+FROM risk"""
+)
+
 CRAMERS_V_SCHEMA = StructType([StructField("cramers_v", DoubleType(), True)])
 
 
@@ -333,3 +359,8 @@ def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = OrderData(spark, data_dir)
     items = data.rows("order_items", ["order_id", "order_item_id", "product_id"])
     return retention.category_repeat_rate(data.delivered, items, data.clean_products)
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who have reordered by each day, corrected for shorter observation."""
+    return retention.repurchase_curve(OrderData(spark, data_dir).delivered)
