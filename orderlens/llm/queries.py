@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import embedding_dedup, exact_search, hidden_markov, language, mixing, packing, quality, simhash, toxicity, web_pages
+from orderlens.llm import (
+    bpe,
+    embedding_dedup,
+    exact_search,
+    filter_audit,
+    hidden_markov,
+    language,
+    mixing,
+    packing,
+    phrases,
+    quality,
+    simhash,
+    toxicity,
+    web_pages,
+)
 from orderlens.llm.common import id_fold, read_columns
 
 
@@ -104,3 +118,28 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_fold(F.col("doc_id"), 5) == 1
     scores = hidden_markov.score_texts(docs, training=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in each order of applying them."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", F.col("lang").alias("part"))
+    labels = read_columns(spark, data_dir, "labels", "doc_id", F.expr("int(quality = 1)").alias("good"), F.expr("int(toxic = 1)").alias("toxic"))
+    return filter_audit.audit(filter_audit.failed_filters(docs, labels))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every text, with digests of its ids and of the decoded text."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    encoded = bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most strongly tied phrases of each language."""
+    docs = read_columns(spark, data_dir, "documents", "text", "lang")
+    return phrases.collocations(docs, least=30, most=2000)
