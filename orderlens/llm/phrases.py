@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +39,11 @@ ID_GROUPS = 256
 #: Phrases that a task counts before it hands on a filter.
 COUNTED_TOGETHER = 1 << 22
 
-#: Phrases, repeats included, for each quotient of the merged filter.
-FOR_EACH_QUOTIENT = 1 << 16
+#: Words of the corpus for each quotient of the merged filter.
+FOR_EACH_QUOTIENT = 1 << 20
+
+#: A shard is closed after the text with which it has so many different words.
+SHARD_WORDS = 48_000
 
 U64 = np.uint64
 
@@ -128,33 +132,37 @@ def index_words(docs: DataFrame) -> DataFrame:
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 32
+        shards = count(TaskContext.get().partitionId() << 32)
+        open_shards: dict[str, tuple[defaultdict[bytes, int], list[np.ndarray]]] = {}
+
+        def closed(lang: str) -> pa.RecordBatch:
+            numbers, texts = open_shards.pop(lang)
+            place_type = np.dtype("<u2" if len(numbers) <= 1 << 16 else "<u4")
+            places = np.concatenate(texts)
+            counts = np.bincount(places, minlength=len(numbers))[1:]
+            words = pa.StructArray.from_arrays([pa.array(list(numbers)[1:], pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array([next(shards)], pa.int64()),
+                    pa.array([lang]),
+                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+                    pa.array([places.astype(place_type).tobytes()], pa.binary()),
+                    pa.array([place_type.itemsize], pa.int32()),
+                ],
+                ["shard", "lang", "words", "places", "place_bytes"],
+            )
+
         for batch in batches:
-            by_lang = defaultdict(list)
             for lang, text in zip(batch.column("lang").to_pylist(), utf8(batch, "text"), strict=True):
-                by_lang[lang].append(text.lower())
-            for lang, texts in by_lang.items():
-                numbers: defaultdict[bytes, int] = defaultdict()
-                numbers.default_factory = numbers.__len__
-                end = numbers[b"."]
-                places = []
-                for text in texts:
-                    places += map(numbers.__getitem__, ENDS.sub(b" . ", text).split())
-                    places.append(end)
-                counts = np.bincount(places, minlength=len(numbers))[1:]
-                place_type = np.uint16 if len(numbers) <= 1 << 16 else np.uint32
-                words = pa.StructArray.from_arrays([pa.array(list(numbers)[1:], pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([shard], pa.int64()),
-                        pa.array([lang]),
-                        pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
-                        pa.array([np.array(places, place_type).tobytes()], pa.binary()),
-                        pa.array([place_type().itemsize], pa.int32()),
-                    ],
-                    ["shard", "lang", "words", "places", "place_bytes"],
-                )
-                shard += 1
+                if lang not in open_shards:
+                    open_shards[lang] = (defaultdict(), [])
+                    open_shards[lang][0].default_factory = open_shards[lang][0].__len__
+                numbers, texts = open_shards[lang]
+                texts.append(np.fromiter(map(numbers.__getitem__, [b".", *ENDS.sub(b" . ", text.lower()).split()]), np.uint32))
+                if len(numbers) >= SHARD_WORDS:
+                    yield closed(lang)
+        for lang in list(open_shards):
+            yield closed(lang)
 
     return docs.select("lang", "text").mapInArrow(
         index, "shard long, lang string, words array<struct<word:binary,n:long>>, places binary, place_bytes int"
@@ -203,7 +211,7 @@ def count_phrases(shards: DataFrame, words: DataFrame, least: int) -> DataFrame:
                         pa.array([k] * len(starts), pa.int32()),
                         pa.array(quotients[starts].astype(np.int32)),
                         pa.array([stored[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
-                        pa.array([counts[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
+                        pa.array([counts[a:b].astype(np.min_scalar_type(counts[a:b].max())).tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
                     ],
                     ["lang", "words", "quotient", "remainders", "counts"],
                 )
@@ -235,7 +243,7 @@ def count_phrases(shards: DataFrame, words: DataFrame, least: int) -> DataFrame:
                 high, low = filters[k].unpack(remainders)
                 upper.append(high)
                 lower.append(low)
-                counts.append(np.frombuffer(numbers, "<u4").astype(np.int64))
+                counts.append(np.frombuffer(numbers, f"<u{len(numbers) // len(high)}").astype(np.int64))
         (high, low), total = _counted((np.concatenate(upper), np.concatenate(lower)), np.concatenate(counts))
         often = total >= least
         grams = filters[k].join(quotient, high[often], low[often])
