@@ -102,11 +102,12 @@ class Filter(NamedTuple):
         return max(-(-(self.words * self.bits - self.quotient) // 8), 1)
 
     def pack(self, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        return np.stack([lower, upper], axis=1).astype("<u8").view(np.uint8)[:, : self.width]
+        """Remainders as [byte, phrase]: of sorted ones, the upper bytes are alike and compress well."""
+        return np.stack([lower, upper], axis=1).astype("<u8").view(np.uint8)[:, : self.width].T
 
     def unpack(self, stored: bytes) -> tuple[np.ndarray, np.ndarray]:
         full = np.zeros((len(stored) // self.width, 16), np.uint8)
-        full[:, : self.width] = np.frombuffer(stored, np.uint8).reshape(-1, self.width)
+        full[:, : self.width] = np.frombuffer(stored, np.uint8).reshape(self.width, -1).T
         both = full.view("<u8")
         return both[:, 1], both[:, 0]
 
@@ -210,7 +211,7 @@ def count_phrases(shards: DataFrame, words: DataFrame, least: int) -> DataFrame:
                         pa.array([lang] * len(starts), pa.string()),
                         pa.array([k] * len(starts), pa.int32()),
                         pa.array(quotients[starts].astype(np.int32)),
-                        pa.array([stored[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
+                        pa.array([stored[:, a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
                         pa.array([counts[a:b].astype(np.min_scalar_type(counts[a:b].max())).tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
                     ],
                     ["lang", "words", "quotient", "remainders", "counts"],
