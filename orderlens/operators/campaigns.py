@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import ratio
+from orderlens.functions.columns import pct, ratio
 from orderlens.operators.cleaning import UNKNOWN
 from orderlens.operators.segments import second_order_due
+from orderlens.operators.stats import chi_square_sf
 
 
 def lever(low: int = 30, high: int = 60) -> Column:
@@ -101,3 +102,41 @@ def cross_sell(people: DataFrame, targets: DataFrame, most: int = 3) -> DataFram
         .join(advice, "categories")
         .select("customer_unique_id", "category_rank", F.col("other").alias("category"), "overlap")
     )
+
+
+LEVERS = ("second_order", "reactivation", "retention")
+
+
+def campaign_results(targets: DataFrame, orders: DataFrame) -> DataFrame:
+    """Did each action make customers buy again? Treatment against control group.
+
+    ``targets`` has ``customer_unique_id``, ``lever`` and whether they were
+    ``treated``; ``orders`` the orders that count, with ``customer_unique_id``,
+    ``lever`` and ``order_value`` (NULL if unpaid). ``lift`` is the difference
+    between the groups' shares of buyers in percentage points, ``p_value`` that of
+    the chi-square test with continuity correction; NULL where a group, or one
+    answer, is missing. Always one row per action.
+
+    Columns: lever, treated, control, treated_buyers, control_buyers,
+    treated_revenue, control_revenue, lift, p_value.
+    """
+    spent = orders.groupBy("customer_unique_id", "lever").agg(F.coalesce(F.sum("order_value"), F.lit(0)).alias("spent"))
+    people = targets.select("customer_unique_id", "lever", "treated").join(spent, ["customer_unique_id", "lever"], "left")
+    sums = {}
+    for name, group in (("treated", F.col("treated")), ("control", ~F.col("treated"))):
+        sums[name] = F.count_if(group)
+        sums[f"{name}_buyers"] = F.count_if(group & F.col("spent").isNotNull())
+        sums[f"{name}_revenue"] = F.coalesce(F.sum(F.when(group, F.col("spent"))), F.lit(0)).cast("decimal(20,2)")
+    names = targets.sparkSession.createDataFrame([(name,) for name in LEVERS], "lever string")
+    found = names.join(people.groupBy("lever").agg(*[s.alias(n) for n, s in sums.items()]), "lever", "left")
+    found = found.fillna(0).withColumn("lift", pct("treated_buyers", "treated") - pct("control_buyers", "control"))
+
+    # Pearson's statistic of a two by two table, each gap made smaller by a half.
+    a, c = F.col("treated_buyers").cast("double"), F.col("control_buyers").cast("double")
+    m, n = F.col("treated").cast("double"), F.col("control").cast("double")
+    gap = F.abs(a * (n - c) - c * (m - a))
+    gap = gap - F.least(gap, (m + n) / 2)
+    found = found.withColumn("chi2", F.try_divide(gap * gap * (m + n), m * n * (a + c) * (m + n - a - c)))
+    tail = F.udf(lambda chi2: None if chi2 is None else chi_square_sf(chi2, 1), "double")
+    columns = ["lever", "treated", "control", "treated_buyers", "control_buyers", "treated_revenue", "control_revenue", "lift"]
+    return found.select(*columns, tail("chi2").alias("p_value"))

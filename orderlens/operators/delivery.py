@@ -196,3 +196,50 @@ def seller_scorecard(
         "repeat_customers",
         pct("repeat_customers", "customers").alias("pct_repeat_customers"),
     )
+
+
+def late_delivery_effect(delays: DataFrame, layers: DataFrame) -> DataFrame:
+    """How much late delivery raises the odds of a negative review, like with like.
+
+    ``delays`` is :func:`delivery_delay`; ``layers`` gives each order the columns
+    besides ``order_id`` that are to be held equal (NULL is a value). The odds
+    ratio is pooled over the layers (Mantel-Haenszel), the crude one ignores them.
+    Above 1, late orders get more negative reviews.
+
+    Columns: reviews, layers (with late and punctual rows), crude_odds_ratio,
+    odds_ratio.
+    """
+    late, negative = F.col("days_vs_estimate") > 0, F.coalesce("negative", F.lit(False))
+    same = [c for c in layers.columns if c != "order_id"]
+    rows = delays.where(F.col("days_vs_estimate").isNotNull()).join(layers, "order_id", "left")
+    cells = rows.groupBy(*same).agg(
+        F.count_if(late & negative).alias("a"),
+        F.count_if(late & ~negative).alias("b"),
+        F.count_if(~late & negative).alias("c"),
+        F.count_if(~late & ~negative).alias("d"),
+    )
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    n = a + b + c + d
+    total = [F.sum(x) for x in (a, b, c, d)]
+    return cells.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("reviews"),
+        F.count_if((a + b > 0) & (c + d > 0)).alias("layers"),
+        F.try_divide(total[0] * total[3], total[1] * total[2]).alias("crude_odds_ratio"),
+        F.try_divide(F.sum(a * d / n), F.sum(b * c / n)).alias("odds_ratio"),
+    )
+
+
+def first_item_layers(
+    order_headers: DataFrame, customers: DataFrame, order_items: DataFrame, sellers: DataFrame, clean_products: DataFrame
+) -> DataFrame:
+    """Columns order_id, customer_state, seller_state, category: route and goods of an
+    order's first item; NULL where unknown."""
+    first = order_items.groupBy("order_id").agg(F.min(F.struct("order_item_id", "seller_id", "product_id")).alias("i"))
+    return (
+        order_headers.select("order_id", "customer_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+        .join(first.select("order_id", "i.seller_id", "i.product_id"), "order_id", "left")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .join(clean_products.select("product_id", F.col("product_category_name_english").alias("category")), "product_id", "left")
+        .select("order_id", "customer_state", "seller_state", "category")
+    )

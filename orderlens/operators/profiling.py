@@ -207,3 +207,32 @@ def approx_percentiles(values: DataFrame, column: str, fractions: Sequence[float
 def zero_count(df: DataFrame, column: str) -> DataFrame:
     """Rows whose value equals exactly zero (NULL is not zero)."""
     return df.agg(F.count_if(F.col(column) == 0).cast(LongType()).alias("zero_rows"))
+
+
+def monthly_customer_sketches(order_headers: DataFrame, customers: DataFrame, log_size: int = 14) -> DataFrame:
+    """A small summary of who ordered in each month: ``month, sketch``.
+
+    Sketches of several months can be united. With 2^14 registers an estimate is
+    off by about 1 %.
+    """
+    orders = order_headers.select("customer_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"))
+    people = orders.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+    return people.groupBy("month").agg(F.hll_sketch_agg("customer_unique_id", log_size).alias("sketch"))
+
+
+def customers_in_spans(sketches: DataFrame) -> DataFrame:
+    """Estimated different customers for each pair of months and all between.
+
+    Works on the sketches alone, of which there is one a month.
+    Columns: first_month, last_month, customers_approx.
+    """
+    months = sketches.agg(F.collect_list("month")).scalar()
+    starts = sketches.withColumn("months", months).select(
+        F.explode(F.filter("months", lambda m: m <= F.col("month"))).alias("first_month"), "month", "sketch"
+    )
+    so_far = Window.partitionBy("first_month").orderBy("month")
+    return starts.select(
+        "first_month",
+        F.col("month").alias("last_month"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("customers_approx"),
+    )

@@ -17,6 +17,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from orderlens.functions.columns import SEGMENTS, literal_bin, pct, ratio, round_half_up_ratio
 from orderlens.operators.ranking import exact_long_key, exact_medians, value_scale
+from orderlens.operators.scoring import rfm_customer_segments
+from orderlens.session import checkpointed
 
 
 def _whole() -> Window:
@@ -479,3 +481,94 @@ def histogram_linear(values: DataFrame, column: str, bins: int = 40) -> DataFram
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return _fill_bins(counts, edges)
+
+
+def freight_bias_by_state(rfm: DataFrame, paid: DataFrame, order_items: DataFrame) -> DataFrame:
+    """How far freight inflates customer value, per state.
+
+    ``paid`` has the paid delivered orders behind ``rfm``; ``order_items`` counts
+    exact repeats once. Customers are scored again with the price of their goods
+    in place of what they paid.
+
+    Columns: customer_state, customers, paid_per_customer, goods_per_customer,
+    pct_freight, segment_changes.
+    """
+    per_order = order_items.groupBy("order_id").agg(F.sum("price").alias("goods"), F.sum("freight_value").alias("freight"))
+    zero = F.lit(0).cast("decimal(20,2)")
+    bought = (
+        paid.select("order_id", "customer_unique_id")
+        .join(per_order, "order_id")
+        .groupBy("customer_unique_id")
+        .agg(F.sum("goods").cast("decimal(20,2)").alias("goods"), F.sum("freight").cast("decimal(20,2)").alias("freight"))
+    )
+    people = rfm.select("customer_unique_id", "customer_state", "recency", "frequency", "monetary", "segment")
+    people = checkpointed(people.join(bought, "customer_unique_id", "left").fillna(0, ["goods", "freight"]))
+    by_goods = rfm_customer_segments(
+        people.select("customer_unique_id", "customer_state", "recency", "frequency", F.coalesce("goods", zero).alias("monetary"))
+    ).select("customer_unique_id", F.col("segment").alias("goods_segment"))
+    return (
+        people.join(by_goods, "customer_unique_id")
+        .groupBy("customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            ratio(F.sum("monetary"), F.count(F.lit(1))).alias("paid_per_customer"),
+            ratio(F.sum("goods"), F.count(F.lit(1))).alias("goods_per_customer"),
+            pct(F.sum("freight"), F.sum("goods") + F.sum("freight")).alias("pct_freight"),
+            F.count_if(F.col("segment") != F.col("goods_segment")).alias("segment_changes"),
+        )
+    )
+
+
+FEATURES = ("segment", "customer_state", "category", "month")
+
+
+def dashboard_totals(rfm: DataFrame, delivered: DataFrame, order_items: DataFrame, clean_products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Customers, orders, revenue and reviews for every combination of four features.
+
+    ``order_items`` and ``reviews`` count exact repeats once. Items are summed per
+    order first, and per category where that is a feature, so orders and their
+    reviews count once in each row without a distinct count; only customers need one.
+
+    Columns: breakdown (the features of the row, by commas), segment,
+    customer_state, category, month, customers, orders, revenue, reviews,
+    negative_reviews. Features outside the breakdown are NULL.
+    """
+    products = clean_products.select("product_id", F.col("product_category_name_english").alias("category"))
+    people = rfm.select("customer_unique_id", "segment", "customer_state")
+    orders = (
+        delivered.select("order_id", "customer_unique_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"))
+        .join(people, "customer_unique_id")
+        .join(
+            reviews.groupBy("order_id").agg(
+                F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("review_score") <= 2).alias("negative_reviews")
+            ),
+            "order_id",
+            "left",
+        )
+        .fillna(0, ["reviews", "negative_reviews"])
+    )
+    sold = order_items.select("order_id", "product_id", "price").join(products, "product_id")
+    sold = checkpointed(sold.groupBy("order_id", "category").agg(F.sum("price").alias("price")).join(orders, "order_id"))
+    whole = sold.groupBy("order_id", "customer_unique_id", "segment", "customer_state", "month", "reviews", "negative_reviews").agg(
+        F.sum("price").alias("price")
+    )
+    parts = []
+    for rows, fixed in ((sold, ["category"]), (whole.withColumn("category", F.lit(None).cast("string")), [])):
+        free = [f for f in FEATURES if f != "category"]
+        sets = [[*fixed, *(f for i, f in enumerate(free) if chosen >> i & 1)] for chosen in range(1 << len(free))]
+        kept = [*free, *fixed]
+        named = F.array_compact(F.array(*[F.when(F.grouping(f) == 0, F.lit(f)) for f in FEATURES if f in kept]))
+        parts.append(
+            rows.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in kept])
+            .agg(
+                F.array_join(named, ",").alias("breakdown"),
+                F.count_distinct("customer_unique_id").alias("customers"),
+                F.count("order_id").alias("orders"),
+                F.sum("price").cast("decimal(20,2)").alias("revenue"),
+                F.sum("reviews").alias("reviews"),
+                F.sum("negative_reviews").alias("negative_reviews"),
+            )
+            .withColumns({} if fixed else {"category": F.lit(None).cast("string")})
+        )
+    columns = ["breakdown", *FEATURES, "customers", "orders", "revenue", "reviews", "negative_reviews"]
+    return parts[0].select(columns).unionByName(parts[1].select(columns)).where(F.col("orders") > 0)

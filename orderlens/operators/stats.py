@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,3 +116,24 @@ def cramers_v(stat: dict) -> float | None:
         return None
     chi2 = stat["chi2"] if stat["dof"] > 0 else 0.0
     return math.sqrt(chi2 / (stat["n"] * (k - 1)))
+
+
+def resampled_rates(counts: dict, resamples: int = 1000, level: float = 0.95, seed: int = 0) -> dict:
+    """Confidence bounds, in per cent, for the share of hits in each group.
+
+    ``counts`` has (hits, others) by group. Drawing as many rows as there are,
+    with replacement, gives multinomial counts, so a bootstrap needs only the
+    counts and costs the same for any number of rows. Resamples without a group
+    don't count for it. The order of the groups doesn't matter.
+    """
+    groups = sorted(counts)
+    cells = np.array([counts[g] for g in groups], np.float64).reshape(-1, 2)
+    if not cells.sum():
+        return {}
+    drawn = np.random.default_rng(seed).multinomial(int(cells.sum()), cells.ravel() / cells.sum(), resamples).reshape(resamples, -1, 2)
+    bounds = {}
+    for i, group in enumerate(groups):
+        sizes = drawn[:, i].sum(axis=1)
+        rates = 100 * drawn[sizes > 0, i, 0] / sizes[sizes > 0]
+        bounds[group] = tuple(float(x) for x in np.quantile(rates, [(1 - level) / 2, (1 + level) / 2])) if len(rates) else (None, None)
+    return bounds

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import delivery, delivery_times, reviews
 from orderlens.plans.context import OrderData
+from orderlens.plans.segments import CLEAN_PRODUCTS_CTE
 
 DELAY_CTE = """
 rv AS (SELECT DISTINCT * FROM reviews),
@@ -189,6 +190,34 @@ SELECT c.word, CAST(c.neg AS BIGINT) AS negative_reviews, CAST(c.oth AS BIGINT)
 FROM counts c CROSS JOIN totals t
 """
 
+LATE_DELIVERY_EFFECT_SQL = (
+    "WITH "
+    + DELAY_CTE
+    + ",\n"
+    + CLEAN_PRODUCTS_CTE
+    + """,
+first AS (
+    SELECT order_id, arg_min(seller_id, order_item_id) AS seller_id, arg_min(product_id, order_item_id) AS product_id
+    FROM order_items GROUP BY 1
+),
+cells AS (
+    SELECT COUNT(*) FILTER (WHERE days_vs_estimate > 0 AND negative)::DOUBLE AS a,
+           COUNT(*) FILTER (WHERE days_vs_estimate > 0 AND NOT negative)::DOUBLE AS b,
+           COUNT(*) FILTER (WHERE days_vs_estimate <= 0 AND negative)::DOUBLE AS c,
+           COUNT(*) FILTER (WHERE days_vs_estimate <= 0 AND NOT negative)::DOUBLE AS d
+    FROM delays JOIN order_headers h USING (order_id)
+    LEFT JOIN customers cu ON cu.customer_id = h.customer_id LEFT JOIN first f ON f.order_id = h.order_id
+    LEFT JOIN sellers s ON s.seller_id = f.seller_id LEFT JOIN cp ON cp.product_id = f.product_id
+    WHERE days_vs_estimate IS NOT NULL
+    GROUP BY customer_state, seller_state, product_category_name_english
+)
+SELECT CAST(COALESCE(SUM(a + b + c + d), 0) AS BIGINT) AS reviews,
+       CAST(COUNT(*) FILTER (WHERE a + b > 0 AND c + d > 0) AS BIGINT) AS layers,
+       SUM(a) * SUM(d) / NULLIF(SUM(b) * SUM(c), 0) AS crude_odds_ratio,
+       SUM(a * d / (a + b + c + d)) / NULLIF(SUM(b * c / (a + b + c + d)), 0) AS odds_ratio
+FROM cells"""
+)
+
 
 def _delays(data: OrderData) -> DataFrame:
     reviews = data.rows("reviews", ["review_id", "order_id", "review_score"])
@@ -249,3 +278,12 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of reviews with how much more often negative reviews use them."""
     return reviews.negative_review_words(OrderData(spark, data_dir).table("reviews"))
+
+
+def late_delivery_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratio of negative reviews, late against punctual, on the same route and for the same category."""
+    data = OrderData(spark, data_dir)
+    layers = delivery.first_item_layers(
+        *[data.table(t) for t in ("order_headers", "customers", "order_items", "sellers")], data.clean_products
+    )
+    return delivery.late_delivery_effect(_delays(data), layers)

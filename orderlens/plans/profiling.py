@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import profiling, segments
 from orderlens.plans.context import OrderData
+from orderlens.plans.publishing import clean_tables_root, commit_version, new_version, published_version
 from orderlens.plans.segments import ORDER_VALUE_EDGES, histogram_sql
 from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
 from orderlens.session import checkpointed
@@ -184,3 +185,29 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 def zero_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment rows of exactly zero, every status; they are kept."""
     return profiling.zero_count(OrderData(spark, data_dir).table("payments"), "payment_value")
+
+
+def customers_by_period_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the monthly summaries of ``data_dir`` are stored."""
+    return f"{clean_tables_root(spark, data_dir)}/customers_by_period"
+
+
+def store_customer_sketches(spark: SparkSession, data_dir: str) -> None:
+    """Summarise who ordered in each month, for :func:`stored_customers_by_period`."""
+    data, version = OrderData(spark, data_dir), new_version()
+    base = f"{customers_by_period_root(spark, data_dir)}/versions/{version}"
+    sketches = profiling.monthly_customer_sketches(data.table("order_headers"), data.table("customers"))
+    sketches.coalesce(1).write.parquet(f"{base}/sketches")  # one small row a month
+    commit_version(spark, base, version)
+
+
+def stored_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in any span of months, from the stored summaries alone."""
+    root = customers_by_period_root(spark, data_dir)
+    return profiling.customers_in_spans(spark.read.parquet(f"{root}/versions/{published_version(spark, root)}/sketches"))
+
+
+def distinct_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated different customers in every span of months; stores the monthly summaries anew."""
+    store_customer_sketches(spark, data_dir)
+    return stored_customers_by_period(spark, data_dir)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from orderlens.operators import cleaning, orders, quality, quarantine, scoring, segments
+from orderlens.operators import changes, cleaning, orders, quality, quarantine, scoring, segments
 from orderlens.plans.context import OrderData
 from orderlens.plans import quality as quality_plans
 from orderlens.plans.quality import deduplicated_tables
@@ -68,12 +68,12 @@ def clean_tables(data: OrderData) -> dict[str, DataFrame]:
     return {name: tables[name].select(*clean_schema(name).fieldNames()) for name in CLEAN_TABLES}
 
 
-def _version_name() -> str:
+def new_version() -> str:
     now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{now}-{uuid.uuid4().hex[:12]}"
 
 
-def _commit(spark: SparkSession, base: str, version: str) -> None:
+def commit_version(spark: SparkSession, base: str, version: str) -> None:
     """Make a written version the one that readers see."""
     spark.createDataFrame([(version,)], "version string").write.mode("errorifexists").parquet(f"{base}/_commit")
 
@@ -130,12 +130,12 @@ def refresh_clean_tables(spark: SparkSession, raw_dir: str, target_root: str) ->
                 f"found {first['violations']} violations; {len(failing)} checks failed",
                 report,
             )
-        version = _version_name()
+        version = new_version()
         base = f"{target_root}/versions/{version}"
         for name in CLEAN_TABLES:
             table = products if name == "products" else deduped[name]
             table.select(*clean_schema(name).fieldNames()).write.mode("errorifexists").parquet(f"{base}/{name}")
-        _commit(spark, base, version)
+        commit_version(spark, base, version)
         return report
     finally:
         products.unpersist()
@@ -184,7 +184,7 @@ def publish_good_rows(spark: SparkSession, raw_dir: str, target_root: str) -> Da
     """
     data = OrderData(spark, raw_dir)
     tables = {name: data.table(name) for name in RAW_TABLES} | {"products": data.clean_products}
-    version = _version_name()
+    version = new_version()
     base = f"{target_root}/versions/{version}"
     published, found = {}, []
     for name in CLEAN_TABLES:  # parents come first
@@ -199,7 +199,7 @@ def publish_good_rows(spark: SparkSession, raw_dir: str, target_root: str) -> Da
             judged.unpersist()
         found += [(name, row["outcome"], row["rows"]) for row in counts]
         published[name] = spark.read.schema(clean_schema(name)).parquet(f"{base}/{name}")
-    _commit(spark, base, version)
+    commit_version(spark, base, version)
     return spark.createDataFrame(found, OUTCOME_SCHEMA)
 
 
@@ -215,6 +215,25 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_good_rows(spark, data_dir, clean_tables_root(spark, data_dir))
 
 
+def write_changes(old: dict[str, DataFrame], new: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """What changed between two versions of tables, to bring copies up to date.
+
+    The changes of each table, new rows included, are written to a folder of its
+    name below ``out_dir``; :func:`orderlens.operators.changes.apply_changes`
+    makes them. Columns: table_name, key_1, key_2, change, changed_columns.
+    """
+    parts = []
+    for name, table in new.items():
+        key = PRIMARY_KEYS[name]
+        changes.row_changes(old[name], table, key).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        written = table.sparkSession.read.parquet(f"{out_dir}/{name}")
+        keys = [F.col(c).cast("string") for c in key] + [F.lit(None).cast("string")]
+        parts.append(
+            written.select(F.lit(name).alias("table_name"), keys[0].alias("key_1"), keys[1].alias("key_2"), "change", "changed_columns")
+        )
+    return _union(parts)
+
+
 def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven cleaned tables as CSV data sets and verify each round trip.
 
@@ -364,11 +383,11 @@ def load_score_export(spark: SparkSession, data_dir: str, work_dir: str | None =
     if bad:
         raise CastError(f"load aborted: {len(bad)} columns hold values that do not cast")
     typed = typed_tables(texts)
-    version = _version_name()
+    version = new_version()
     base = f"{work_dir}/versions/{version}"
     for name in CLEAN_TABLES:
         typed[name].write.mode("errorifexists").parquet(f"{base}/{name}")
-    _commit(spark, base, version)
+    commit_version(spark, base, version)
     loaded = published_tables(spark, work_dir)
     views = analysis_views(loaded, loaded["products"])
     parts = []

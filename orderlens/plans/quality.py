@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, quality
+from orderlens.operators import cleaning, places, quality
 from orderlens.plans.context import OrderData
 from orderlens.plans.segments import CLEAN_PRODUCTS_CTE
 from orderlens.schemas import FOREIGN_KEYS, NOT_NULL_COLUMNS, PRIMARY_KEYS, PRODUCT_MEASURES, RAW_TABLES
@@ -204,3 +205,19 @@ def validate_tables(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """One-row verdict of the refresh checks; ``strict`` raises if one failed."""
     report = refresh_checks(spark, data_dir)
     return quality.validate(report) if strict else quality.gate_summary(report)
+
+
+def repair_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and sellers with full postal codes and one spelling per city."""
+    data = OrderData(spark, data_dir)
+    rows = [
+        data.table(table).distinct().select(
+            F.lit(role).alias("role"),
+            F.col(f"{role}_id").alias("id"),
+            F.col(f"{role}_zip_code_prefix").alias("zip_code_prefix"),
+            F.col(f"{role}_city").alias("city"),
+            F.col(f"{role}_state").alias("state"),
+        )
+        for role, table in (("customer", "customers"), ("seller", "sellers"))
+    ]
+    return places.repair_places(rows[0].unionByName(rows[1]))

@@ -322,7 +322,7 @@ def repeat_within_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.repeat_within_days(OrderData(spark, data_dir).delivered, 90)
 
 
-def _scored_as_of(data: OrderData, months: int):
+def scored_as_of(data: OrderData, months: int):
     """RFM result on the orders up to the last delivered day minus ``months``."""
     end = data.delivered.agg(F.max(F.to_date("order_purchase_timestamp")).alias("a")).first()["a"]
     as_of = _add_months(end, -months) if end is not None else None
@@ -342,7 +342,7 @@ def six_month_retention(spark: SparkSession, data_dir: str, months: int = 6) ->
     most valuable customers; the other segments give the comparison.
     """
     data = OrderData(spark, data_dir)
-    before, as_of = _scored_as_of(data, months)
+    before, as_of = scored_as_of(data, months)
     delivered_after = data.delivered.where(F.to_date("order_purchase_timestamp") > F.lit(as_of))
     return retention.segment_retention(before, delivered_after, as_of)
 
@@ -350,7 +350,7 @@ def six_month_retention(spark: SparkSession, data_dir: str, months: int = 6) ->
 def segment_transitions(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """How customers moved between segments from ``months`` before the data's end to its end."""
     data = OrderData(spark, data_dir)
-    before, _ = _scored_as_of(data, months)
+    before, _ = scored_as_of(data, months)
     return retention.segment_transitions(before, data.rfm)
 
 
@@ -364,3 +364,19 @@ def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of customers who have reordered by each day, corrected for shorter observation."""
     return retention.repurchase_curve(OrderData(spark, data_dir).delivered)
+
+
+INTERVALS_SCHEMA = "first_review_score int, nb_clients long, repeat_rate double, low double, high double"
+
+
+def repeat_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rate by first review score with 95 % bootstrap confidence bounds."""
+    data = OrderData(spark, data_dir)
+    joined = _first_scores(data).join(_repeat_flags(data), "customer_unique_id")
+    counts = joined.groupBy("first_review_score").agg(
+        F.count_if("is_repeat_customer").alias("repeat"), F.count_if(~F.col("is_repeat_customer")).alias("once")
+    )
+    by_score = {row["first_review_score"]: (row["repeat"], row["once"]) for row in counts.collect()}  # a row per score
+    bounds = stats.resampled_rates(by_score)
+    rows = [(score, a + b, 100.0 * a / (a + b), *bounds[score]) for score, (a, b) in sorted(by_score.items())]
+    return spark.createDataFrame(rows, INTERVALS_SCHEMA)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import segments
+from orderlens.operators.orders import paid_delivered_orders
 from orderlens.plans.context import OrderData
 from orderlens.plans.scoring import RFM_SEGMENTS_CTE
 
@@ -324,6 +325,69 @@ FROM bins LEFT JOIN hits USING (bin)"""
 )
 
 
+GOODS_CTE = (
+    SEGMENT_ORDERS_CTE
+    + """,
+goods AS (
+    SELECT p.customer_unique_id, SUM(i.price) AS goods, SUM(i.freight_value) AS freight
+    FROM p JOIN items i USING (order_id) GROUP BY 1
+),
+both_values AS (
+    SELECT rfm.*, COALESCE(g.goods, 0) AS goods, COALESCE(g.freight, 0) AS freight FROM rfm LEFT JOIN goods g USING (customer_unique_id)
+),
+goods_scores AS (
+    SELECT *, CAST((5 * COUNT(*) OVER (ORDER BY goods RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                    + COUNT(*) OVER () - 1) // COUNT(*) OVER () AS INTEGER) AS g_score
+    FROM both_values
+)"""
+)
+
+FREIGHT_BIAS_BY_STATE_SQL = (
+    "WITH "
+    + GOODS_CTE
+    + """
+SELECT customer_state, CAST(COUNT(*) AS BIGINT) AS customers, SUM(monetary)::DOUBLE / COUNT(*) AS paid_per_customer,
+       SUM(goods)::DOUBLE / COUNT(*) AS goods_per_customer,
+       100 * SUM(freight)::DOUBLE / NULLIF(SUM(goods) + SUM(freight), 0)::DOUBLE AS pct_freight,
+       CAST(COUNT(*) FILTER (WHERE segment <> CASE
+             WHEN r_score >= 4 AND g_score >= 4 THEN 'Champions'
+             WHEN r_score >= 3 AND g_score >= 3 THEN 'Potential Loyalists'
+             WHEN r_score >= 4 AND g_score <= 2 THEN 'New Customers'
+             WHEN r_score <= 2 AND g_score >= 4 THEN 'At Risk'
+             WHEN r_score <= 2 AND g_score <= 2 THEN 'Lost'
+             ELSE 'Need Attention' END) AS BIGINT) AS segment_changes
+FROM goods_scores GROUP BY customer_state"""
+)
+
+DASHBOARD_TOTALS_SQL = (
+    "WITH "
+    + SEGMENT_ORDERS_CTE
+    + """,
+sold AS (
+    SELECT r.segment, r.customer_state, cp.product_category_name_english AS category,
+           date_trunc('month', d.order_purchase_timestamp)::DATE AS month, d.order_id, d.customer_unique_id, i.price
+    FROM d JOIN rfm r USING (customer_unique_id) JOIN items i USING (order_id) JOIN cp USING (product_id)
+),
+reviewed AS (
+    SELECT order_id, COUNT(*) AS reviews, COUNT(*) FILTER (WHERE review_score <= 2) AS negative
+    FROM (SELECT DISTINCT * FROM reviews) GROUP BY 1
+),
+per_order AS (
+    SELECT concat_ws(',', CASE WHEN GROUPING(segment) = 0 THEN 'segment' END,
+                     CASE WHEN GROUPING(customer_state) = 0 THEN 'customer_state' END,
+                     CASE WHEN GROUPING(category) = 0 THEN 'category' END,
+                     CASE WHEN GROUPING(month) = 0 THEN 'month' END) AS breakdown,
+           segment, customer_state, category, month, order_id, ANY_VALUE(customer_unique_id) AS person, SUM(price) AS price
+    FROM sold GROUP BY CUBE (segment, customer_state, category, month), order_id
+)
+SELECT breakdown, segment, customer_state, category, month, CAST(COUNT(DISTINCT person) AS BIGINT) AS customers,
+       CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(price) AS DECIMAL(20,2)) AS revenue,
+       CAST(COALESCE(SUM(s.reviews), 0) AS BIGINT) AS reviews, CAST(COALESCE(SUM(s.negative), 0) AS BIGINT) AS negative_reviews
+FROM per_order LEFT JOIN reviewed s USING (order_id)
+GROUP BY breakdown, segment, customer_state, category, month"""
+)
+
+
 def _data(spark: SparkSession, data_dir: str) -> OrderData:
     return OrderData(spark, data_dir)
 
@@ -441,3 +505,18 @@ def recency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer recency in 40 equal-width bins from its minimum to its maximum."""
     values = _data(spark, data_dir).rfm_values
     return segments.histogram_linear(values.select("recency"), "recency", 40)
+
+
+def freight_bias_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far freight inflates customer value per state, and who would change segment without it."""
+    data = _data(spark, data_dir)
+    items = data.rows("order_items", ["order_id", "order_item_id", "price", "freight_value"])
+    return segments.freight_bias_by_state(data.rfm, paid_delivered_orders(data.delivered, data.order_values), items)
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, orders, revenue and reviews by segment, state, category and month, with all subtotals."""
+    data = _data(spark, data_dir)
+    items = data.rows("order_items", ["order_id", "order_item_id", "product_id", "price"])
+    reviews = data.rows("reviews", ["review_id", "order_id", "review_score"])
+    return segments.dashboard_totals(data.rfm, data.delivered, items, data.clean_products, reviews)

@@ -86,7 +86,7 @@ def test_published_tables_pass_every_refresh_check(spark, tmp_path):
 def test_stopped_run_leaves_the_previous_version(spark, shop, tmp_path, monkeypatch):
     publishing.publish_good_rows(spark, shop, str(tmp_path))
     first = publishing.published_version(spark, str(tmp_path))
-    monkeypatch.setattr(publishing, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+    monkeypatch.setattr(publishing, "commit_version", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
     with pytest.raises(RuntimeError, match="stopped"):
         publishing.publish_good_rows(spark, shop, str(tmp_path))
     assert publishing.published_version(spark, str(tmp_path)) == first
