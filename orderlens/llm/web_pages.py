@@ -57,6 +57,16 @@ LEFT_OUT_WORDS = frozenset(
     "toolbar widget widgets".split()
 )
 
+#: Of these, words that a text's own topic seldom explains: what bears them is left
+#: out even within the article, unless it is a heading.
+SURE_WORDS = frozenset("ad ads adsense advert advertisement adverts comment comments consent cookie cookies disqus gdpr newsletter sponsored".split())
+
+#: And words that often are a topic, so that a section or an id needs further signs.
+TOPIC_WORDS = frozenset("discussion notice notices promotion recommended related reply respond search share sharing social sponsor".split())
+
+#: Words that mark who wrote a text and when.
+BYLINE_WORDS = frozenset("author byline date dateline meta published time updated".split())
+
 #: Words that mark an element which only holds or lies beside such parts.
 LAYOUT_WORDS = frozenset("container has layout no page with without wrapper".split())
 
@@ -68,33 +78,32 @@ SECTIONS = frozenset("dl li ol section table td th tr ul".split())
 FORM_ELEMENTS = frozenset("button form input select".split())
 
 
-#: Pages of a template that can outvote their host.
+#: Pages that a template needs for their votes to count.
 AGREEING = 3
 
-#: Least part of its own best text that a page must have at the winning path.
-LEAST_PART = 0.1
-
-BLOCKS = "array<struct<path:string,text:string>>"
+BLOCKS = "array<struct<path:string,own:boolean,heading:boolean,text:string>>"
 
 
 class Element(NamedTuple):
     tag: str
     container: int
-    shown: str  # "all", "headings", "nothing" or, until its text is known, "doubtful"
+    shown: str  # "all", "title" (headings and leads), "nothing" or, until its text is known, "doubtful"
     link: bool
     doubt: tuple[int, int] | None = None  # blocks and form elements before a doubtful element
 
 
 class Page(NamedTuple):
-    """Containers as (path, parent, tag) and blocks as (container, text, linked characters)."""
+    """Containers as (path, parent, tag), blocks as (container, text, linked characters)
+    and which texts are headings."""
 
     containers: list[tuple[str, int, str]]
     blocks: list[tuple[int, str, int]]
+    headings: set[str]
 
 
 def _shown(tag: str, attributes: dict[str, str], around: str, in_container: bool) -> str:
-    if around != "all":
-        return "all" if around == "headings" and tag in HEADINGS else around
+    if around == "nothing":
+        return around
     if tag in LEFT_OUT or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return "nothing"
     if tag in ("article", "body", "html", "main"):
@@ -102,15 +111,23 @@ def _shown(tag: str, attributes: dict[str, str], around: str, in_container: bool
     words, id_words = (
         set(re.findall("[a-z]+", " ".join(attributes.get(name, "") for name in names).lower())) for names in (("class", "role"), ("id",))
     )
-    if (words | id_words) & LEFT_OUT_WORDS and not (words | id_words) & LAYOUT_WORDS:
+    named = (words | id_words) & LEFT_OUT_WORDS
+    if named and not (words | id_words) & LAYOUT_WORDS:
         if tag in INLINE and tag != "a":
             return "all"
-        if tag in TEXT_ELEMENTS or tag in SECTIONS and in_container and not words & LEFT_OUT_WORDS:
+        if tag in HEADINGS:
+            return "doubtful"
+        if named & SURE_WORDS:
+            return "nothing"
+        in_text = tag in TEXT_ELEMENTS or tag in SECTIONS and in_container and not words & LEFT_OUT_WORDS
+        if in_text or in_container and named <= TOPIC_WORDS and (tag == "section" or not words & LEFT_OUT_WORDS):
             return "doubtful"
         return "nothing"
     words |= id_words
+    if around == "title":
+        return "all" if tag in HEADINGS or tag == "p" and not words & BYLINE_WORDS else around
     if tag == "header" or "header" in words and not words & LAYOUT_WORDS:
-        return "headings" if in_container else "nothing"
+        return "title" if in_container else "nothing"
     return "all"
 
 
@@ -123,6 +140,7 @@ def parse(html: str) -> Page:
     containers, blocks = [("", -1, "")], []
     stack = [Element("", 0, "all", False)]
     text: list[str] = []
+    headings: set[str] = set()
     linked = forms = 0
 
     def finish_block() -> None:
@@ -130,6 +148,8 @@ def parse(html: str) -> Page:
         joined = " ".join(unescape("".join(text)).split())
         if joined:
             blocks.append((stack[-1].container, joined, linked))
+            if any(element.tag in HEADINGS for element in stack[-3:]):
+                headings.add(joined)
         text.clear()
         linked = 0
 
@@ -187,19 +207,23 @@ def parse(html: str) -> Page:
         text.append(html[at:])
     finish_block()
     close(1)
-    return Page(containers, blocks)
+    return Page(containers, blocks, headings)
 
 
-def best_path(page: Page) -> str | None:
-    """Path of the container that holds the article.
+def best_container(page: Page) -> int | None:
+    """The container that holds the article.
 
     A block counts for its container, half for the next one around it and so
     on; links don't count. The best container is widened to those around it
     as long as they add running text, such as a title and lead beside the body
-    or a second part. None for a page without text.
+    or a second part, but not beyond an ``article`` or ``main`` element. To the
+    whole page it is widened only for text outside any other container, or for
+    at least a quarter as much as it has. None for a page without text.
     """
     scores = [0.0] * len(page.containers)
     running, all_text = [0] * len(page.containers), [0] * len(page.containers)
+    if not page.blocks:
+        return None
     for container_of_block, text, linked in page.blocks:
         container = container_of_block
         weight = float(max(len(text) - 2 * linked, 0)) + 1e-3
@@ -209,24 +233,37 @@ def best_path(page: Page) -> str | None:
             container = page.containers[container][1]
         running[container_of_block] += max(len(text) - linked, 0)
         all_text[container_of_block] += len(text)
-    best = max(range(len(scores)), key=scores.__getitem__)
+    best, direct = max(range(len(scores)), key=scores.__getitem__), running.copy()
     for container in range(len(scores) - 1, 0, -1):  # containers come after those around them
         running[page.containers[container][1]] += running[container]
         all_text[page.containers[container][1]] += all_text[container]
     around = page.containers[best][1]
     widest = best
-    while around >= 0:
-        if 2 * (running[around] - running[widest]) > all_text[around] - all_text[widest]:
+    while around >= 0 and page.containers[widest][2] not in ("article", "main"):
+        added = running[around] - running[widest]
+        whole_page = page.containers[around][2] in ("", "body")
+        if 2 * added > all_text[around] - all_text[widest] and (not whole_page or direct[around] or 4 * added >= running[widest]):
             widest = around
         around = page.containers[around][1]
-    return page.containers[widest][0] if scores[best] else None
+    return widest
 
 
-def text_at(page: Page, path: str | None) -> str:
-    """Blocks in the containers at ``path``, in page order, joined by spaces."""
+def best_path(page: Page) -> str | None:
+    best = best_container(page)
+    return None if best is None else page.containers[best][0]
+
+
+def _inside(page: Page, container: int | None) -> list[bool]:
+    """Whether each container is, or lies in, the given one."""
     inside: list[bool] = []
-    for own, parent, _ in page.containers:
-        inside.append(own == path or parent >= 0 and inside[parent])
+    for own, (_, parent, _) in enumerate(page.containers):
+        inside.append(own == container or parent >= 0 and inside[parent])
+    return inside
+
+
+def own_text(page: Page) -> str:
+    """Text of the page's own best container, in page order, joined by spaces."""
+    inside = _inside(page, best_container(page))
     return " ".join(text for container, text, _ in page.blocks if inside[container])
 
 
@@ -242,10 +279,11 @@ def template_of(page: Page) -> int:
 
 
 def winning_paths(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
-    """Where the text of each template lies: ``host, template, path``.
+    """Where the text of each template lies: ``host, template, path, agreed``.
 
-    It is the path most of the template's pages vote for, or most of the
-    host's if the template has fewer than ``AGREEING`` pages; ties by path.
+    It is the path that most of the template's pages vote for, ties by path.
+    Templates with fewer than ``AGREEING`` pages get that of their host, and
+    ``agreed`` is false.
     """
 
     @F.arrow_udf("struct<template:long,path:string>")
@@ -257,36 +295,49 @@ def winning_paths(pages: DataFrame, html_col: str = "html", url_col: str = "url"
     counts = checkpointed(votes.where("host is not null and path is not null").groupBy("host", "template", "path").agg(F.count("*").alias("n")))
     most = F.min(F.struct(-F.col("n"), "path"))["path"]
     by_host = counts.groupBy("host", "path").agg(F.sum("n").alias("n")).groupBy("host").agg(most.alias("host_path"))
-    by_template = counts.groupBy("host", "template").agg(most.alias("path"), F.sum("n").alias("pages"))
-    path = F.when(F.col("pages") >= AGREEING, F.col("path")).otherwise(F.col("host_path"))
-    return by_template.join(by_host, "host").select("host", "template", path.alias("path"))
+    by_template = counts.groupBy("host", "template").agg(most.alias("path"), (F.sum("n") >= AGREEING).alias("agreed"))
+    path = F.when(F.col("agreed"), F.col("path")).otherwise(F.col("host_path"))
+    return by_template.join(by_host, "host").select("host", "template", path.alias("path"), "agreed")
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
     """``pages`` with ``main_text``, the text of the article in each page.
 
-    A page that has little or no text at the winning path of its template, or
-    no host, is read at its own best container. Character references are
-    decoded, white space in a block becomes one space and blocks are joined by
-    one space. NULL or empty pages give an empty text.
+    A column of that name is replaced, all others are kept.
+
+    That is what lies in the page's own best container or at the winning path of
+    its template, so a page is never cut down to where others have their text. A
+    page of a rare template is read at its own best container alone; but if that
+    has no heading and the place where its host has its articles has one, there.
+    Character references are decoded, white space in a block becomes one space and
+    blocks are joined by one space. NULL or empty pages give an empty text.
     """
 
-    @F.arrow_udf(f"struct<template:long,own:string,blocks:{BLOCKS}>")
+    @F.arrow_udf(f"struct<template:long,blocks:{BLOCKS}>")
     def read(html: pa.Array) -> pa.Array:
         found = []
         for page in (parse(source or "") for pages in slices(html) for source in pages):
-            blocks = [(page.containers[container][0], text) for container, text, _ in page.blocks]
-            found.append((template_of(page), text_at(page, best_path(page)), blocks))
-        block = pa.struct({"path": pa.string(), "text": pa.string()})
-        return pa.array(found, pa.struct({"template": pa.int64(), "own": pa.string(), "blocks": pa.list_(block)}))
+            own = _inside(page, best_container(page))
+            found.append((template_of(page), [(page.containers[container][0], own[container], text in page.headings, text) for container, text, _ in page.blocks]))
+        block = pa.struct({"path": pa.string(), "own": pa.bool_(), "heading": pa.bool_(), "text": pa.string()})
+        return pa.array(found, pa.struct({"template": pa.int64(), "blocks": pa.list_(block)}))
 
     bound_arrow_batches(pages.sparkSession)
-    winners = broadcast_if_small(winning_paths(pages, html_col, url_col).select(F.struct("host", "template", "path").alias("__winner")))
-    parsed = pages.withColumn("__page", read(html_col))
-    here = (host_of(F.col(url_col)) == F.col("__winner.host")) & (F.col("__page.template") == F.col("__winner.template"))
+    winners = broadcast_if_small(winning_paths(pages, html_col, url_col).select(F.struct("host", "template", "path", "agreed").alias("__winner")))
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("__row")
+    parsed = pages.select(row, host_of(F.col(url_col)).alias("__host"), read(html_col).alias("__page"))
+    here = (F.col("__host") == F.col("__winner.host")) & (F.col("__page.template") == F.col("__winner.template"))
     path = F.col("__winner.path")
-    inside = F.filter("__page.blocks", lambda block: (block["path"] == path) | F.startswith(block["path"], F.concat(path, F.lit("/"))))
-    agreed = F.array_join(F.transform(inside, lambda block: block["text"]), " ")
-    enough = F.char_length("__agreed") >= F.greatest(F.char_length("__page.own") * LEAST_PART, F.lit(1))
-    found = parsed.join(winners, here, "left").withColumn("__agreed", agreed)
-    return found.select(*pages.columns, F.when(enough, F.col("__agreed")).otherwise(F.col("__page.own")).alias("main_text"))
+
+    def at_path(block: Column) -> Column:
+        return F.coalesce((block["path"] == path) | F.startswith(block["path"], F.concat(path, F.lit("/"))), F.lit(False))
+
+    titled = F.exists("__page.blocks", lambda b: at_path(b) & b["heading"]) & ~F.exists("__page.blocks", lambda b: b["own"] & b["heading"])
+    kept_blocks = (
+        F.when(F.col("__winner.agreed"), F.filter("__page.blocks", lambda b: b["own"] | at_path(b)))
+        .when(titled, F.filter("__page.blocks", at_path))
+        .otherwise(F.filter("__page.blocks", lambda b: b["own"]))
+    )
+    text = F.array_join(F.transform(kept_blocks, lambda b: b["text"]), " ")
+    kept = [F.col(f"__row.`{c}`") for c in pages.columns if c != "main_text"]
+    return parsed.join(winners, here, "left").select(*kept, text.alias("main_text"))

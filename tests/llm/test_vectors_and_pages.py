@@ -105,7 +105,7 @@ def test_pages_of_a_host_agree_on_the_article(spark):
 
 def test_broken_markup_is_read_to_the_end():
     page = web_pages.parse("<article><p><b>Open<p>Next</i></div> one<!-- never closed")
-    assert web_pages.text_at(page, web_pages.best_path(page)) == "Open Next one"
+    assert web_pages.own_text(page) == "Open Next one"
 
 
 def test_names_from_the_topic_do_not_hide_text():
@@ -125,7 +125,7 @@ def test_text_beside_the_largest_container_belongs_to_the_article(outer):
         story = rest.format(body)
         page = web_pages.parse(f"<body><{outer}>{story}</{outer.split()[0]}>{menu}</body>")
         alone = web_pages.parse(story)
-        assert web_pages.text_at(page, web_pages.best_path(page)) == web_pages.text_at(alone, "")
+        assert web_pages.own_text(page) == " ".join(text for _, text, _ in alone.blocks)
 
 
 def test_each_template_of_a_host_has_its_own_article(spark):
@@ -141,3 +141,50 @@ def test_each_template_of_a_host_has_its_own_article(spark):
     story = " ".join(["A long paragraph of the story."] * 5)
     assert all(story in texts[i] for i in (*range(10), 12))
     assert texts[10] == texts[11] == "In short: a teaser of a few words."
+
+
+STORY = "".join(f"<p>Paragraph {i} of the story, which goes on for a while.</p>" for i in range(8))
+PLAIN = " ".join(f"Paragraph {i} of the story, which goes on for a while." for i in range(8))
+
+#: Invented parts of an article's page, and what the article has of them.
+PARTS = [
+    ("<ul id='comments'><li>Nice.</li><li>I disagree.</li></ul>", ""),
+    ("<section id='comments'><h3>Comments</h3><p>Nice.</p></section>", ""),
+    ("<p class='comment'>First!</p>", ""),
+    ("<p class='cookie-notice'>We use cookies.</p>", ""),
+    ("<figure class='advert'><figcaption>Buy tea.</figcaption></figure>", ""),
+    ("<section class='discussion'><p>We discuss the results here.</p></section>", "We discuss the results here."),
+    ("<div id='social-history'><p>Towns grew quickly then.</p></div>", "Towns grew quickly then."),
+    ("<h2 id='comments'>On comments</h2>", "On comments"),
+]
+
+
+@pytest.mark.parametrize("part,text", PARTS)
+def test_parts_within_the_article(part, text):
+    page = web_pages.parse(f"<body><article>{STORY}{part}</article></body>")
+    assert web_pages.own_text(page) == f"{PLAIN} {text}".strip()
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div class='story'"])
+def test_notes_about_the_site_stay_outside(tag):
+    note = "<div class='about-us'><p>Our company sells tea.</p></div>"
+    page = web_pages.parse(f"<body>{note}<{tag}>{STORY}</{tag.split()[0]}>{note}</body>")
+    assert web_pages.own_text(page) == PLAIN
+
+
+def test_lead_in_the_article_header_is_kept_without_byline():
+    head = "<header><h1>Title</h1><p class='byline'>By nobody</p><p>What it is about.</p><nav><a href='/'>Home</a></nav></header>"
+    assert web_pages.own_text(web_pages.parse(f"<article>{head}{STORY}</article>")) == f"Title What it is about. {PLAIN}"
+
+
+def test_page_is_not_cut_down_to_where_others_have_their_text(spark):
+    """Invented pages of one template; the last has most of its article in another part."""
+    def page(first, second):
+        return f"<div class='page'><div class='a'>{'<p>First part of it.</p>' * first}</div><div class='b'>{'<p>Second part.</p>' * second}</div></div>"
+
+    pages = [(i, "http://a.example", page(20, 1), "clash") for i in range(6)] + [(6, "http://a.example", page(4, 20), "clash")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string, main_text string")
+    found = web_pages.extract_text(frame)
+    assert found.columns == ["page_id", "url", "html", "main_text"]
+    last = found.where("page_id = 6").first()["main_text"]
+    assert last.count("First part") == 4 and last.count("Second part") == 20
