@@ -8,7 +8,6 @@ text that is far from all centroids is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,8 +27,6 @@ TEXTS_AT_ONCE = 512
 #: A to Z in lower case, a to z and all bytes of non-ASCII characters stay; the rest parts words.
 LETTERS_ONLY = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
-A_LETTER = re.compile(r"[^\W\d_]")
-
 UNDETERMINED = "und"
 
 
@@ -134,7 +131,7 @@ def detect_language(text: Column, model: LanguageModel, min_cosine: float = 0.05
                 continue
             cosines = vectors(texts, model.idf) @ model.centroids.T
             for text, row, best in zip(texts, cosines, cosines.argmax(axis=1), strict=True):
-                known = A_LETTER.search(text.decode()) is not None
+                known = any(map(str.isalpha, text.decode()))
                 languages.append(model.languages[best] if known else UNDETERMINED)
                 scores.append(min(max(float(row[best]), 0.0), 1.0) if known else 0.0)
         rejected = [lang == UNDETERMINED or score < min_cosine for lang, score in zip(languages, scores, strict=True)]

@@ -99,7 +99,7 @@ def plan_mix(docs: DataFrame, targets: DataFrame, max_copies: int = 2, seed: int
     target. The extras together are about as long as one document at most.
     """
     mean_weight = docs.groupBy("source").agg(
-        (F.sum(F.col("size") * F.col("weight")) / F.sum("size")).alias("mean_weight"), F.count("*").alias("n")
+        F.try_divide(F.sum(F.col("size") * F.col("weight")), F.sum("size")).alias("mean_weight"), F.count("*").alias("n")
     )
     ratio = F.col("target") / F.col("source_size") / F.col("mean_weight")
     sources = broadcast_if_small(

@@ -107,13 +107,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
 
 
 def text_log_odds(text: Column, model: QualityModel) -> Column:
-    """Log odds that a text is good, from the text alone."""
+    """Log odds that a text is good, from the text alone; never NULL.
+
+    Spark is told so, else a join or filter on the result has every text judged
+    twice, by a second Python process.
+    """
 
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:
         return pa.array([score for texts in slices(batch) for score in model.log_odds(text_statistics(texts)).tolist()], pa.float64())
 
-    return score(text.cast("binary"))
+    return F.coalesce(score(text.cast("binary")), F.lit(0.0))
 
 
 def _logit(p: Column) -> Column:

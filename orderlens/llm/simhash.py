@@ -140,4 +140,4 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keyed = docs.withColumn("__row", key)
     groups = near_duplicate_groups(keyed, "__row", text_col, **options)
     kept = groups.where(F.col("__row") == F.col("component_id")).select("__row").distinct()
-    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
+    return keyed.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
