@@ -20,12 +20,25 @@ from orderlens.llm.common import read_columns
 from orderlens.session import new_run_dir
 
 
+#: Columns that the operators work on.
+NEEDED = ("doc_id", "text", "lang", "source")
+
+
+def set_others_aside(docs: DataFrame) -> DataFrame:
+    """Other columns in one struct, so that their names can't clash with results."""
+    return docs.select(*NEEDED, F.struct(F.lit(0), *[F.col(f"`{c}`") for c in docs.columns if c not in NEEDED]).alias("__others"))
+
+
+def with_others(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c) if c in NEEDED else F.col(f"__others.`{c}`") for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely bad than good by their text and site."""
     labels = read_columns(spark, data_dir, "labels", "doc_id", "quality")
     model = quality.fit_quality(docs, labels)
-    scored = quality.score_quality(docs, model, host=F.col("source"), path=F.col("lang"))
-    return scored.where(F.col("site_quality.score") >= 0.5).select(docs.columns)
+    scored = quality.score_quality(set_others_aside(docs), model, host=F.col("source"), path=F.col("lang"))
+    return with_others(scored.where(F.col("site_quality.score") >= 0.5), docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    return mixing.repeat_copies(mixing.mix_sources(docs, weights=(3, 1, 2), total_share=1.5, max_copies=2))
+    mixed = mixing.mix_sources(set_others_aside(docs), weights=(3, 1, 2), total_share=1.5, max_copies=2)
+    return with_others(mixing.repeat_copies(mixed), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
