@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,9 +204,20 @@ def refresh_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """One-row verdict of the refresh checks; ``strict`` raises if one failed."""
+    """One-row verdict of the refresh checks.
+
+    A failed check is logged as an error; with ``strict`` it is raised.
+    """
     report = refresh_checks(spark, data_dir)
-    return quality.validate(report) if strict else quality.gate_summary(report)
+    if strict:
+        return quality.validate(report)
+    summary = quality.gate_summary(report)
+    verdict = summary.first()
+    if not verdict["passed"]:
+        logging.getLogger(__name__).error(
+            "check %s failed: %s on %s", verdict["first_check"], verdict["first_rule"], verdict["first_table"]
+        )
+    return spark.createDataFrame([verdict], summary.schema)
 
 
 def repair_places(spark: SparkSession, data_dir: str) -> DataFrame:
