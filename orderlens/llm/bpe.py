@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import bound_arrow_batches, slices
+from orderlens.llm.packing import TextEncoder
 
 #: Characters on each side of a join that are encoded first.
 FIRST_WINDOW = 64
@@ -45,9 +46,8 @@ class TreeEncoder:
     letters, digits and punctuation; ids as unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str, longest_part: int):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.short = TextEncoder(tokenizer_json)
+        self.tokenizer = self.short.tokenizer
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.longest_part = max(longest_part, 1)
@@ -55,10 +55,13 @@ class TreeEncoder:
         self.margin = max([len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()], default=0) + 3
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cuts = [self._cuts(0, len(text)) for text in texts]
-        parts = [text[a:b] for text, ends in zip(texts, cuts, strict=True) for a, b in zip(ends, ends[1:])]
-        encoded = iter(self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))
-        return [self._join(text, [(a, b, np.array(next(encoded).ids, "<u4")) for a, b in zip(ends, ends[1:])]) for text, ends in zip(texts, cuts, strict=True)]
+        return [self._encode_long(t) if len(t) > self.longest_part else np.frombuffer(self.short.encode(t.encode()), "<u4") for t in texts]
+
+    def _encode_long(self, text: str) -> np.ndarray:
+        ends = self._cuts(0, len(text))
+        spans = list(zip(ends, ends[1:]))
+        encoded = self.tokenizer.encode_batch_fast([text[a:b] for a, b in spans], add_special_tokens=False)
+        return self._join(text, [(a, b, np.array(part.ids, "<u4")) for (a, b), part in zip(spans, encoded, strict=True)])
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
@@ -131,7 +134,7 @@ def _encoder(tokenizer_json: str, longest_part: int) -> TreeEncoder:
     return TreeEncoder(tokenizer_json, longest_part)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, longest_part: int = 16_384) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, longest_part: int = 65_536) -> DataFrame:
     """Token ids of every whole text, and the text that they decode to.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are left out. Returns

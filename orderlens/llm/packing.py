@@ -56,16 +56,17 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        if not self.by_word or any(token in text for token in self.special):
+        lowered = text.lower()
+        if not self.by_word or any(token in lowered for token in self.special):
             return self._ids(text.decode())
-        words = text.lower().split()
+        words = lowered.split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
@@ -79,7 +80,7 @@ class TextEncoder:
         for word in words:
             text = word.decode()
             stem = text.rstrip(TRAILING)
-            if stem.isalpha():
+            if stem.lower().isalpha():  # lower-casing may add a mark, which joins the punctuation
                 tail = text[len(stem) :].encode()
                 if tail and tail not in self.known:
                     self.known[tail] = self._ids(tail.decode())

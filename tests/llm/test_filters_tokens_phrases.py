@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from orderlens.llm import bpe, filter_audit, phrases
 
@@ -73,7 +74,7 @@ def test_of_repeated_rows_and_rows_without_id_one_is_no_copy(spark):
 
 
 PIECES = ["a", "the ", "'s", "'re", "'", " ", "\n", "é", "é", "́", "İ", "1", "23", "!", "...", "漢字", "가", "ᆨ", "aaaa",
-          "thththth", "<|endoftext|>", "<|end", "oftext|>", "\U0001f642", "hello", "ing"]
+          "thththth", "<|endoftext|>", "<|ENDoftext|>", "<|end", "oftext|>", "\U0001f642", "hello", "ing"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -82,15 +83,14 @@ def test_joined_ids_equal_those_of_the_whole_text(name):
     draw = random.Random(1)
     texts = ["".join(draw.choices(draw.sample(PIECES, draw.choice([2, 5, 20])), k=draw.choice([1, 50, 600]))) for _ in range(150)]
     texts += ["", "a" * 3001, "漢" * 1000, "th" * 1500]
-    whole = bpe.TreeEncoder(tokenizer, 1 << 30).encode(texts)
-    for longest_part in (11, 170, 400):
+    library = Tokenizer.from_str(tokenizer)
+    whole = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for longest_part in (11, 170, 400, 1 << 30):
         joined = bpe.TreeEncoder(tokenizer, longest_part).encode(texts)
         assert all(np.array_equal(a, b) for a, b in zip(joined, whole, strict=True))
 
 
 def test_texts_encode_and_decode_like_the_library(spark):
-    from tokenizers import Tokenizer
-
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(file)
     texts = ["Hello there, it's 12 o'clock", None, "", "word " * 3000 + "end", "word " * 3000 + "end", "x<|endoftext|>y"]
