@@ -37,6 +37,14 @@ def bound_arrow_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files of each job once it has ended.
+
+    Jobs in many rounds would otherwise keep those of all rounds on disk.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Documents of at most ``max_rows`` rows of ``labels``, with their other columns.
 

@@ -7,7 +7,8 @@ likelihood is the exact forward recursion over its words.
 
 Every word of the training texts has learned emissions of its own. Those of the
 frequent words are sent to the tasks. Those of rarer words, of which there is
-no bound, stay in a table that is joined to the words of the texts.
+no bound, go only to the shards of the corpus that have them. A shard lists each
+of its rare words once, and stays where it is from round to round.
 """
 
 from __future__ import annotations
@@ -15,19 +16,21 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from orderlens.llm.common import bound_arrow_batches, utf8
+from orderlens.llm.common import bound_arrow_batches, release_shuffles, utf8
 from orderlens.session import checkpointed
 
 #: Words whose emissions are sent to every task, at most; with the classes, symbols
-#: fit in 16 bits. Emissions of all other words are joined.
+#: fit in 16 bits. Emissions of all other words are sent to the shards that have them.
 FREQUENT = 60_000
 CLASSES = 256
 
@@ -40,6 +43,25 @@ STARTING_WINDOWS = 3000
 #: Windows, or texts, that go through the recursions side by side.
 ABREAST = 2048
 
+#: A shard is closed after the text with which it has so many rare words, or tokens.
+SHARD_WORDS = 400_000
+SHARD_TOKENS = 1 << 22
+
+#: Bits for a word's number within its shard. One text alone may pass ``SHARD_WORDS``.
+WORD_BITS = 28
+
+#: Bits for a shard's number within its task.
+SHARD_BITS = 14
+
+#: Stands for a rare word until its class is filled in.
+UNLISTED = 0xFFFF
+
+#: A share of one, in 16 bits.
+FULL = 0xFFFF
+
+#: Sums by symbol reach the driver in so many rows.
+SYMBOL_GROUPS = 64
+
 #: Tokens of prior evidence with which a state emits words as the corpus does.
 PRIOR = 200.0
 
@@ -83,8 +105,8 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
-    """Split word counts into the bounded vocabulary and a table of rarer words.
+def build_vocabulary(counts: DataFrame) -> Vocabulary:
+    """The frequent words, and the sizes of the classes of all others.
 
     The least count of a frequent word is chosen from a histogram, so that at
     most ``FREQUENT`` words have it.
@@ -103,7 +125,7 @@ def build_vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in rare.groupBy(group).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         class_tokens[row["class"]], class_words[row["class"]] = row["n"], row["words"]
-    vocabulary = Vocabulary(
+    return Vocabulary(
         {word: i for i, (word, _) in enumerate(frequent)},
         np.array([n for _, n in frequent], np.int64),
         class_tokens,
@@ -111,16 +133,6 @@ def build_vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
         int(sum(n for _, n in frequent) + class_tokens.sum()),
         int(len(frequent) + class_words.sum()),
     )
-    return vocabulary, rare
-
-
-def _encode(text: bytes, vocabulary: Vocabulary) -> np.ndarray:
-    known, first_class = vocabulary.symbols, len(vocabulary.symbols)
-    words = words_of(text)
-    found = [known.get(word, -1) for word in words]
-    if -1 in found:
-        found = [first_class + _class_of(word) if symbol < 0 else symbol for symbol, word in zip(found, words, strict=True)]
-    return np.array(found, "<u2")
 
 
 def _is_rare(model: Model, symbols: np.ndarray) -> np.ndarray:
@@ -206,92 +218,187 @@ def first_model(windows: np.ndarray, corpus: np.ndarray, states: int, rounds: in
     return model
 
 
-def with_rare_words(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """``texts`` with what ``words`` (``word, n, lean``) tells of their rare words.
+class Shard(NamedTuple):
+    """Texts of a task, with the rare words among them listed once."""
+
+    texts: list[np.ndarray]  # symbols
+    training: np.ndarray
+    words: list[bytes]
+    places: np.ndarray  # of each rare word of the texts, text by text, among ``words``
+    text_of: np.ndarray  # which text each of them is in
+    classes: np.ndarray  # of ``words``
 
-    Adds ``learned`` (place among the text's rare words, and lean), ``rare_log``
-    (sum of the logarithms of smoothed counts) and ``rare_known``.
-    """
-    places = texts.select("row", F.posexplode("rare").alias("at", "word"))
-    found = places.join(words, "word", "left").groupBy("row").agg(
-        F.collect_list(F.when(F.col("lean").isNotNull(), F.struct("at", "lean"))).alias("learned"),
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"),
-        F.count("n").alias("rare_known"),
-    )
-    return texts.join(found, "row", "left")
 
+def _packed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.tobytes(), 1)
 
-def _leans(model: Model, texts: list[np.ndarray], learned: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each rare word, text by text, and each text's first row."""
-    sizes = np.array([_is_rare(model, text).sum() for text in texts], np.int64)
-    first = np.cumsum(sizes) - sizes
-    leans = np.ones((sizes.sum(), len(model.start)), np.float32)
-    found = learned.flatten()
-    rows = np.repeat(first, pc.fill_null(pc.list_value_length(learned), 0).to_numpy(zero_copy_only=False))
-    known = np.frombuffer(b"".join(found.field("lean").to_pylist()), "<f4")
-    leans[rows + found.field("at").to_numpy(zero_copy_only=False)] = known.reshape(-1, len(model.start))
-    return leans, first
 
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), kind)
 
-def improve(texts: DataFrame, model: Model, vocabulary: Vocabulary, words: DataFrame | None = None) -> tuple[Model, DataFrame]:
-    """One round of Baum-Welch over all rows of ``texts``: the model, and ``word,
-    n, lean`` for every rare word.
 
-    Each task sums the expected counts of its windows by symbol, and hands on
-    those of rare words, which are summed by word and stay in a table.
-    ``words`` is the table of the round before.
+def make_shards(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Texts as symbols, many to a row, dealt out by ``shard`` for all later rounds."""
+    known, first_class = vocabulary.symbols, len(vocabulary.symbols)
+    id_type = docs.schema["doc_id"].dataType
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, tokens = TaskContext.get().partitionId() << SHARD_BITS, 0
+        ids, training, texts, places = [], [], [], []
+        listed: dict[bytes, int] = {}
+
+        def close() -> pa.RecordBatch:
+            at = np.array(places, "<u4")
+            symbols = np.concatenate(texts)
+            classes = np.array([_class_of(word) for word in listed], np.int64)
+            symbols[symbols == UNLISTED] = first_class + classes[at]
+            columns = {
+                "shard": pa.array([shard]),
+                "ids": pa.array([ids], pa.list_(to_arrow_type(id_type))),
+                "training": pa.array([_packed(np.array(training, bool))]),
+                "sizes": pa.array([_packed(np.array([len(text) for text in texts], "<i8"))]),
+                "symbols": pa.array([_packed(symbols)]),
+                "places": pa.array([_packed(at)]),
+                "words": pa.array([zlib.compress(b"".join(word + b" " for word in listed), 1)]),
+            }
+            return pa.RecordBatch.from_pydict(columns)
+
+        for batch in batches:
+            for doc_id, trains, text in zip(batch.column("doc_id").to_pylist(), batch.column("training").to_pylist(), utf8(batch, "text"), strict=True):
+                words = words_of(text)
+                found = np.array([known.get(word, UNLISTED) for word in words], "<u2")
+                places += [listed.setdefault(words[i], len(listed)) for i in np.flatnonzero(found == UNLISTED).tolist()]
+                ids.append(doc_id)
+                training.append(trains)
+                texts.append(found)
+                tokens += len(found)
+                if len(listed) >= SHARD_WORDS or tokens >= SHARD_TOKENS:
+                    yield close()
+                    shard, tokens = shard + 1, 0
+                    for gathered in (ids, training, texts, places, listed):
+                        gathered.clear()
+        if texts:
+            yield close()
+
+    schema = f"shard long, ids array<{id_type.simpleString()}>, training binary, sizes binary, symbols binary, places binary, words binary"
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(docs.select("doc_id", "training", "text").mapInArrow(encode, schema).repartition(partitions, "shard"))
+
+
+def _read_shard(row: dict, first_class: int) -> Shard:
+    symbols, sizes, places = _unpacked(row["symbols"], "<u2"), _unpacked(row["sizes"], "<i8"), _unpacked(row["places"], "<u4")
+    words = zlib.decompress(row["words"]).split(b" ")[:-1]
+    rare = np.flatnonzero(symbols >= first_class)
+    ends = np.cumsum(sizes)
+    classes = np.zeros(len(words), np.int64)
+    classes[places] = symbols[rare] - first_class
+    texts = np.split(symbols, ends[:-1])
+    return Shard(texts, _unpacked(row["training"], "?"), words, places, np.searchsorted(ends, rare, "right"), classes)
+
+
+class ClassCounts(NamedTuple):
+    """Expected emissions of the classes of rare words, as [class, state]."""
+
+    prior: np.ndarray
+    total: np.ndarray
+    tokens: np.ndarray
+
+
+def _learned(row: dict, shard: Shard, classes: ClassCounts | None, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """Training count of each word of a shard, and its lean: by what factor each
+    state emits it more often than its share of its class."""
+    if classes is None or not shard.words:
+        return np.zeros(len(shard.words)), np.ones((len(shard.words), states), np.float32)
+    n, shares = _unpacked(row["n"], "<f8"), _unpacked(row["shares"], "<u2").reshape(-1, states)
+    tokens = np.maximum(classes.tokens[shard.classes], 1)[:, None]
+    counts = shares * (n / FULL)[:, None] + classes.prior[shard.classes] * n[:, None] / tokens
+    return n, ((tokens * counts / classes.total[shard.classes] + 0.5) / (n[:, None] + 0.5)).astype(np.float32)
+
+
+def _with_learned(shards: DataFrame, learned: DataFrame | None) -> DataFrame:
+    return shards if learned is None else shards.join(learned, "shard", "left")
+
+
+def improve(
+    shards: DataFrame, model: Model, vocabulary: Vocabulary, learned: DataFrame | None = None, classes: ClassCounts | None = None
+) -> tuple[Model, DataFrame, ClassCounts]:
+    """One round of Baum-Welch over all training texts.
+
+    Each task sums expected counts by symbol, and by rare word of each shard.
+    The sums over all shards return to the shards that have the word, so that
+    no task needs the whole vocabulary. Counts travel as the total and each
+    state's share of it in 16 bits. Returns the model and what the next round
+    needs: ``shard, n, shares`` with an item for each word, and class counts.
     """
     states, nothing = len(model.start), len(model.emits) - 1
-    columns, corpus = [f"s{k}" for k in range(states)], _corpus_shares(vocabulary)
+    first_class, corpus = nothing - CLASSES, _corpus_shares(vocabulary)
+    packs = [f"p{i}" for i in range(-(-states // 4))]
 
-    def rows(symbols: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(symbols.astype(np.int64)), words, *[pa.array(counts[:, k].astype(np.float64)) for k in range(states)]], ["symbol", "word", *columns]
-        )
+    def rows(symbols: np.ndarray, words: pa.Array, places: np.ndarray, counts: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        shares = np.zeros((len(n), 4 * len(packs)), "<u2")
+        shares[:, :states] = np.rint(FULL * np.minimum(counts / np.maximum(n, 1e-300)[:, None], 1))
+        packed = shares.view("<i8")
+        columns = [pa.array(symbols.astype(np.int32)), words, pa.array(places.astype(np.int64)), pa.array(n.astype(np.float64))]
+        return pa.RecordBatch.from_arrays([*columns, *[pa.array(packed[:, i]) for i in range(len(packs))]], ["symbol", "word", "place", "n", *packs])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((nothing + states + 1, states))  # emissions, then moves, then starts
         for batch in batches:
-            symbols = [np.frombuffer(s, "<u2") for s in batch.column("symbols").to_pylist()]
-            windows, rare = _windows(symbols, nothing), batch.column("rare").flatten()
-            leans, done = _leans(model, symbols, batch.column("learned"))[0], 0
-            for at in range(0, len(windows), ABREAST):
-                part = windows[at : at + ABREAST]
-                is_rare = _is_rare(model, part)
-                here = slice(done, done + int(is_rare.sum()))
-                starts, moves, emissions, by_state = expected_counts(model, part, leans[here])
-                total += np.vstack([emissions, moves, starts])
-                yield rows(part[is_rare], rare[here], by_state[is_rare])
-                done = here.stop
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                shard = _read_shard(row, first_class)
+                leans = _learned(row, shard, classes, states)[1]
+                places = shard.places[shard.training[shard.text_of]]
+                windows = _windows([text for text, trains in zip(shard.texts, shard.training, strict=True) if trains], nothing)
+                counts, done = np.zeros((len(shard.words), states)), 0
+                for at in range(0, len(windows), ABREAST):
+                    part = windows[at : at + ABREAST]
+                    is_rare = _is_rare(model, part)
+                    here = places[done : done + int(is_rare.sum())]
+                    starts, moves, emissions, by_state = expected_counts(model, part, leans[here])
+                    total += np.vstack([emissions, moves, starts])
+                    met, inverse = np.unique(here, return_inverse=True)
+                    found = by_state[is_rare]
+                    counts[met] += np.stack([np.bincount(inverse, found[:, k], len(met)) for k in range(states)], axis=1)
+                    done += len(here)
+                n = np.bincount(places, minlength=len(shard.words))
+                yield rows(first_class + shard.classes, pa.array(shard.words, pa.binary()), (row["shard"] << WORD_BITS) + np.arange(len(n)), counts, n)
         met = np.flatnonzero(total.any(axis=1))
-        yield rows(met, pa.nulls(len(met), pa.binary()), total[met])
-
-    if words is None:
-        texts = texts.withColumn("learned", F.lit(None).cast("array<struct<at:int,lean:binary>>"))
-    else:
-        texts = with_rare_words(texts, words)
-    schema = ", ".join(["symbol long", "word binary", *[f"{c} double" for c in columns]])
-    counted = texts.select("symbols", "rare", "learned").mapInArrow(count, schema)
-    sums = checkpointed(counted.groupBy("symbol", "word").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in columns]))
-    of_symbols = sums.where(F.col("word").isNull()).toPandas()
+        task = np.full(len(met), TaskContext.get().partitionId())
+        yield rows(met, pa.nulls(len(met), pa.binary()), task, total[met], total[met].sum(axis=1))
+
+    def gather(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        at = table.column("at").to_numpy()
+        n, shares = np.zeros(at.max() + 1), np.zeros((at.max() + 1, states), "<u2")
+        n[at] = table.column("n").to_numpy()
+        shares[at] = np.stack([table.column(p).to_numpy() for p in packs], axis=1).astype("<i8").view("<u2")[:, :states]
+        return pa.table({"shard": pa.array([key[0].as_py()]), "n": pa.array([_packed(n)]), "shares": pa.array([_packed(shares)])})
+
+    schema = ", ".join(["symbol int, word binary, place long, n double", *[f"{p} long" for p in packs]])
+    counted = _with_learned(shards, learned).mapInArrow(count, schema)
+    everywhere = Window.partitionBy("symbol", "word")
+    n = F.sum("n").over(everywhere)
+    sums = [F.sum(F.col("n") * F.shiftrightunsigned(packs[k // 4], 16 * (k % 4)).bitwiseAND(FULL)).over(everywhere) for k in range(states)]
+    merged = counted.select(
+        "symbol", "word", "place", n.alias("n"), F.min("place").over(everywhere).alias("first"), *[total.alias(f"s{k}") for k, total in enumerate(sums)]
+    )
+    shares = [F.shiftleft(F.coalesce(F.round(F.try_divide(f"s{k}", "n")), F.lit(0)).cast("long"), 16 * (k % 4)) for k in range(states)]
+    is_word = F.col("word").isNotNull()
+    returned = merged.where(is_word | (F.col("place") == F.col("first"))).select(
+        # Sums by symbol go to the driver, in a few groups with negative numbers.
+        F.when(is_word, F.shiftright("place", WORD_BITS)).otherwise(-1 - F.col("symbol") % SYMBOL_GROUPS).alias("shard"),
+        F.when(is_word, F.col("place").bitwiseAND((1 << WORD_BITS) - 1)).otherwise(F.floor(F.col("symbol") / SYMBOL_GROUPS)).cast("int").alias("at"),
+        "n",
+        *[reduce(Column.bitwiseOR, shares[4 * i : 4 * i + 4]).alias(p) for i, p in enumerate(packs)],
+    )
+    learned = checkpointed(returned.groupBy("shard").applyInArrow(gather, "shard long, n binary, shares binary"))
     total = np.zeros((nothing + states + 1, states))
-    total[of_symbols["symbol"].to_numpy(int)] = of_symbols[columns].to_numpy()
-
-    first_class = nothing - CLASSES
+    for row in learned.where("shard < 0").collect():
+        of_symbols = _unpacked(row["n"], "<f8")[:, None] * _unpacked(row["shares"], "<u2").reshape(-1, states) / FULL
+        total[-1 - row["shard"] :: SYMBOL_GROUPS][: len(of_symbols)] = of_symbols
     prior = PRIOR * corpus[first_class:, None]
-    in_class = total[first_class:nothing] + prior
-
-    def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A word's share of its class in each state, smoothed like its count, by its share in all."""
-        for batch in batches:
-            group, n = batch.column("symbol").to_numpy() - first_class, batch.column("n").to_numpy()[:, None]
-            tokens = vocabulary.class_tokens[group, None]
-            counts = np.stack([batch.column(c).to_numpy() for c in columns], axis=1) + prior[group] * n / tokens
-            leans = ((tokens * counts / in_class[group] + 0.5) / (n + 0.5)).astype("<f4")
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(map(bytes, leans), pa.binary())], ["word", "n", "lean"])
-
-    learned = sums.where(F.col("word").isNotNull()).mapInArrow(lean, "word binary, n long, lean binary")
-    return _estimate(total[-1], total[nothing:-1], total[:nothing], corpus), learned
+    next_classes = ClassCounts(prior, total[first_class:nothing] + prior, vocabulary.class_tokens)
+    return _estimate(total[-1], total[nothing:-1], total[:nothing], corpus), learned, next_classes
 
 
 def log_likelihoods(model: Model, texts: list[np.ndarray], leans: np.ndarray | None = None, first: np.ndarray | None = None) -> np.ndarray:
@@ -343,74 +450,58 @@ def score_texts(docs: DataFrame, training: Column, states: int = 8, rounds: int
     Without training rows, all words are unknown and equally likely.
     """
     bound_arrow_batches(docs.sparkSession)
+    release_shuffles(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    vocabulary, rare = build_vocabulary(checkpointed(count_words(docs.where("training"))))
+    counts = count_words(docs.where("training")).persist(StorageLevel.DISK_ONLY)
+    vocabulary = build_vocabulary(counts)
+    counts.unpersist()
     corpus, first_class = _corpus_shares(vocabulary), len(vocabulary.symbols)
     nothing = first_class + CLASSES
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = utf8(batch, "text")
-            symbols = [_encode(text, vocabulary).tobytes() for text in texts]
-            others = [[word for word in words_of(text) if word not in vocabulary.symbols] for text in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("training"), pa.array(symbols, pa.binary()), pa.array(others, pa.list_(pa.binary()))],
-                ["doc_id", "training", "symbols", "rare"],
-            )
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    encoded = docs.mapInArrow(encode, f"doc_id {id_type}, training boolean, symbols binary, rare array<binary>")
-    encoded = checkpointed(encoded.withColumn("row", F.monotonically_increasing_id()))
+    shards = make_shards(docs, vocabulary)
 
     share = min(STARTING_WINDOWS * WINDOW / max(vocabulary.tokens, 1), 1.0)
 
     def draw_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            windows = _windows([np.frombuffer(s, "<u2") for s in batch.column("symbols").to_pylist()], nothing)
-            drawn = [w for w in map(bytes, windows) if zlib.crc32(w) < share * 2**32]
-            yield pa.RecordBatch.from_arrays([pa.array(drawn, pa.binary())], ["symbols"])
+            for row in batch.to_pylist():
+                shard = _read_shard(row, first_class)
+                windows = _windows([text for text, trains in zip(shard.texts, shard.training, strict=True) if trains], nothing)
+                drawn = [w for w in map(bytes, windows) if zlib.crc32(w) < share * 2**32]
+                yield pa.RecordBatch.from_arrays([pa.array(drawn, pa.binary())], ["symbols"])
 
-    texts = encoded.where("training")
-    drawn = sorted(bytes(row[0]) for row in texts.select("symbols").mapInArrow(draw_windows, "symbols binary").distinct().collect())
+    drawn = sorted(bytes(row[0]) for row in shards.mapInArrow(draw_windows, "symbols binary").distinct().collect())
     model = first_model(_windows([np.frombuffer(w, "<u2") for w in drawn], nothing), corpus, states)
-    words = None
-    for _ in range(rounds if drawn else 0):
-        model, words = improve(texts, model, vocabulary, words)
-    if words is None:
-        words = rare.withColumn("lean", F.lit(None).cast("binary"))
+    learned, classes = None, None
+    for _ in range(max(rounds, 1)):
+        model, learned, classes = improve(shards, model, vocabulary, learned, classes)
 
     log_class = np.log10(vocabulary.class_tokens + 0.5 * (vocabulary.class_words + 1))
     log_count = np.append(np.log10(vocabulary.counts + 0.5), np.zeros(CLASSES))
     log_share = np.append(np.zeros(first_class), -log_class)
-    passed = ["doc_id", "rare_log", "rare_known"]
+    all_log = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.words + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [np.frombuffer(s, "<u2") for s in batch.column("symbols").to_pylist()]
-            likelihoods = log_likelihoods(model, texts, *_leans(model, texts, batch.column("learned")))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *[batch.column(name) for name in passed],
-                    pa.array(np.array([len(t) for t in texts], np.int64)),
-                    pa.array(np.array([(t < first_class).sum() for t in texts], np.int64)),
-                    pa.array(np.array([log_count[t].sum() for t in texts], np.float64)),
-                    pa.array(likelihoods + np.array([log_share[t].sum() for t in texts], np.float64)),
-                ],
-                [*passed, "n_tokens", "frequent", "base", "likelihood"],
-            )
-
-    found = with_rare_words(encoded, words).select(
-        "doc_id", "symbols", "learned", F.coalesce("rare_log", F.lit(0.0)).alias("rare_log"), F.coalesce("rare_known", F.lit(0)).alias("rare_known")
-    )
-    scored = found.mapInArrow(
-        score, f"doc_id {id_type}, rare_log double, rare_known long, n_tokens long, frequent long, base double, likelihood double"
-    )
-    all_log = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.words + 1)))
-    return scored.select(
-        "doc_id",
-        "n_tokens",
-        (F.col("frequent") + F.col("rare_known")).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("rare_log") - F.col("n_tokens") * all_log).alias("base_score"),
-        (F.col("likelihood") + F.col("rare_log")).alias("score"),
-    )
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                fields = row.drop_columns(["ids"]).to_pylist()[0]
+                shard = _read_shard(fields, first_class)
+                n, leans = _learned(fields, shard, classes, states)
+                texts, rare = shard.texts, np.bincount(shard.text_of, minlength=len(shard.texts))
+                rare_log = np.bincount(shard.text_of, np.log10(n + 0.5)[shard.places], len(texts))
+                rare_known = np.bincount(shard.text_of, (n > 0)[shard.places], len(texts)).astype(np.int64)
+                likelihoods = log_likelihoods(model, texts, leans[shard.places], np.cumsum(rare) - rare)
+                sizes = np.array([len(text) for text in texts], np.int64)
+                columns = {
+                    "doc_id": row.column("ids").flatten(),
+                    "n_tokens": sizes,
+                    "n_known": sizes - rare + rare_known,
+                    "train_tokens": np.full(len(texts), vocabulary.tokens, np.int64),
+                    "base_score": np.array([log_count[text].sum() for text in texts]) + rare_log - sizes * all_log,
+                    "score": likelihoods + rare_log + np.array([log_share[text].sum() for text in texts]),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return _with_learned(shards, learned).mapInArrow(score, schema)
