@@ -233,6 +233,17 @@ def test_rare_words_learn_which_state_emits_them(spark, monkeypatch):
     assert scores[1000] > scores[1001] + 20
 
 
+def test_scores_do_not_depend_on_how_texts_are_divided_into_shards(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "FREQUENT", 5)
+    found = []
+    for shard_words in (hidden_markov.SHARD_WORDS, 2):
+        monkeypatch.setattr(hidden_markov, "SHARD_WORDS", shard_words)
+        rows = hidden_markov.score_texts(odd_docs, F.col("doc_id") % 3 != 1, states=5).collect()
+        found.append(sorted((r["doc_id"], r["n_known"], r["base_score"], r["score"]) for r in rows))
+    for whole, divided in zip(*found, strict=True):
+        assert divided == pytest.approx(whole, rel=1e-3)
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     random = np.random.default_rng(4)
     model = hidden_markov._estimate(random.random(3) * 9, random.random((3, 3)) * 9, random.random((5, 3)) * 9, np.full(5, 0.001))
