@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,12 +38,20 @@ def bound_arrow_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark remove the shuffle files of each job once it has ended.
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each job within once it has ended.
 
-    Jobs in many rounds would otherwise keep those of all rounds on disk.
+    Jobs in many rounds would otherwise keep those of all rounds on disk. The
+    setting is put back afterwards, as frames used repeatedly do need their files.
     """
-    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from orderlens.llm.common import bound_arrow_batches, release_shuffles, utf8
+from orderlens.llm.common import bound_arrow_batches, released_shuffles, utf8
 from orderlens.session import checkpointed
 
 #: Words whose emissions are sent to every task, at most; with the classes, symbols
@@ -450,14 +450,15 @@ def score_texts(docs: DataFrame, training: Column, states: int = 8, rounds: int
     Without training rows, all words are unknown and equally likely.
     """
     bound_arrow_batches(docs.sparkSession)
-    release_shuffles(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    counts = count_words(docs.where("training")).persist(StorageLevel.DISK_ONLY)
-    vocabulary = build_vocabulary(counts)
-    counts.unpersist()
+    with released_shuffles(docs.sparkSession):
+        counts = count_words(docs.where("training")).persist(StorageLevel.DISK_ONLY)
+        vocabulary = build_vocabulary(counts)
+        counts.unpersist()
     corpus, first_class = _corpus_shares(vocabulary), len(vocabulary.symbols)
     nothing = first_class + CLASSES
-    shards = make_shards(docs, vocabulary)
+    with released_shuffles(docs.sparkSession):
+        shards = make_shards(docs, vocabulary)
 
     share = min(STARTING_WINDOWS * WINDOW / max(vocabulary.tokens, 1), 1.0)
 
@@ -472,8 +473,9 @@ def score_texts(docs: DataFrame, training: Column, states: int = 8, rounds: int
     drawn = sorted(bytes(row[0]) for row in shards.mapInArrow(draw_windows, "symbols binary").distinct().collect())
     model = first_model(_windows([np.frombuffer(w, "<u2") for w in drawn], nothing), corpus, states)
     learned, classes = None, None
-    for _ in range(max(rounds, 1)):
-        model, learned, classes = improve(shards, model, vocabulary, learned, classes)
+    with released_shuffles(docs.sparkSession):
+        for _ in range(max(rounds, 1)):
+            model, learned, classes = improve(shards, model, vocabulary, learned, classes)
 
     log_class = np.log10(vocabulary.class_tokens + 0.5 * (vocabulary.class_words + 1))
     log_count = np.append(np.log10(vocabulary.counts + 0.5), np.zeros(CLASSES))
