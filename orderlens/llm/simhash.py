@@ -97,13 +97,17 @@ def near_pairs(distinct: DataFrame, max_bits: int = 2, segments: int = 16) -> Da
     distance d have a cell between them that is at most ceil(d / 2) steps from
     both, so each point enters the cells that near and pairs meet there. A
     fingerprint has few neighbours within two bits, whatever the input.
+
+    The cells are many times as large as the fingerprints, from which Spark
+    estimates their size. So it is told to merge the two sides and not to
+    broadcast one, which would have to fit in the driver's memory.
     """
     if segments not in (4, 8, 16) or not 0 < max_bits <= 4:
         raise ValueError("segments must be 4, 8 or 16 and max_bits 1 to 4")
     steps = -(-max_bits // 2)
     points = distinct.select("fingerprint", _grid_point(F.col("fingerprint"), segments, steps).alias("point"))
     cells = points.select("fingerprint", F.explode(_cells(F.col("point"), segments, steps)).alias("cell"))
-    left, right = cells.toDF("a", "cell"), cells.toDF("b", "cell")
+    left, right = cells.toDF("a", "cell").hint("merge"), cells.toDF("b", "cell")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     return left.join(right, (left["cell"] == right["cell"]) & near).select("a", "b").distinct()
 

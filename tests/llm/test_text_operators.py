@@ -181,6 +181,13 @@ def test_near_pairs_find_all_within_two_bits(spark):
         assert {tuple(r) for r in simhash.near_pairs(frame, 2, segments).collect()} == near
 
 
+def test_cells_of_fingerprints_are_never_broadcast(spark):
+    pairs = simhash.near_pairs(spark.range(50).select(F.xxhash64("id").alias("fingerprint")))
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(odd_docs):
     kept = simhash.keep_one_per_group(odd_docs.unionByName(odd_docs.where("doc_id < 3")))
     groups = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicate_groups(odd_docs).collect()}
