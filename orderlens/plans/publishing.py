@@ -188,7 +188,7 @@ def publish_good_rows(spark: SparkSession, raw_dir: str, target_root: str) -> Da
     base = f"{target_root}/versions/{version}"
     published, found = {}, []
     for name in CLEAN_TABLES:  # parents come first
-        rows = tables[name].select(*clean_schema(name).fieldNames()).distinct()
+        rows = tables[name].select(*clean_schema(name).fieldNames())
         judged = quarantine.row_outcomes(name, rows, published).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = F.col("outcome") == quarantine.PUBLISHED

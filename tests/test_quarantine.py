@@ -6,8 +6,9 @@ import pytest
 
 from data_folders import data_root
 from oracle import assert_matches_sql
-from orderlens.operators import quality
+from orderlens.operators import quality, quarantine
 from orderlens.plans import publishing
+from orderlens.plans.context import OrderData
 from small_tables import buyer, order, write_tables
 
 ONE = Decimal("1.00")
@@ -71,6 +72,20 @@ def test_first_outcome_that_applies_and_losses_spread(spark, shop, tmp_path):
     ]
 
 
+def test_whole_rows_are_not_shuffled_for_few_faults(spark, shop):
+    data = OrderData(spark, shop)
+    parents = {name: data.table(name) for name in ("order_headers", "products", "sellers")}
+    judged = quarantine.row_outcomes("order_items", data.table("order_items"), parents)
+    assert judged.count() == 7
+    assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_faults_are_judged_alike(spark, shop, tmp_path, monkeypatch):
+    few = publishing.publish_good_rows(spark, shop, str(tmp_path / "few")).collect()
+    monkeypatch.setattr(quarantine, "broadcast_if_small", lambda df: df)
+    assert sorted(publishing.publish_good_rows(spark, shop, str(tmp_path / "many")).collect()) == sorted(few)
+
+
 def test_matches_reference_sql(spark, shop, sf0001):
     for folder in (sf0001, f"{data_root()}/odd"):
         assert_matches_sql(publishing.quarantine_and_publish(spark, folder), publishing.QUARANTINE_AND_PUBLISH_SQL, folder)
